@@ -20,29 +20,35 @@ from ..session import collect_bounded
 def hot_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame | None:
     """Keys holding at least ``share`` of the rows of ``df``, as a DataFrame.
 
-    Counting is a grouped aggregate (partial on the map side).  At most
-    ``1 / share`` keys can qualify, so the result is collected under that
-    bound and returned as a small DataFrame, or ``None`` when no key is hot.
-    Rows with a NULL key are never hot.
+    One grouping-sets aggregate (partial on the map side) yields the count
+    of every key and the grand total; ordering by count and taking the
+    first ``1 / share + 1`` rows returns the total and every key that can
+    qualify, since at most ``1 / share`` keys hold that share.  Rows with a
+    NULL key are never hot.  Returns ``None`` when no key is hot.
     """
-    total = df.count()
-    if total == 0:
-        return None
-    threshold = max(1, int(share * total))
     not_null = None
     for k in keys:
         c = F.col(k).isNotNull()
         not_null = c if not_null is None else not_null & c
-    counts = (df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-              .where(F.col("_rows") >= threshold).select(*keys))
-    rows = collect_bounded(counts, int(1 / share) + 1)
-    if not rows:
+    limit = int(1 / share) + 1
+    counts = (df.where(not_null).groupingSets([list(keys), []], *keys)
+              .agg(F.count(F.lit(1)).alias("_rows"), F.grouping_id().alias("_gid"))
+              .orderBy(F.col("_rows").desc()).limit(limit + 1))
+    rows = counts.collect()
+    totals = [r["_rows"] for r in rows if r["_gid"] != 0]
+    if not totals:
+        return None
+    threshold = max(1, share * totals[0])
+    hot = [tuple(r[k] for k in keys) for r in rows if r["_gid"] == 0 and r["_rows"] >= threshold]
+    if not hot:
         return None
-    return df.sparkSession.createDataFrame(rows, schema=counts.schema)
+    schema = df.select(*keys).schema
+    return df.sparkSession.createDataFrame(hot, schema=schema)
 
 
 def split_hot_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
-                   share: float = 0.01, max_broadcast_rows: int = 100_000) -> DataFrame:
+                   share: float = 0.01, max_broadcast_rows: int = 100_000,
+                   hot: DataFrame | None = None, right_unique: bool = False) -> DataFrame:
     """Equi-join on ``keys`` that handles hot left-side keys separately.
 
     Left rows whose key is hot are joined to the matching right rows by
@@ -50,19 +56,29 @@ def split_hot_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     ``max_broadcast_rows``); all other rows use a plain join, which Spark
     shuffles or broadcasts after measuring.  The union of both parts is
     exactly the plain join.  ``how`` must keep every left row at most as
-    often as a plain join would: ``inner`` or ``left``.
+    often as a plain join would: ``inner`` or ``left``.  ``hot`` may give the
+    hot keys when the caller can find them more cheaply (for example from a
+    narrow projection of the raw input); otherwise they are counted on
+    ``left``.  With ``right_unique`` the caller guarantees one right row
+    per key, which bounds the broadcast part by the number of hot keys
+    without counting it.
     """
     if how not in ("inner", "left"):
         raise ValueError("split_hot_join supports inner and left joins")
-    hot = hot_keys(left, keys, share)
+    if hot is None:
+        hot = hot_keys(left, keys, share)
     if hot is None:
         return left.join(right, list(keys), how)
     marks = F.broadcast(hot)
     right_hot = right.join(marks, list(keys), "left_semi")
-    bounded = collect_bounded(right_hot, max_broadcast_rows)
-    if bounded is None:
-        return left.join(right, list(keys), how)
-    right_small = F.broadcast(left.sparkSession.createDataFrame(bounded, schema=right_hot.schema))
+    if right_unique:
+        right_small = F.broadcast(right_hot)
+    else:
+        bounded = collect_bounded(right_hot, max_broadcast_rows)
+        if bounded is None:
+            return left.join(right, list(keys), how)
+        right_small = F.broadcast(
+            left.sparkSession.createDataFrame(bounded, schema=right_hot.schema))
     left_hot = left.join(marks, list(keys), "left_semi")
     left_cold = left.join(marks, list(keys), "left_anti")
     hot_part = left_hot.join(right_small, list(keys), how)

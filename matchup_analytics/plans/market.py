@@ -80,8 +80,9 @@ def ingest_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     quotes = quotes_of(spark, data_dir).drop("gameday")
     target = out_dir or scratch_dir(spark, "quotes")
     quotes.write.mode("overwrite").partitionBy("season").parquet(f"{target}/validated")
-    quotes.where(F.col("game_id").isNull()).write.mode("overwrite").parquet(f"{target}/unmatched")
-    return quotes
+    written = spark.read.parquet(f"{target}/validated").select(*quotes.columns)
+    written.where(F.col("game_id").isNull()).write.mode("overwrite").parquet(f"{target}/unmatched")
+    return written
 
 
 def closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:

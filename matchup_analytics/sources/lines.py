@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import split_hot_join
+from ..operators.joins import hot_keys, split_hot_join
 from .games import latest_games
 
 MATCHUP = ("season", "week", "home_team", "away_team")
@@ -52,14 +52,30 @@ def game_links(games: DataFrame) -> DataFrame:
     return keyed.join(days, "game_id", "left")
 
 
-def link_quotes(quotes: DataFrame, links: DataFrame, hot_share: float = 0.01) -> DataFrame:
+def hot_matchups(lines: DataFrame, share: float = 0.01) -> DataFrame | None:
+    """Matchups holding at least ``share`` of the raw quote rows.
+
+    Counted on the four key columns of the raw feed (the scan reads nothing
+    else); re-deliveries only add to a matchup's count, which is harmless
+    for deciding which keys to join by broadcast.
+    """
+    keys = lines.select("season", "week", normalise_team(F.col("home_team")).alias("home_team"),
+                        normalise_team(F.col("away_team")).alias("away_team"))
+    return hot_keys(keys, list(MATCHUP), share)
+
+
+def link_quotes(quotes: DataFrame, links: DataFrame, hot: DataFrame | None = None,
+                hot_share: float = 0.01) -> DataFrame:
     """Attach game_id and gameday to each quote by its matchup key.
 
     A matchup drawing a large share of all quotes would make a shuffle join
     unbalanced, so hot matchups are joined by broadcast (see
-    ``split_hot_join``).  A reversed matchup does not match.
+    ``split_hot_join``); ``links`` has one row per matchup key, so the
+    broadcast part holds at most one row per hot matchup.  A reversed
+    matchup does not match.
     """
-    return split_hot_join(quotes, links, list(MATCHUP), "left", share=hot_share)
+    return split_hot_join(quotes, links, list(MATCHUP), "left", share=hot_share, hot=hot,
+                          right_unique=True)
 
 
 def with_lateness(quotes: DataFrame, hours: int = 1) -> DataFrame:
@@ -70,5 +86,9 @@ def with_lateness(quotes: DataFrame, hours: int = 1) -> DataFrame:
 
 def validated_quotes(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Distinct quotes with normalised teams, game link, gameday and lateness."""
-    linked = link_quotes(distinct_quotes(lines), game_links(games))
+    hot = hot_matchups(lines)
+    if hot is None:
+        linked = distinct_quotes(lines).join(game_links(games), list(MATCHUP), "left")
+    else:
+        linked = link_quotes(distinct_quotes(lines), game_links(games), hot=hot)
     return with_lateness(linked).select(*QUOTE_COLUMNS, "game_id", "gameday", "is_late")
