@@ -62,7 +62,9 @@ FEATURE_COLUMNS = tuple(f.name for f in FEATURE_SCHEMA.fields)
 REQUIRED_FEATURE_COLUMNS = ("season", "week", "home_team", "away_team",
                             "home_score", "away_score")
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true"}
+# Text is kept exactly: Spark's CSV writer would otherwise trim blanks.
+_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def parquet_dir(out_dir: str) -> str:
