@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature job and its parts.
+"""Check SQL (DuckDB dialect) for the feature job and its parts.
 
 Each constant is a standalone query over the raw tables registered as views
 (``games``, ``stadiums``).  Tests run them next to the Spark jobs and compare

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quote-feed and ratings jobs.
+"""Check SQL (DuckDB dialect) for the quote-feed and ratings jobs.
 
 Standalone queries over the raw tables registered as views (``games``,
 ``lines``).  Tests run them next to the Spark jobs and compare results.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the scoring, picks, model and report jobs.
+"""Check SQL (DuckDB dialect) for the scoring, picks, model and report jobs.
 
 Standalone queries over the raw tables registered as views (``games``,
 ``odds``, ``lines``); weights come from the package constants.  Tests run

@@ -105,7 +105,7 @@ def quarantine_reasons(raw: DataFrame, stadium_ids: DataFrame) -> DataFrame:
     """One row per distinct (game_id, ingested_at, reason) a raw row fails.
 
     Rules are checked on the raw values.  ``stadium_ids`` is a one-column
-    DataFrame of known venue ids.  It is a reference table of a few dozen
+    DataFrame of known venue ids.  It is a lookup table of a few dozen
     rows: it is broadcast when its size is proven small, since a shuffle join
     on a venue id would put every game of a venue into one task.
     """

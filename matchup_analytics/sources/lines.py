@@ -29,14 +29,14 @@ def normalise_team(c: Column) -> Column:
 def distinct_quotes(lines: DataFrame) -> DataFrame:
     """One row per quote_id with normalised team codes.
 
-    Rows sharing a quote_id are copies, so keeping any one is exact; the
-    reduction is a partial aggregate, so a quote re-sent many times costs
-    one row per task before the shuffle.
+    Rows sharing a quote_id are copies (equal in every column), so a
+    distinct over the feed's columns keeps exactly one row per quote_id.
+    It runs as a hash aggregate with a map-side partial step, so a quote
+    re-sent many times costs one row per task before the shuffle.
     """
-    return (lines.dropDuplicates(["quote_id"])
+    return (lines.select(*QUOTE_COLUMNS).distinct()
             .withColumns({"home_team": normalise_team(F.col("home_team")),
-                          "away_team": normalise_team(F.col("away_team"))})
-            .select(*QUOTE_COLUMNS))
+                          "away_team": normalise_team(F.col("away_team"))}))
 
 
 def game_links(games: DataFrame) -> DataFrame:

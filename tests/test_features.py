@@ -1,4 +1,4 @@
-"""The feature job and its parts against reference SQL over the same tables."""
+"""The feature job and its parts against check SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -21,10 +21,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
+def test_matches_check_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_odd.sql(sql).df())
 
 
 @pytest.mark.parametrize("job,sql", CASES[:2], ids=[c[0].__name__ for c in CASES[:2]])
-def test_matches_reference_sql_at_scale(spark, sf_dir, duck_sf, job, sql):
+def test_matches_check_sql_at_scale(spark, sf_dir, duck_sf, job, sql):
     assert_same_rows(job(spark, sf_dir), duck_sf.sql(sql).df())

@@ -15,7 +15,7 @@ from matchup_analytics.operators import models as fits
 from matchup_analytics.plans import backtest
 
 
-def newton_reference(x, y, c, iters=100):
+def newton_solution(x, y, c, iters=100):
     """Penalised logistic regression by plain NumPy Newton steps."""
     a = np.column_stack([np.ones(len(x)), x])
     b = np.zeros(a.shape[1])
@@ -123,7 +123,7 @@ def test_logistic_matches_numpy_newton(train_rows, c):
     fit = fits.fit_logistic(rows, "home_win", MODEL_FEATURES,
                             {"train": (F.col("split") == "train", c)})["train"]
     t = pdf[pdf.split == "train"]
-    want = newton_reference(t[list(MODEL_FEATURES)].to_numpy(float), t.home_win.to_numpy(float), c)
+    want = newton_solution(t[list(MODEL_FEATURES)].to_numpy(float), t.home_win.to_numpy(float), c)
     got = np.array([fit.intercept] + [fit.coefficients[f] for f in MODEL_FEATURES])
     assert np.allclose(got, want, rtol=1e-4, atol=1e-7)
     assert fit.converged
@@ -139,7 +139,7 @@ def test_many_groups_in_one_fit_equal_separate_fits(spark):
     both = fits.fit_logistic(df, "y", ["a", "b"], {"g0": (F.col("g") == 0, 1.0),
                                                    "g12": (F.col("g") >= 1, 0.5)})
     for name, mask, c in (("g0", g == 0, 1.0), ("g12", g >= 1, 0.5)):
-        want = newton_reference(x[mask], y[mask].astype(float), c)
+        want = newton_solution(x[mask], y[mask].astype(float), c)
         got = np.array([both[name].intercept, both[name].coefficients["a"], both[name].coefficients["b"]])
         assert np.allclose(got, want, rtol=1e-6, atol=1e-9)
 
@@ -169,7 +169,7 @@ def test_regularization_path_matches_numpy(spark, odd_dir, train_rows):
     t = pdf[pdf.split == "train"]
     out = {r["c"]: r for r in backtest.regularization_path(spark, odd_dir, cs=(0.1, 10.0)).collect()}
     for c in (0.1, 10.0):
-        want = newton_reference(t[list(MODEL_FEATURES)].to_numpy(float), t.home_win.to_numpy(float), c)
+        want = newton_solution(t[list(MODEL_FEATURES)].to_numpy(float), t.home_win.to_numpy(float), c)
         w = out[c]["weights"]
         got = np.array([w["intercept"]] + [w[f] for f in MODEL_FEATURES])
         assert np.allclose(got, want, rtol=1e-4, atol=1e-7)
@@ -187,7 +187,7 @@ def test_walk_forward_fold_matches_numpy(spark, odd_dir):
     pred = tr.point_diff.mean() - beta @ x.mean(axis=0) + xv @ beta
     assert out[v]["n_train"] == len(tr) and out[v]["n_valid"] == len(va)
     assert out[v]["mae"] == pytest.approx(np.mean(np.abs(pred - va.point_diff)), rel=1e-4)
-    b = newton_reference(x, tr.home_win.to_numpy(float), 1.0)
+    b = newton_solution(x, tr.home_win.to_numpy(float), 1.0)
     p = 1 / (1 + np.exp(-(b[0] + xv @ b[1:])))
     assert out[v]["accuracy"] == pytest.approx(np.mean((p >= 0.5) == (va.home_win == 1)), rel=1e-9)
 

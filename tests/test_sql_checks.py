@@ -1,4 +1,4 @@
-"""Every job that plain SQL can state, against its reference SQL.
+"""Every job that plain SQL can state, against its check SQL.
 
 Runs on the small folder of odd rows (NULLs, repeats, repeated keys, dirty
 text) and compares whole results, order-free, with doubles rounded.
@@ -66,5 +66,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, odd_dir, duck_odd, job, sql):
+def test_job_matches_check_sql(spark, odd_dir, duck_odd, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_odd.sql(sql).df())
