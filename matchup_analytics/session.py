@@ -47,8 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder every executor can reach")
+        # spark.checkpoint.dir is a core setting a running session cannot
+        # change, so the folder is given to the context only.
         root = tempfile.mkdtemp(prefix="matchup-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root

@@ -7,12 +7,11 @@ the TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
 
-from matchup_analytics.session import build_session
+from matchup_analytics.session import build_session, checkpoint_root
 
 TABLES = ("games", "lines", "odds", "stadiums")
 
@@ -24,10 +23,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app_name="matchup-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="matchup-test-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    # the cluster's checkpoint folder, or a fresh local one when unset
+    checkpoint_root(session)
     yield session
 
 
