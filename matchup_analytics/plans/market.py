@@ -10,15 +10,18 @@ so the heavily quoted games never pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..config import PUBLISHED_MARGIN_WEIGHTS
 from ..functions.scoring import implied_probability
 from ..operators.games import normalised_regular_season
+from ..operators.picks import score_games
 from ..sources.games import ingest_games, latest_games
 from ..sources.lines import MATCHUP, distinct_quotes, normalise_team, validated_quotes
 from ..sources.tables import read_table
 from ..session import scratch_dir
+from .features import features_of
 from .picks import score_all_games
 
 _PRICE_FIELDS = ("home_spread", "total_line", "home_moneyline", "away_moneyline")
@@ -95,17 +98,57 @@ def consensus_closing_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return consensus_of(closing_of(quotes_of(spark, data_dir)))
 
 
-def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Opening and closing pre-game spread of each book per game."""
-    pre = pregame_spreads(quotes_of(spark, data_dir))
-    agg = pre.groupBy("game_id", "book").agg(
+def open_close_of(quotes: DataFrame) -> DataFrame:
+    """Each book's first and last pre-game spread per game, and its quote count.
+
+    First and last are by (quoted_at, quote_id), so the last is the closing
+    spread of ``closing_of``.
+    """
+    agg = pregame_spreads(quotes).groupBy("game_id", "book").agg(
         F.min(F.struct("quoted_at", "quote_id", "home_spread")).alias("_open"),
         F.max(F.struct("quoted_at", "quote_id", "home_spread")).alias("_close"),
         F.count(F.lit(1)).alias("n_quotes"))
-    return agg.select(
-        "game_id", "book", F.col("_open.home_spread").alias("open_spread"),
-        F.col("_close.home_spread").alias("close_spread"),
-        (F.col("_close.home_spread") - F.col("_open.home_spread")).alias("movement"), "n_quotes")
+    return agg.select("game_id", "book", F.col("_open.home_spread").alias("open_spread"),
+                      F.col("_close.home_spread").alias("close_spread"), "n_quotes")
+
+
+def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening and closing pre-game spread of each book per game."""
+    moves = open_close_of(quotes_of(spark, data_dir))
+    return moves.select("game_id", "book", "open_spread", "close_spread",
+                        (F.col("close_spread") - F.col("open_spread")).alias("movement"),
+                        "n_quotes")
+
+
+def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each book's opening lines sit to the market's consensus close,
+    and how much of the gap its own moves close before the game.
+
+    Per game the consensus close is the exact median of the books' closing
+    spreads (as in ``consensus_closing_spread``).  A book's opening gap is
+    |open - consensus| and its closing gap |close - consensus|; a book that
+    opens near where the market settles is sharp, one that has to move a lot
+    is following.  After the per-(game, book) reduction a game has at most
+    one row per book, so the median is a window over a handful of rows per
+    game, even for the most heavily quoted game.
+    """
+    moves = open_close_of(quotes_of(spark, data_dir))
+    consensus = F.median("close_spread").over(Window.partitionBy("game_id"))
+    gaps = moves.withColumn("_consensus", consensus).select(
+        "game_id", "book",
+        F.abs(F.col("open_spread") - F.col("_consensus")).alias("open_gap"),
+        F.abs(F.col("close_spread") - F.col("_consensus")).alias("close_gap"))
+    return gaps.groupBy("book").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.avg("open_gap").alias("mean_open_gap"),
+        F.avg("close_gap").alias("mean_close_gap"),
+        F.avg(F.col("open_gap") - F.col("close_gap")).alias("mean_gap_closed"),
+        F.sum(F.when(F.col("close_gap") < F.col("open_gap"), 1).otherwise(0)).cast("long")
+        .alias("moved_toward"),
+        F.sum(F.when(F.col("close_gap") > F.col("open_gap"), 1).otherwise(0)).cast("long")
+        .alias("moved_away"),
+        F.sum(F.when(F.col("open_gap") == 0, 1).otherwise(0)).cast("long")
+        .alias("opened_at_consensus"))
 
 
 def ats_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +224,55 @@ def market_vs_model_backtest(spark: SparkSession, data_dir: str, threshold: floa
     return out.withColumn("win_rate", F.when(decided > 0, F.col("wins") / decided))
 
 
+def win_payout(moneyline: Column) -> Column:
+    """Profit per unit staked on a winning bet at an American price.
+
+    An underdog's price m > 0 pays m / 100; a favourite's price m < 0 pays
+    100 / -m.  A price of 0 is not a price and gives NULL.
+    """
+    m = moneyline.cast("double")
+    return F.when(m > 0, m / F.lit(100.0)).when(m < 0, F.lit(100.0) / -m)
+
+
+def pick_roi_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return on staking one unit on the model's side of every played game at
+    each book's closing moneyline, per season and book.
+
+    The model's side is HOME when the game's mean published-weight spread
+    is at least 0 (home-win probability at least one half), else AWAY.  The
+    spread is computed from leak-free features (form from each team's
+    earlier games only): the published features fold the game's own result
+    into its form, which a bettor could not know and which would make any
+    staking plan look profitable.  The
+    price is the moneyline on that side in the book's closing quote (games
+    whose closing quote has no price on the side are not bet).  A win earns
+    the price's payout, a loss costs the stake and a tie returns it.
+    """
+    games = ingest_games(spark, data_dir)
+    closing = closing_of(validated_quotes(read_table(spark, data_dir, "lines"), games))
+    features = features_of(spark, data_dir, include_current=False)
+    model = score_games(features, PUBLISHED_MARGIN_WEIGHTS).groupBy("game_id").agg(
+        F.avg("model_spread").alias("model_spread"))
+    played = played_latest(games).select(
+        "game_id", "season", (F.col("home_score") - F.col("away_score")).alias("_margin"))
+    home = F.col("model_spread") >= 0
+    bets = (closing.join(model, "game_id").join(played, "game_id")
+            .select("season", "book", "_margin", home.alias("_home"),
+                    win_payout(F.when(home, F.col("home_moneyline"))
+                               .otherwise(F.col("away_moneyline"))).alias("_payout"))
+            .where(F.col("_payout").isNotNull()))
+    won = F.when(F.col("_home"), F.col("_margin") > 0).otherwise(F.col("_margin") < 0)
+    lost = F.when(F.col("_home"), F.col("_margin") < 0).otherwise(F.col("_margin") > 0)
+    units = F.when(won, F.col("_payout")).when(lost, F.lit(-1.0)).otherwise(F.lit(0.0))
+    out = bets.groupBy("season", "book").agg(
+        F.count(F.lit(1)).alias("bets"),
+        F.sum(F.when(won, 1).otherwise(0)).cast("long").alias("wins"),
+        F.sum(F.when(lost, 1).otherwise(0)).cast("long").alias("losses"),
+        F.sum(F.when(F.col("_margin") == 0, 1).otherwise(0)).cast("long").alias("pushes"),
+        F.sum(units).alias("units"))
+    return out.withColumn("roi", F.col("units") / F.col("bets"))
+
+
 def book_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-book quality of the quote feed: repeats, lateness, unmatched and
     reversed matchups, and quotes set after the game's day."""

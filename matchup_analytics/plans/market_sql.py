@@ -218,3 +218,24 @@ SELECT nfc_normalize(trim(qb)) AS qb_name, count(*) AS starts,
        count(*) FILTER (WHERE pf > pa) AS wins, count(*) FILTER (WHERE pf < pa) AS losses,
        count(*) FILTER (WHERE pf = pa) AS ties, count(DISTINCT team) AS teams
 FROM s WHERE qb IS NOT NULL GROUP BY ALL"""
+
+CLOSING_LINE_VALUE_SQL = f"""WITH {_QUOTES},
+moves AS (
+  SELECT game_id, book, arg_min_null(home_spread, (quoted_at, quote_id)) AS open_spread,
+         arg_max_null(home_spread, (quoted_at, quote_id)) AS close_spread
+  FROM quotes
+  WHERE game_id IS NOT NULL AND gameday IS NOT NULL AND quoted_at < CAST(gameday AS TIMESTAMP)
+        AND home_spread IS NOT NULL
+  GROUP BY game_id, book
+),
+gaps AS (
+  SELECT m.book, abs(m.open_spread - c.median_spread) AS open_gap,
+         abs(m.close_spread - c.median_spread) AS close_gap
+  FROM moves m JOIN consensus c USING (game_id)
+)
+SELECT book, count(*) AS games, avg(open_gap) AS mean_open_gap,
+       avg(close_gap) AS mean_close_gap, avg(open_gap - close_gap) AS mean_gap_closed,
+       count(*) FILTER (WHERE close_gap < open_gap) AS moved_toward,
+       count(*) FILTER (WHERE close_gap > open_gap) AS moved_away,
+       count(*) FILTER (WHERE open_gap = 0) AS opened_at_consensus
+FROM gaps GROUP BY book"""

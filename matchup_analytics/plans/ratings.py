@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 
 from .features import filled_weather, team_form
 from .market import regular_played_games
+from ..session import small_side
 from ..sources.games import ingest_games
 
 
@@ -123,6 +124,58 @@ def srs_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         solve, "season int, team string, srs double, mov double, sos_srs double")
 
 
+def weekly_power_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simple ratings as of every week of each season, and each team's rank.
+
+    For each (season, week) the ratings use only the season's games played
+    in that week or earlier, so they show how the table looked at the time.
+    Every game is copied to each later week of its season that has games (at
+    most a season's length of copies, whatever the data volume), tagged with
+    its league: the linked group of teams of the whole season, named by its
+    smallest team code.  Each (season, league, week) system is solved by
+    NumPy in one task; the smallest-norm solution makes the ratings sum to
+    zero within each group of teams already linked by that week.  ``rank``
+    orders a league's teams by rating (1 is best; equal ratings share a
+    rank) and ``games`` counts a team's games so far.
+    """
+    games = regular_played_games(spark, data_dir).where(F.col("week").isNotNull()).select(
+        "season", "week", "home_team", "away_team",
+        (F.col("home_score") - F.col("away_score")).alias("margin"))
+    labels = schedule_components(games.select("season", F.col("home_team").alias("a"),
+                                              F.col("away_team").alias("b")))
+    # One row per (season, week) with games: a calendar, bounded by the
+    # number of seasons times weeks, and its size is checked before broadcast.
+    weeks = small_side(games.select(F.col("season").alias("_s"),
+                                    F.col("week").alias("as_of_week")).distinct())
+    tagged = games.join(labels.select("season", F.col("team").alias("home_team"),
+                                      F.col("label").alias("league")),
+                        ["season", "home_team"])
+    expanded = tagged.join(weeks, (tagged["season"] == weeks["_s"])
+                           & (tagged["week"] <= weeks["as_of_week"])).drop("_s")
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        teams = sorted(set(pdf["home_team"]) | set(pdf["away_team"]))
+        index = {t: i for i, t in enumerate(teams)}
+        home = pdf["home_team"].map(index).to_numpy()
+        away = pdf["away_team"].map(index).to_numpy()
+        a = np.zeros((len(pdf), len(teams)))
+        rows = np.arange(len(pdf))
+        a[rows, home] += 1.0
+        a[rows, away] -= 1.0
+        r = np.linalg.lstsq(a, pdf["margin"].to_numpy(dtype=float), rcond=None)[0]
+        played = np.bincount(home, minlength=len(teams)) + np.bincount(away, minlength=len(teams))
+        out = pd.DataFrame({"season": pdf["season"].iloc[0], "week": pdf["as_of_week"].iloc[0],
+                            "league": pdf["league"].iloc[0], "team": teams,
+                            "games": played.astype("int32"), "srs": r})
+        # ratings equal up to rounding noise of the solve share a rank
+        out["rank"] = out["srs"].round(9).rank(method="min", ascending=False).astype("int32")
+        return out
+
+    return expanded.groupBy("season", "league", "as_of_week").applyInPandas(
+        solve, "season int, week int, league string, team string, games int, srs double, "
+               "rank int")
+
+
 def latest_team_form(spark: SparkSession, data_dir: str, cutoff: str = "2025-11-30",
                      season: int = 2025) -> DataFrame:
     """Each team's latest rolling form on or before ``cutoff`` in ``season``."""
