@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import hot_keys, split_hot_join
+from ..session import collect_bounded
 from .games import latest_games
 
 MATCHUP = ("season", "week", "home_team", "away_team")
@@ -84,11 +85,27 @@ def with_lateness(quotes: DataFrame, hours: int = 1) -> DataFrame:
         "is_late", F.col("received_at") > F.col("quoted_at") + F.expr(f"INTERVAL {hours} HOURS"))
 
 
-def validated_quotes(lines: DataFrame, games: DataFrame) -> DataFrame:
-    """Distinct quotes with normalised teams, game link, gameday and lateness."""
-    hot = hot_matchups(lines)
-    if hot is None:
-        linked = distinct_quotes(lines).join(game_links(games), list(MATCHUP), "left")
+def validated_quotes(lines: DataFrame, games: DataFrame,
+                     max_broadcast_links: int = 200_000) -> DataFrame:
+    """Distinct quotes with normalised teams, game link, gameday and lateness.
+
+    The link table has one row per matchup.  When it provably holds at most
+    ``max_broadcast_links`` rows (checked by collecting at most one row
+    more), it is broadcast whole: the join then runs where the quotes are,
+    with no shuffle, so however many quotes a matchup draws it costs no
+    single task more than its own input.  A larger link table is joined by
+    shuffle, with the hot matchups of the raw feed split off and broadcast.
+    """
+    links = game_links(games)
+    quotes = distinct_quotes(lines)
+    rows = collect_bounded(links, max_broadcast_links)
+    if rows is not None:
+        table = F.broadcast(lines.sparkSession.createDataFrame(rows, schema=links.schema))
+        linked = quotes.join(table, list(MATCHUP), "left")
     else:
-        linked = link_quotes(distinct_quotes(lines), game_links(games), hot=hot)
+        hot = hot_matchups(lines)
+        if hot is None:
+            linked = quotes.join(links, list(MATCHUP), "left")
+        else:
+            linked = link_quotes(quotes, links, hot=hot)
     return with_lateness(linked).select(*QUOTE_COLUMNS, "game_id", "gameday", "is_late")

@@ -15,7 +15,9 @@ from matchup_analytics.plans.features import featurise
 from matchup_analytics.plans.picks import slate_picks
 from matchup_analytics.session import scratch_dir
 from matchup_analytics.sources import files
-from matchup_analytics.sources.games import type_games
+from matchup_analytics.sources.games import ingest_games, type_games
+from matchup_analytics.sources.lines import validated_quotes
+from matchup_analytics.sources.tables import read_table
 
 RAW_SCHEMA = ("game_id string, season int, game_type string, week int, gameday string, "
               "home_team string, away_team string, home_score double, away_score double, "
@@ -177,6 +179,16 @@ def test_split_hot_join_equals_plain_join(spark):
     assert got == want
 
 
+def test_quote_links_same_by_broadcast_and_by_shuffle(spark, odd_dir):
+    # a link table of zero allowed rows forces the shuffle path with hot-key split
+    lines = read_table(spark, odd_dir, "lines")
+    games = ingest_games(spark, odd_dir)
+    got = sorted(map(tuple, validated_quotes(lines, games, max_broadcast_links=0).collect()),
+                 key=repr)
+    want = sorted(map(tuple, validated_quotes(lines, games).collect()), key=repr)
+    assert got == want and len(want) > 0
+
+
 def test_srs_matches_whole_season_least_squares(spark, odd_dir):
     games = market.regular_played_games(spark, odd_dir).toPandas()
     got = {(r["season"], r["team"]): r for r in ratings.srs_ratings(spark, odd_dir).collect()}
