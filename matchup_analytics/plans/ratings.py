@@ -86,37 +86,70 @@ def schedule_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return labels
 
 
+def matchup_totals(games: DataFrame, keys: tuple[str, ...] = ("season",)) -> DataFrame:
+    """Games and summed home margin per ``keys`` and (home_team, away_team).
+
+    The ratings depend on the games only through these sums, so this
+    map-side-combined aggregate is all the solver has to see: its size is
+    bounded by the pairs of teams that met, whatever the number of games or
+    re-sent copies.
+    """
+    return games.groupBy(*keys, "home_team", "away_team").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("margin").alias("margin_sum"))
+
+
+def laplacian_ratings(home: np.ndarray, away: np.ndarray, n: np.ndarray,
+                      margin_sum: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Least-squares ratings of one linked group of ``size`` teams from pair sums.
+
+    The normal equations are L r = b, with L the schedule's graph Laplacian
+    (games played on the diagonal, minus games between two teams off it) and
+    b each team's home margins minus its away margins.  L of a linked group
+    has the constant vector as its only null direction, so adding the
+    all-ones matrix over ``size`` pins the ratings to sum to zero and
+    leaves a regular system whose solution is the smallest-norm one.
+    Returns (ratings, b, games played).
+    """
+    lap = np.zeros((size, size))
+    np.add.at(lap, (home, away), -n)
+    np.add.at(lap, (away, home), -n)
+    played = np.bincount(home, weights=n, minlength=size) + np.bincount(away, weights=n,
+                                                                         minlength=size)
+    lap[np.arange(size), np.arange(size)] += played
+    b = (np.bincount(home, weights=margin_sum, minlength=size)
+         - np.bincount(away, weights=margin_sum, minlength=size))
+    r = np.linalg.solve(lap + np.full((size, size), 1.0 / size), b)
+    return r - r.mean(), b, played
+
+
 def srs_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple rating system per season.
 
     Ratings r minimise the sum over games of (home margin - r_home + r_away)^2
     and sum to zero within each group of teams linked by games: the
-    smallest-norm least-squares solution, found per linked group.  Groups are
-    found with distributed label propagation; each group's small system
-    (one league's schedule) is solved by NumPy inside one task.
+    smallest-norm least-squares solution, found per linked group.  Games are
+    first summed per (season, home, away) pair; groups are found with
+    distributed label propagation over those pairs, and each group's small
+    system (one league's schedule, at most teams x teams entries) is solved
+    by NumPy inside one task.  ``mov`` is the team's mean margin from its
+    own side, and ``sos_srs`` the part of the rating owed to opponents.
     """
     games = regular_played_games(spark, data_dir).select(
         "season", "home_team", "away_team",
         (F.col("home_score") - F.col("away_score")).alias("margin"))
-    labels = schedule_components(games.select("season", F.col("home_team").alias("a"),
+    pairs = matchup_totals(games)
+    labels = schedule_components(pairs.select("season", F.col("home_team").alias("a"),
                                               F.col("away_team").alias("b")))
-    grouped = games.join(labels.select("season", F.col("team").alias("home_team"), "label"),
+    grouped = pairs.join(labels.select("season", F.col("team").alias("home_team"), "label"),
                          ["season", "home_team"])
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         teams = sorted(set(pdf["home_team"]) | set(pdf["away_team"]))
         index = {t: i for i, t in enumerate(teams)}
-        a = np.zeros((len(pdf), len(teams)))
-        rows = np.arange(len(pdf))
-        a[rows, pdf["home_team"].map(index).to_numpy()] += 1.0
-        a[rows, pdf["away_team"].map(index).to_numpy()] -= 1.0
-        r = np.linalg.lstsq(a, pdf["margin"].to_numpy(dtype=float), rcond=None)[0]
-        r = r - r.mean()
-        side_margin = {t: [] for t in teams}
-        for h, w, m in zip(pdf["home_team"], pdf["away_team"], pdf["margin"]):
-            side_margin[h].append(m)
-            side_margin[w].append(-m)
-        mov = np.array([np.mean(side_margin[t]) for t in teams])
+        r, b, played = laplacian_ratings(
+            pdf["home_team"].map(index).to_numpy(), pdf["away_team"].map(index).to_numpy(),
+            pdf["n"].to_numpy(dtype=float), pdf["margin_sum"].to_numpy(dtype=float), len(teams))
+        mov = b / played
         return pd.DataFrame({"season": pdf["season"].iloc[0], "team": teams, "srs": r,
                              "mov": mov, "sos_srs": r - mov})
 
