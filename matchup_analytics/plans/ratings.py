@@ -68,6 +68,8 @@ def schedule_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     longest shortest path in a season's schedule graph (a few for leagues
     that play round robins).  Each round is a join and a grouped minimum;
     the labels are checkpointed every round so the lineage stays short.
+    The grouped minimum also keeps each team's label of the previous round,
+    so checking for change reads only the checkpoint.
     """
     both = edges.select("season", F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select("season", F.col("b").alias("src"), F.col("a").alias("dst")))
@@ -75,12 +77,13 @@ def schedule_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         .withColumn("label", F.col("team"))
     for _ in range(max_rounds):
         spread = (both.join(labels.withColumnRenamed("team", "src"), ["season", "src"])
-                  .select("season", F.col("dst").alias("team"), "label"))
-        new = (labels.unionByName(spread).groupBy("season", "team")
-               .agg(F.min("label").alias("label"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), ["season", "team"])
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
+                  .select("season", F.col("dst").alias("team"), "label",
+                          F.lit(None).cast("string").alias("_old")))
+        new = (labels.select("season", "team", "label", F.col("label").alias("_old"))
+               .unionByName(spread).groupBy("season", "team")
+               .agg(F.min("label").alias("label"), F.min("_old").alias("_old"))).checkpoint()
+        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = new.drop("_old")
         if changed == 0:
             break
     return labels

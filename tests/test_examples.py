@@ -239,3 +239,34 @@ def test_approximate_summaries_are_within_their_bounds(spark, odd_dir, duck_odd)
 def test_heavy_hitters_find_the_hot_matchup(spark, odd_dir):
     rows = market.heavy_hitter_matchups(spark, odd_dir).collect()
     assert rows and all(r["share"] >= 0.01 for r in rows)
+
+
+def test_schedule_components_follow_long_chains(spark):
+    # season 1: a chain T09-T08-...-T00 and a separate pair X1-X2; season 2 reuses codes
+    chain = [(1, f"T{i:02d}", f"T{i - 1:02d}") for i in range(9, 0, -1)]
+    edges = spark.createDataFrame(chain + [(1, "X2", "X1"), (2, "T05", "X1")],
+                                  "season int, a string, b string")
+    got = {(r["season"], r["team"]): r["label"]
+           for r in ratings.schedule_components(edges).collect()}
+    want = {(1, f"T{i:02d}"): "T00" for i in range(10)}
+    want.update({(1, "X1"): "X1", (1, "X2"): "X1", (2, "T05"): "T05", (2, "X1"): "T05"})
+    assert got == want
+
+
+def test_laplacian_ratings_match_game_level_least_squares():
+    # invented pair sums of five teams; pair (0, 1) met three times
+    home = np.array([0, 1, 2, 3, 4, 0])
+    away = np.array([1, 2, 3, 4, 0, 2])
+    n = np.array([3.0, 1.0, 1.0, 2.0, 1.0, 1.0])
+    margin_sum = np.array([12.0, -3.0, 7.0, 1.0, -10.0, 4.0])
+    r, b, played = ratings.laplacian_ratings(home, away, n, margin_sum, 5)
+    rows, ys = [], []
+    for h, a, k, m in zip(home, away, n, margin_sum):
+        for _ in range(int(k)):
+            row = np.zeros(5)
+            row[h], row[a] = 1.0, -1.0
+            rows.append(row)
+            ys.append(m / k)
+    want = np.linalg.lstsq(np.array(rows), np.array(ys), rcond=None)[0]
+    assert np.allclose(r, want - want.mean(), atol=1e-10) and abs(r.sum()) < 1e-10
+    assert played.tolist() == [5.0, 4.0, 3.0, 3.0, 3.0]
