@@ -218,8 +218,12 @@ def classification_metrics(spark: SparkSession, data_dir: str,
 
 
 def fit_margin_ols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights of the least-squares margin model fitted on the train split."""
-    rows = training_rows(_written_features(spark, data_dir))
+    """Weights of the least-squares margin model fitted on the train split.
+
+    The fit is one aggregation pass, so the feature plan is read once as it
+    is, without first writing the feature table.
+    """
+    rows = training_rows(features_of(spark, data_dir))
     fit = model_ops.fit_least_squares(rows, "point_diff", MODEL_FEATURES,
                                       {"train": F.col("split") == "train"})["train"]
     return _weights_frame(spark, fit.coefficients, fit.intercept)
