@@ -165,41 +165,54 @@ def weekly_power_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For each (season, week) the ratings use only the season's games played
     in that week or earlier, so they show how the table looked at the time.
-    Every game is copied to each later week of its season that has games (at
-    most a season's length of copies, whatever the data volume), tagged with
-    its league: the linked group of teams of the whole season, named by its
-    smallest team code.  Each (season, league, week) system is solved by
-    NumPy in one task; the smallest-norm solution makes the ratings sum to
-    zero within each group of teams already linked by that week.  ``rank``
+    Games are first summed per (season, week, home, away) pair; each pair
+    row is copied to every later week of its season that has games (at most
+    a season's length of copies, whatever the data volume), tagged with its
+    league (the linked group of teams of the whole season, named by its
+    smallest team code) and summed again per as-of week.  Each (season,
+    league, week) system, at most teams x teams numbers, is solved by NumPy
+    in one task; the smallest-norm solution makes the ratings sum to zero
+    within each group of teams already linked by that week.  ``rank``
     orders a league's teams by rating (1 is best; equal ratings share a
     rank) and ``games`` counts a team's games so far.
     """
     games = regular_played_games(spark, data_dir).where(F.col("week").isNotNull()).select(
         "season", "week", "home_team", "away_team",
         (F.col("home_score") - F.col("away_score")).alias("margin"))
-    labels = schedule_components(games.select("season", F.col("home_team").alias("a"),
+    pairs = matchup_totals(games, ("season", "week"))
+    labels = schedule_components(pairs.select("season", F.col("home_team").alias("a"),
                                               F.col("away_team").alias("b")))
     # One row per (season, week) with games: a calendar, bounded by the
     # number of seasons times weeks, and its size is checked before broadcast.
-    weeks = small_side(games.select(F.col("season").alias("_s"),
+    weeks = small_side(pairs.select(F.col("season").alias("_s"),
                                     F.col("week").alias("as_of_week")).distinct())
-    tagged = games.join(labels.select("season", F.col("team").alias("home_team"),
+    tagged = pairs.join(labels.select("season", F.col("team").alias("home_team"),
                                       F.col("label").alias("league")),
                         ["season", "home_team"])
-    expanded = tagged.join(weeks, (tagged["season"] == weeks["_s"])
-                           & (tagged["week"] <= weeks["as_of_week"])).drop("_s")
+    expanded = (tagged.join(weeks, (tagged["season"] == weeks["_s"])
+                            & (tagged["week"] <= weeks["as_of_week"]))
+                .groupBy("season", "league", "as_of_week", "home_team", "away_team")
+                .agg(F.sum("n").alias("n"), F.sum("margin_sum").alias("margin_sum")))
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         teams = sorted(set(pdf["home_team"]) | set(pdf["away_team"]))
         index = {t: i for i, t in enumerate(teams)}
         home = pdf["home_team"].map(index).to_numpy()
         away = pdf["away_team"].map(index).to_numpy()
-        a = np.zeros((len(pdf), len(teams)))
-        rows = np.arange(len(pdf))
-        a[rows, home] += 1.0
-        a[rows, away] -= 1.0
-        r = np.linalg.lstsq(a, pdf["margin"].to_numpy(dtype=float), rcond=None)[0]
-        played = np.bincount(home, minlength=len(teams)) + np.bincount(away, minlength=len(teams))
+        n = pdf["n"].to_numpy(dtype=float)
+        size = len(teams)
+        lap = np.zeros((size, size))
+        np.add.at(lap, (home, away), -n)
+        np.add.at(lap, (away, home), -n)
+        played = np.bincount(home, weights=n, minlength=size) + np.bincount(
+            away, weights=n, minlength=size)
+        lap[np.arange(size), np.arange(size)] += played
+        margin_sum = pdf["margin_sum"].to_numpy(dtype=float)
+        b = (np.bincount(home, weights=margin_sum, minlength=size)
+             - np.bincount(away, weights=margin_sum, minlength=size))
+        # teams of a league may not all be linked yet: the smallest-norm
+        # solution of the normal equations sums to zero in each linked group
+        r = np.linalg.lstsq(lap, b, rcond=1e-10)[0]
         out = pd.DataFrame({"season": pdf["season"].iloc[0], "week": pdf["as_of_week"].iloc[0],
                             "league": pdf["league"].iloc[0], "team": teams,
                             "games": played.astype("int32"), "srs": r})
