@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import hot_keys, split_hot_join
-from ..session import collect_bounded
+from ..session import has_at_most
 from .games import latest_games
 
 MATCHUP = ("season", "week", "home_team", "away_team")
@@ -90,18 +90,18 @@ def validated_quotes(lines: DataFrame, games: DataFrame,
     """Distinct quotes with normalised teams, game link, gameday and lateness.
 
     The link table has one row per matchup.  When it provably holds at most
-    ``max_broadcast_links`` rows (checked by collecting at most one row
-    more), it is broadcast whole: the join then runs where the quotes are,
-    with no shuffle, so however many quotes a matchup draws it costs no
-    single task more than its own input.  A larger link table is joined by
-    shuffle, with the hot matchups of the raw feed split off and broadcast.
+    ``max_broadcast_links`` rows (checked by counting at most one row
+    more, inside Spark), it is broadcast whole: the join then runs where the
+    quotes are, with no shuffle, so however many quotes a matchup draws it
+    costs no single task more than its own input.  The table is recomputed
+    from the games for the broadcast rather than passed through the driver.
+    A larger link table is joined by shuffle, with the hot matchups of the
+    raw feed split off and broadcast.
     """
     links = game_links(games)
     quotes = distinct_quotes(lines)
-    rows = collect_bounded(links, max_broadcast_links)
-    if rows is not None:
-        table = F.broadcast(lines.sparkSession.createDataFrame(rows, schema=links.schema))
-        linked = quotes.join(table, list(MATCHUP), "left")
+    if has_at_most(links, max_broadcast_links):
+        linked = quotes.join(F.broadcast(links), list(MATCHUP), "left")
     else:
         hot = hot_matchups(lines)
         if hot is None:
