@@ -60,33 +60,41 @@ def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("games"), F.avg("_opp_pct").alias("sos"))
 
 
-def schedule_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def schedule_components(edges: DataFrame) -> DataFrame:
     """Label each (season, team) with the smallest team code it is linked to.
 
-    ``edges`` holds (season, a, b) pairs of teams that met.  Labels spread
-    along edges until nothing changes, which takes as many rounds as the
-    longest shortest path in a season's schedule graph (a few for leagues
-    that play round robins).  Each round is a join and a grouped minimum;
-    the labels are checkpointed every round so the lineage stays short.
-    The grouped minimum also keeps each team's label of the previous round,
-    so checking for change reads only the checkpoint.
+    ``edges`` holds (season, a, b) pairs of teams that met.  Each round every
+    team takes the smallest label among itself and its opponents, then jumps
+    to its label's own label (pointer jumping), so the rounds grow with the
+    logarithm of the longest shortest path in a season's schedule graph, not
+    with the path itself.  Labels only ever decrease and are team codes of
+    the same linked group, so the loop always ends, at the group's smallest
+    code; there is no round limit.  Each round is a join, a grouped minimum
+    and a join of the small label table; the labels are checkpointed every
+    round so the lineage stays short, and the grouped minimum keeps each
+    team's label of the previous round, so checking for change reads only
+    the checkpoint.
     """
     both = edges.select("season", F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select("season", F.col("b").alias("src"), F.col("a").alias("dst")))
     labels = both.select("season", F.col("src").alias("team")).distinct() \
         .withColumn("label", F.col("team"))
-    for _ in range(max_rounds):
+    while True:
         spread = (both.join(labels.withColumnRenamed("team", "src"), ["season", "src"])
                   .select("season", F.col("dst").alias("team"), "label",
                           F.lit(None).cast("string").alias("_old")))
-        new = (labels.select("season", "team", "label", F.col("label").alias("_old"))
-               .unionByName(spread).groupBy("season", "team")
-               .agg(F.min("label").alias("label"), F.min("_old").alias("_old"))).checkpoint()
+        step = (labels.select("season", "team", "label", F.col("label").alias("_old"))
+                .unionByName(spread).groupBy("season", "team")
+                .agg(F.min("label").alias("label"), F.min("_old").alias("_old")))
+        hops = step.select("season", F.col("team").alias("label"), F.col("label").alias("_hop"))
+        new = (step.join(hops, ["season", "label"], "left")
+               .select("season", "team",
+                       F.least("label", F.coalesce("_hop", "label")).alias("label"),
+                       "_old")).checkpoint()
         changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new.drop("_old")
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def matchup_totals(games: DataFrame, keys: tuple[str, ...] = ("season",)) -> DataFrame:

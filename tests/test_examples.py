@@ -253,6 +253,34 @@ def test_schedule_components_follow_long_chains(spark):
     assert got == want
 
 
+def test_schedule_components_have_no_round_limit(spark):
+    # a 150-team path with the smallest code in the middle, plus random extra links,
+    # checked against a union-find over the same edges
+    import random
+
+    rng = random.Random(7)
+    codes = [f"C{i:03d}" for i in range(150)]
+    order = codes[75:] + codes[:75]
+    edges = [(3, order[i], order[i + 1]) for i in range(len(order) - 1)]
+    edges += [(4, rng.choice(codes[:40]), rng.choice(codes[:40])) for _ in range(30)]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for s, a, b in edges:
+        ra, rb = find((s, a)), find((s, b))
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    df = spark.createDataFrame(edges, "season int, a string, b string")
+    got = {(r["season"], r["team"]): r["label"]
+           for r in ratings.schedule_components(df).collect()}
+    assert got == {k: find(k)[1] for k in parent}
+
+
 def test_laplacian_ratings_match_game_level_least_squares():
     # invented pair sums of five teams; pair (0, 1) met three times
     home = np.array([0, 1, 2, 3, 4, 0])
