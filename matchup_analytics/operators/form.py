@@ -126,3 +126,52 @@ def attach_form(games: DataFrame, form: DataFrame) -> DataFrame:
         "roll3_pf_diff": F.col("home_roll3_pf") - F.col("away_roll3_pf"),
         "roll3_pa_diff": F.col("home_roll3_pa") - F.col("away_roll3_pa"),
     })
+
+
+def season_starters(long: DataFrame) -> DataFrame:
+    """Each team-season's regular starting quarterback.
+
+    The quarterback listed as the team's starter in the most of its game
+    rows; ties go to the alphabetically first name.  One grouped count per
+    (season, team, quarterback) and one grouped minimum, both with a
+    map-side partial step, so no team-season is sorted whole.
+    """
+    starts = (long.where(F.col("season").isNotNull() & F.col("team").isNotNull()
+                         & F.col("team_qb").isNotNull())
+              .groupBy("season", "team", "team_qb").agg(F.count(F.lit(1)).alias("_starts")))
+    best = starts.groupBy("season", "team").agg(
+        F.min(F.struct((-F.col("_starts")).alias("_rank"), F.col("team_qb"))).alias("_best"))
+    return best.select("season", "team", F.col("_best.team_qb").alias("starter_qb"))
+
+
+def with_starter_form(long: DataFrame) -> DataFrame:
+    """Form from the team's previous three games started by its regular starter.
+
+    ``by_starter`` marks games the season's regular starter started (see
+    :func:`season_starters`); games with a backup or no listed quarterback
+    are left out of the frame but still get the form of the starter games
+    before them.  A running count of earlier starter games, ``K``, numbers
+    the starter games 1, 2, ... in playing order, so a RANGE frame of 3 to 1
+    preceding values of ``K + 1`` covers exactly the three previous starter
+    games; backup games in that range add NULLs, which means skip.  Both
+    windows are partitioned by (season, team) like the timeline.
+    """
+    starters = season_starters(long)
+    rows = (with_timeline(long).join(starters, ["season", "team"], "left")
+            .withColumn("by_starter", F.coalesce(F.col("team_qb") == F.col("starter_qb"),
+                                                 F.lit(False))))
+    before = timeline_window().rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn(
+        "prior_starter_games",
+        F.coalesce(F.sum(F.col("by_starter").cast("int")).over(before), F.lit(0)))
+    by_key = (Window.partitionBy("season", "team")
+              .orderBy(F.col("prior_starter_games") + 1).rangeBetween(-3, -1))
+
+    def starter_mean(c: str) -> Column:
+        return F.avg(F.when(F.col("by_starter"), F.col(c))).over(by_key)
+
+    return rows.withColumns({
+        "starter_roll3_pf": starter_mean("points_for"),
+        "starter_roll3_pa": starter_mean("points_against"),
+        "starter_roll3_pd": starter_mean("point_diff"),
+    })

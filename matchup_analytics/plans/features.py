@@ -173,6 +173,21 @@ def team_form_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_form(filled_weather(ingest_games(spark, data_dir)), False).select(*_FORM_OUT)
 
 
+def starter_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's trailing form over games its regular starter started.
+
+    A backup quarterback's games say little about how the team plays with
+    its starter back, so for every team game this gives the mean points
+    for, against and difference over the team's previous three games started
+    by the season's most frequent starter (earlier games only).
+    """
+    long = form_ops.team_games(ingest_games(spark, data_dir))
+    return form_ops.with_starter_form(long).select(
+        "season", "team", "position", "game_id", "gameday", "week", "team_qb", "starter_qb",
+        "by_starter", "point_diff", "prior_starter_games",
+        "starter_roll3_pf", "starter_roll3_pa", "starter_roll3_pd")
+
+
 def matchup_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' form on each game row, with home-minus-away differences."""
     filled = filled_weather(ingest_games(spark, data_dir))

@@ -1,10 +1,12 @@
-"""Closing-line value, pick returns by book and weekly power rankings.
+"""Closing-line value, pick returns by book, weekly power rankings and
+starter form.
 
 Closing-line value is compared with its check SQL.  Pick returns are
 recomputed in pandas from the jobs they combine (leak-free scores, closing
 quotes and played games), and the payout rule is checked on hand-made
 prices.  Weekly ratings are re-solved with NumPy per week and per linked
 group of teams, with the zero-sum condition imposed as an extra equation.
+Starter form is recomputed per team in pandas and on a hand-made schedule.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import numpy as np
 import pandas as pd
 
 from matchup_analytics.config import PUBLISHED_MARGIN_WEIGHTS
+from matchup_analytics.operators import form as form_ops
 from matchup_analytics.operators.picks import score_games
 from matchup_analytics.plans import features, market, ratings
 from matchup_analytics.plans import market_sql as M
@@ -117,3 +120,54 @@ def test_weekly_power_rankings_against_numpy(spark, odd_dir):
     assert len(want) > 0
     got = ratings.weekly_power_rankings(spark, odd_dir)
     assert_same_rows(got, want, digits=6)
+
+
+def _starter_form_by_brute_force(pdf: pd.DataFrame) -> dict:
+    """Starter and previous-three-starter-games means from each team's rows."""
+    want = {}
+    for (season, team), g in pdf.groupby(["season", "team"]):
+        g = g.sort_values("position")
+        counts = g["team_qb"].dropna().value_counts()
+        starter = (min(q for q, n in counts.items() if n == counts.max())
+                   if len(counts) else None)
+        done = []
+        for r in g.itertuples():
+            last = [x for x in done[-3:] if not pd.isna(x)]
+            want[(season, team, r.position)] = (
+                starter, len(done), float(np.mean(last)) if last else None)
+            if starter is not None and r.team_qb == starter:
+                done.append(r.point_diff)
+    return want
+
+
+def test_starter_form_matches_brute_force(spark, odd_dir, sf_dir):
+    for folder in (odd_dir, sf_dir):
+        got = features.starter_form(spark, folder).toPandas()
+        want = _starter_form_by_brute_force(got)
+        assert len(want) == len(got)
+        for r in got.itertuples():
+            starter, prior, mean = want[(r.season, r.team, r.position)]
+            assert r.starter_qb == starter and r.prior_starter_games == prior
+            assert r.by_starter == (starter is not None and r.team_qb == starter)
+            if mean is None:
+                assert pd.isna(r.starter_roll3_pd)
+            else:
+                assert abs(r.starter_roll3_pd - mean) < 1e-9
+
+
+def test_starter_form_skips_backup_starts(spark):
+    # made-up schedule of one team: A starts games 1, 2, 4, 5; backup B starts game 3
+    rows = [("g1", 1, "2020-09-01", "A", 7.0, 0.0), ("g2", 2, "2020-09-08", "A", 14.0, 0.0),
+            ("g3", 3, "2020-09-15", "B", 0.0, 30.0), ("g4", 4, "2020-09-22", "A", 21.0, 0.0),
+            ("g5", 5, "2020-09-29", "A", 3.0, 0.0)]
+    games = spark.createDataFrame(
+        [(g, 2020, w, day, "T1", "T2", home, away, qb, "Q") for g, w, day, qb, home, away in rows],
+        "game_id string, season int, week int, day string, home_team string, away_team string, "
+        "home_score double, away_score double, home_qb_name string, away_qb_name string",
+    ).selectExpr("*", "to_date(day) AS gameday", "TIMESTAMP_NTZ'2021-01-01 00:00:00' AS ingested_at")
+    out = {r["game_id"]: r for r in form_ops.with_starter_form(form_ops.team_games(games))
+           .where("team = 'T1'").collect()}
+    assert out["g1"]["starter_roll3_pd"] is None
+    assert not out["g3"]["by_starter"] and out["g3"]["starter_qb"] == "A"
+    assert out["g4"]["starter_roll3_pd"] == (7.0 + 14.0) / 2
+    assert out["g5"]["starter_roll3_pd"] == (7.0 + 14.0 + 21.0) / 3
