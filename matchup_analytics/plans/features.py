@@ -179,9 +179,10 @@ def starter_form(spark: SparkSession, data_dir: str) -> DataFrame:
     A backup quarterback's games say little about how the team plays with
     its starter back, so for every team game this gives the mean points
     for, against and difference over the team's previous three games started
-    by the season's most frequent starter (earlier games only).
+    by the season's most frequent starter (earlier games only).  Like the
+    other form jobs it covers regular-season games with a season.
     """
-    long = form_ops.team_games(ingest_games(spark, data_dir))
+    long = form_ops.team_games(featurisable(ingest_games(spark, data_dir)))
     return form_ops.with_starter_form(long).select(
         "season", "team", "position", "game_id", "gameday", "week", "team_qb", "starter_qb",
         "by_starter", "point_diff", "prior_starter_games",

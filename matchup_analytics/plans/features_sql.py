@@ -121,6 +121,64 @@ SELECT season, team,
 FROM long
 """
 
+# Form over each team's previous three games started by its most frequent
+# starting quarterback of the season (ties to the smaller name).
+STARTER_FORM_SQL = f"""
+WITH filled AS ({FILLED_GAMES_SQL}),
+long AS (
+  SELECT season, home_team AS team, game_id, ingested_at, gameday, week, true AS is_home,
+         away_team AS opponent, home_qb_name AS team_qb,
+         CAST(home_score AS DOUBLE) - CAST(away_score AS DOUBLE) AS point_diff,
+         CAST(home_score AS DOUBLE) AS points_for, CAST(away_score AS DOUBLE) AS points_against
+  FROM filled
+  UNION ALL
+  SELECT season, away_team, game_id, ingested_at, gameday, week, false, home_team, away_qb_name,
+         CAST(away_score AS DOUBLE) - CAST(home_score AS DOUBLE),
+         CAST(away_score AS DOUBLE), CAST(home_score AS DOUBLE)
+  FROM filled
+),
+timeline AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY season, team ORDER BY gameday ASC NULLS LAST,
+              week ASC NULLS LAST, is_home DESC, game_id ASC NULLS LAST,
+              opponent ASC NULLS LAST, ingested_at ASC NULLS LAST) AS INTEGER) AS position
+  FROM long WHERE team IS NOT NULL
+),
+starts AS (
+  SELECT season, team, team_qb, count(*) AS n FROM timeline
+  WHERE team_qb IS NOT NULL GROUP BY season, team, team_qb
+),
+starters AS (
+  SELECT season, team, arg_min(team_qb, (-n, team_qb)) AS starter_qb
+  FROM starts GROUP BY season, team
+),
+flagged AS (
+  SELECT t.*, s.starter_qb, coalesce(t.team_qb = s.starter_qb, false) AS by_starter
+  FROM timeline t LEFT JOIN starters s ON t.season = s.season AND t.team = s.team
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY season, team, by_starter ORDER BY position) AS k
+  FROM flagged
+),
+prior AS (
+  SELECT a.season, a.team, a.position,
+         count(b.position) AS prior_starter_games,
+         avg(b.points_for) FILTER (WHERE b.k >= a.last_k - 2) AS starter_roll3_pf,
+         avg(b.points_against) FILTER (WHERE b.k >= a.last_k - 2) AS starter_roll3_pa,
+         avg(b.point_diff) FILTER (WHERE b.k >= a.last_k - 2) AS starter_roll3_pd
+  FROM (SELECT f.*, (SELECT count(*) FROM flagged g WHERE g.season = f.season
+                     AND g.team = f.team AND g.by_starter AND g.position < f.position) AS last_k
+        FROM flagged f) a
+  LEFT JOIN numbered b ON b.season = a.season AND b.team = a.team AND b.by_starter
+       AND b.position < a.position
+  GROUP BY a.season, a.team, a.position
+)
+SELECT f.season, f.team, f.position, f.game_id, f.gameday, f.week, f.team_qb, f.starter_qb,
+       f.by_starter, f.point_diff, p.prior_starter_games,
+       p.starter_roll3_pf, p.starter_roll3_pa, p.starter_roll3_pd
+FROM flagged f JOIN prior p ON f.season = p.season AND f.team = p.team
+     AND f.position = p.position
+"""
+
 QUARANTINE_GAMES_SQL = r"""
 WITH r AS (
   SELECT g.game_id, g.ingested_at, unnest([

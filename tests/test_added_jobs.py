@@ -6,7 +6,8 @@ recomputed in pandas from the jobs they combine (leak-free scores, closing
 quotes and played games), and the payout rule is checked on hand-made
 prices.  Weekly ratings are re-solved with NumPy per week and per linked
 group of teams, with the zero-sum condition imposed as an extra equation.
-Starter form is recomputed per team in pandas and on a hand-made schedule.
+Starter form is compared with its check SQL, recomputed per team in pandas
+and checked on a hand-made schedule.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from matchup_analytics.config import PUBLISHED_MARGIN_WEIGHTS
 from matchup_analytics.operators import form as form_ops
 from matchup_analytics.operators.picks import score_games
 from matchup_analytics.plans import features, market, ratings
+from matchup_analytics.plans import features_sql as FS
 from matchup_analytics.plans import market_sql as M
 
 from .compare import assert_same_rows
@@ -155,6 +157,11 @@ def test_starter_form_matches_brute_force(spark, odd_dir, sf_dir):
                 assert abs(r.starter_roll3_pd - mean) < 1e-9
 
 
+def test_starter_form_matches_check_sql(spark, odd_dir, duck_odd):
+    assert_same_rows(features.starter_form(spark, odd_dir),
+                     duck_odd.sql(FS.STARTER_FORM_SQL).df())
+
+
 def test_starter_form_skips_backup_starts(spark):
     # made-up schedule of one team: A starts games 1, 2, 4, 5; backup B starts game 3
     rows = [("g1", 1, "2020-09-01", "A", 7.0, 0.0), ("g2", 2, "2020-09-08", "A", 14.0, 0.0),
