@@ -13,7 +13,7 @@ from matchup_analytics.operators.joins import split_hot_join
 from matchup_analytics.plans import backtest, features, market, picks, ratings, reports
 from matchup_analytics.plans.features import featurise
 from matchup_analytics.plans.picks import slate_picks
-from matchup_analytics.session import scratch_dir
+from matchup_analytics.session import has_at_most, scratch_dir
 from matchup_analytics.sources import files
 from matchup_analytics.sources.games import ingest_games, type_games
 from matchup_analytics.sources.lines import validated_quotes
@@ -179,6 +179,13 @@ def test_split_hot_join_equals_plain_join(spark):
     assert got == want
 
 
+def test_row_bound_is_exact(spark):
+    df = spark.range(0, 1000, numPartitions=7).where("id % 2 = 0")
+    assert has_at_most(df, 500) and has_at_most(df, 10_000)
+    assert not has_at_most(df, 499) and not has_at_most(df, 0)
+    assert has_at_most(df.where("id < 0"), 0)
+
+
 def test_quote_links_same_by_broadcast_and_by_shuffle(spark, odd_dir):
     # a link table of zero allowed rows forces the shuffle path with hot-key split
     lines = read_table(spark, odd_dir, "lines")
