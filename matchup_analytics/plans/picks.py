@@ -46,6 +46,12 @@ def slate_picks(features: DataFrame, odds: DataFrame | None, season: int, week:
 
 
 def _write_picks(picks: DataFrame, out_path: str | None, spark: SparkSession) -> DataFrame:
+    """Write the slate as CSV and return the same rows.
+
+    The slate is one week's games, so it is kept persisted: the caller reads
+    the rows that were written, without building the features again.  The
+    caller may ``unpersist()`` it when done.
+    """
     picks = picks.persist(StorageLevel.MEMORY_AND_DISK)
     files.write_csv(picks, out_path or scratch_dir(spark, "picks"))
     return picks
