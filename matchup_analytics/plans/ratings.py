@@ -73,10 +73,13 @@ def schedule_components(edges: DataFrame) -> DataFrame:
     and a join of the small label table; the labels are checkpointed every
     round so the lineage stays short, and the grouped minimum keeps each
     team's label of the previous round, so checking for change reads only
-    the checkpoint.
+    the checkpoint.  The edges are reduced to distinct directed pairs (at
+    most teams x teams per season) and checkpointed once, so no round
+    computes them again from the games.
     """
-    both = edges.select("season", F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select("season", F.col("b").alias("src"), F.col("a").alias("dst")))
+    both = (edges.select("season", F.col("a").alias("src"), F.col("b").alias("dst"))
+            .unionByName(edges.select("season", F.col("b").alias("src"), F.col("a").alias("dst")))
+            .distinct().checkpoint())
     labels = both.select("season", F.col("src").alias("team")).distinct() \
         .withColumn("label", F.col("team"))
     while True:
@@ -173,16 +176,17 @@ def weekly_power_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For each (season, week) the ratings use only the season's games played
     in that week or earlier, so they show how the table looked at the time.
-    Games are first summed per (season, week, home, away) pair; each pair
-    row is copied to every later week of its season that has games (at most
-    a season's length of copies, whatever the data volume), tagged with its
-    league (the linked group of teams of the whole season, named by its
-    smallest team code) and summed again per as-of week.  Each (season,
-    league, week) system, at most teams x teams numbers, is solved by NumPy
-    in one task; the smallest-norm solution makes the ratings sum to zero
-    within each group of teams already linked by that week.  ``rank``
-    orders a league's teams by rating (1 is best; equal ratings share a
-    rank) and ``games`` counts a team's games so far.
+    Games are first summed per (season, week, home, away) pair and tagged
+    with their league (the linked group of teams of the whole season, named
+    by its smallest team code).  Each (season, league) goes to one task with
+    its pair sums (bounded by the schedule, whatever the data volume) and
+    the season's calendar of weeks with games; the task adds each week's
+    pairs to the running Laplacian system (at most teams x teams numbers)
+    and solves it by NumPy for every week from the league's first game on.
+    The smallest-norm solution makes the ratings sum to zero within each
+    group of teams already linked by that week.  ``rank`` orders a league's
+    teams by rating (1 is best; equal ratings share a rank) and ``games``
+    counts a team's games so far.
     """
     games = regular_played_games(spark, data_dir).where(F.col("week").isNotNull()).select(
         "season", "week", "home_team", "away_team",
@@ -190,45 +194,55 @@ def weekly_power_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = matchup_totals(games, ("season", "week"))
     labels = schedule_components(pairs.select("season", F.col("home_team").alias("a"),
                                               F.col("away_team").alias("b")))
-    # One row per (season, week) with games: a calendar, bounded by the
-    # number of seasons times weeks, and its size is checked before broadcast.
-    weeks = small_side(pairs.select(F.col("season").alias("_s"),
-                                    F.col("week").alias("as_of_week")).distinct())
+    # One row per season with the sorted weeks that have games: bounded by
+    # seasons times weeks, and its size is checked before broadcast.
+    calendar = small_side(pairs.groupBy(F.col("season").alias("_s"))
+                          .agg(F.array_sort(F.collect_set("week")).alias("_weeks")))
     tagged = pairs.join(labels.select("season", F.col("team").alias("home_team"),
                                       F.col("label").alias("league")),
                         ["season", "home_team"])
-    expanded = (tagged.join(weeks, (tagged["season"] == weeks["_s"])
-                            & (tagged["week"] <= weeks["as_of_week"]))
-                .groupBy("season", "league", "as_of_week", "home_team", "away_team")
-                .agg(F.sum("n").alias("n"), F.sum("margin_sum").alias("margin_sum")))
+    tagged = tagged.join(calendar, tagged["season"] == calendar["_s"]).drop("_s")
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        teams = sorted(set(pdf["home_team"]) | set(pdf["away_team"]))
+        teams = np.array(sorted(set(pdf["home_team"]) | set(pdf["away_team"])), dtype=object)
         index = {t: i for i, t in enumerate(teams)}
+        size = len(teams)
         home = pdf["home_team"].map(index).to_numpy()
         away = pdf["away_team"].map(index).to_numpy()
         n = pdf["n"].to_numpy(dtype=float)
-        size = len(teams)
-        lap = np.zeros((size, size))
-        np.add.at(lap, (home, away), -n)
-        np.add.at(lap, (away, home), -n)
-        played = np.bincount(home, weights=n, minlength=size) + np.bincount(
-            away, weights=n, minlength=size)
-        lap[np.arange(size), np.arange(size)] += played
         margin_sum = pdf["margin_sum"].to_numpy(dtype=float)
-        b = (np.bincount(home, weights=margin_sum, minlength=size)
-             - np.bincount(away, weights=margin_sum, minlength=size))
-        # teams of a league may not all be linked yet: the smallest-norm
-        # solution of the normal equations sums to zero in each linked group
-        r = np.linalg.lstsq(lap, b, rcond=1e-10)[0]
-        out = pd.DataFrame({"season": pdf["season"].iloc[0], "week": pdf["as_of_week"].iloc[0],
-                            "league": pdf["league"].iloc[0], "team": teams,
-                            "games": played.astype("int32"), "srs": r})
-        # ratings equal up to rounding noise of the solve share a rank
-        out["rank"] = out["srs"].round(9).rank(method="min", ascending=False).astype("int32")
-        return out
-
-    return expanded.groupBy("season", "league", "as_of_week").applyInPandas(
+        week = pdf["week"].to_numpy()
+        lap = np.zeros((size, size))
+        b = np.zeros(size)
+        played = np.zeros(size)
+        frames = []
+        for as_of in pdf["_weeks"].iloc[0]:
+            now = week == as_of
+            if now.any():
+                h, a, k, m = home[now], away[now], n[now], margin_sum[now]
+                np.add.at(lap, (h, a), -k)
+                np.add.at(lap, (a, h), -k)
+                np.add.at(lap, (h, h), k)
+                np.add.at(lap, (a, a), k)
+                np.add.at(played, h, k)
+                np.add.at(played, a, k)
+                np.add.at(b, h, m)
+                np.add.at(b, a, -m)
+            seen = played > 0
+            if not seen.any():
+                continue
+            # teams of a league may not all be linked yet: the smallest-norm
+            # solution of the normal equations sums to zero in each linked group
+            r = np.linalg.lstsq(lap[np.ix_(seen, seen)], b[seen], rcond=1e-10)[0]
+            out = pd.DataFrame({"season": pdf["season"].iloc[0], "week": as_of,
+                                "league": pdf["league"].iloc[0], "team": teams[seen],
+                                "games": played[seen].astype("int32"), "srs": r})
+            # ratings equal up to rounding noise of the solve share a rank
+            out["rank"] = out["srs"].round(9).rank(method="min", ascending=False).astype("int32")
+            frames.append(out)
+        return pd.concat(frames, ignore_index=True)
+
+    return tagged.groupBy("season", "league").applyInPandas(
         solve, "season int, week int, league string, team string, games int, srs double, "
                "rank int")
 
