@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_dir
 from ..sources.tables import read_table
-from . import exact, packing, quality, setsketch, sharding, tokenfile, urls
+from . import exact, licenses, packing, pieces, quality, setsketch, sharding, tokenfile, urls
 
 # Address rules: verdict, host, path start.
 URL_RULES = (
@@ -38,6 +38,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
                          (base & quality.passes()).alias("kept"), "failed")
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.license_labels(read_table(spark, data_dir, "documents"))
+
+
 def url_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule."""
     return urls.url_verdicts(read_table(spark, data_dir, "pages"), URL_RULES)
@@ -69,6 +74,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return setsketch.near_duplicates(read_table(spark, data_dir, "documents"), words=3, percent=85)
 
 
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sampled segmentation of every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.sample_pieces(read_table(spark, data_dir, "documents"), model)
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and list what the files hold."""
     path = scratch_dir(spark, "token-files")

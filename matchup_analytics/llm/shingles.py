@@ -1,6 +1,6 @@
 """Hashed word shingles of whole texts, straight from Arrow's text buffers.
 
-Words end at blanks (byte 32 and bytes 9 to 13) and A-Z count as a-z.  All
+Words end at separators (blanks, unless told otherwise) and A-Z count as a-z.  All
 steps run over arrays of many documents at once, in spans of bounded size.
 """
 
@@ -10,6 +10,9 @@ import numpy as np
 import pyarrow as pa
 
 SPAN = 1 << 20  # bytes hashed at a time
+# Bytes that separate words: blanks only, or everything in ASCII but letters and digits.
+BLANKS = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+SIGNS = np.isin(np.arange(256), [*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 _random = np.random.default_rng(20_240_229)
 _BASE = np.uint64(_random.integers(1 << 62, 1 << 63, dtype=np.uint64) | np.uint64(1))
 _PLACES = _random.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
@@ -22,9 +25,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _hash_span(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_span(data: np.ndarray, borders: np.ndarray,
+               separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of the words in ``data``; a word also ends at a border."""
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    blank = separators[data]
     first = ~blank
     first[1:] &= blank[:-1]
     first[borders] = ~blank[borders]
@@ -39,7 +43,7 @@ def _hash_span(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, mix(np.add.reduceat(terms, starts))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, separators: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts in order, and each text's number of words."""
     if len(texts) == 0:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -51,10 +55,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts, hashes, at = [], [], int(ends[0])
     while at < ends[-1]:
         stop = min(at + SPAN, int(ends[-1]))
-        while stop < ends[-1] and data[stop] not in (32, 9, 10, 11, 12, 13):
+        while stop < ends[-1] and not separators[data[stop]]:
             stop += 1  # a span ends where a word does
         inside = ends[np.searchsorted(ends, at):np.searchsorted(ends, stop)] - at
-        s, h = _hash_span(data[at:stop], inside)
+        s, h = _hash_span(data[at:stop], inside, separators)
         starts.append(s + at)
         hashes.append(h)
         at = stop
