@@ -36,29 +36,36 @@ def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the links ``a, b``.
 
     A component is named by its smallest node.  Each round gives every node
-    its smallest neighbour as label and contracts the links to labels, so the
-    graph shrinks until no link is left; the labels of the rounds are then
-    applied one after another.  Links are long integers and never NULL.
+    its smallest neighbour as label and contracts the links to labels, until
+    no link is left; the labels of the rounds are then applied one after
+    another.  Nodes are compared by their hash, which is a one-to-one mapping
+    of long integers: in that random order even a long chain loses a fixed
+    share of its nodes in every round.  Nodes are never NULL.
     """
     checkpoint_root(links.sparkSession)
-    links = links.where("a <> b").select(F.least("a", "b").alias("a"),
-                                         F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    links = links.where("a <> b").select("a", "b").distinct().checkpoint()
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    nodes = nodes.select("node", F.xxhash64("node").alias("code"))
+    links = links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
     labels = None
     while not links.isEmpty():
-        ends = links.select(F.col("b").alias("node"), F.col("a").alias("label")).unionByName(
-            links.select(F.col("a").alias("node"), F.col("a").alias("label")))
-        step = ends.groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        a = step.select(F.col("node").alias("a"), F.col("label").alias("_a"))
-        b = step.select(F.col("node").alias("b"), F.col("label").alias("_b"))
-        links = (links.join(a, "a").join(b, "b").where("_a <> _b")
-                 .select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b"))
+        low, high = F.least("a", "b"), F.greatest("a", "b")
+        ends = links.select(F.explode(F.array("a", "b")).alias("code"), low.alias("label"))
+        step = ends.groupBy("code").agg(F.min("label").alias("label")).checkpoint()
+        a = step.select(F.col("code").alias("a"), F.col("label").alias("_a"))
+        b = step.select(F.col("code").alias("b"), F.col("label").alias("_b"))
+        links = (links.select(low.alias("a"), high.alias("b")).join(a, "a").join(b, "b")
+                 .where("_a <> _b").select(F.least("_a", "_b").alias("a"),
+                                           F.greatest("_a", "_b").alias("b"))
                  .distinct().checkpoint())
         if labels is None:
             labels = step
         else:
-            later = step.select(F.col("node").alias("label"), F.col("label").alias("_next"))
+            later = step.select(F.col("code").alias("label"), F.col("label").alias("_next"))
             labels = labels.join(later, "label", "left").select(
-                "node", F.coalesce("_next", "label").alias("label")).checkpoint()
+                "code", F.coalesce("_next", "label").alias("label")).checkpoint()
     if labels is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return labels.withColumnRenamed("label", "component")
+    labels = nodes.join(labels, "code").select("node", "label")
+    names = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(names, "label").select("node", "component").checkpoint()
