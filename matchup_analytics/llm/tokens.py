@@ -25,7 +25,7 @@ _CUT = re.compile(r" (?=\S)")
 # The common shapes of a piece: a word, then punctuation, a line end and the next word.  Letters
 # end where punctuation starts, so each part has ids of its own.
 _L = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]"
-_PARTS = re.compile(f"({_L}+)([.,:;!?]{{0,3}}\n?)({_L}*)").fullmatch
+_PARTS = re.compile(f"({_L}+)([-.,:;!?*#$%&|]{{0,9}}\n?)({_L}*)").fullmatch
 BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
@@ -45,7 +45,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
+        self.tokenize = self.tokenizer.model.tokenize
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         spec = json.loads(self.tokenizer.to_str())
         split = spec.get("pre_tokenizer") or {}
@@ -61,8 +61,11 @@ class Encoder:
 
     def _word(self, word: str) -> bytes:
         """The ids of letters that may follow one blank; such text is not split before merging."""
-        letters = word.encode().decode("latin-1").translate(self.letters)
-        return array(self.dtype.char, [t.id for t in self.model.tokenize(letters)]).tobytes()
+        if word.isascii():
+            letters = word.replace(" ", self.letters[32])
+        else:
+            letters = word.encode().decode("latin-1").translate(self.letters)
+        return array(self.dtype.char, [t.id for t in self.tokenize(letters)]).tobytes()
 
     def _piece(self, piece: str) -> bytes:
         """The ids of a piece together with the blank in front of it."""
