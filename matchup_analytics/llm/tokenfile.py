@@ -29,12 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import small_side
 from .tokens import encoder
 
 MAGIC = b"TOKB"
 HEADER = struct.Struct("<4sIQQQ")
-# Ids gathered before a block is closed: 8 MB at two bytes each.
-BLOCK_IDS = 4_000_000
+# Ids gathered before a block is closed: 4 MB at two bytes each.
+BLOCK_IDS = 2_000_000
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -184,7 +185,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = files.select("file", (F.sum("n").over(before) - F.col("n")).alias("before"))
     rows = content.mapInArrow(documents, "file string, doc_id long, start long, n_tokens long, "
                                          "ids binary")
-    return (rows.join(files, "file")
+    # up to a checked number of files the ids stay where they were read
+    return (rows.join(small_side(files), "file")
             .select(F.when(F.col("doc_id") != int(NO_ID), F.col("doc_id")).alias("doc_id"),
                     (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"))
 

@@ -18,7 +18,7 @@ from array import array
 import numpy as np
 
 # Pieces a worker remembers, at about 200 bytes each; later ones are forgotten after use.
-REMEMBERED = 900_000
+REMEMBERED = 750_000
 # A blank followed by another blank or nothing: such a text is cut with care.
 _LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
