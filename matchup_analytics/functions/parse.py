@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal numeral: optional minus sign, digits, optional fraction.
-NUMERAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# A plain decimal numeral: optional minus sign, digits, optional fraction.  \z is the very end;
+# $ would also match before a final line break.
+NUMERAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # An ISO calendar date written as YYYY-MM-DD and nothing else.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_numeral(c: Column) -> Column:
@@ -41,7 +42,7 @@ def lenient_double(c: Column) -> Column:
     rule above applies after trimming blanks.
     """
     t = F.trim(c.cast("string"))
-    return F.when(t.rlike(r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"),
+    return F.when(t.rlike(r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"),
                   t.cast("double"))
 
 

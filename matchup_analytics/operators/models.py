@@ -257,7 +257,7 @@ def _newton(base: DataFrame, names, states, feats, d, xcol, max_iter, tol) -> di
             if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(st.beta))):
                 st.done = st.converged = True
             elif st.iterations >= max_iter:
-                st.done = True
+                raise ArithmeticError(f"logistic fit {name!r} has not converged in {max_iter} steps")
     return {
         name: LogisticFit(dict(zip(feats, map(float, st.beta[1:]))), float(st.beta[0]),
                           st.n, st.iterations, st.converged)

@@ -12,6 +12,8 @@ return the named table of the job.
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,8 @@ from ..operators import games as game_ops
 from ..operators import weather as weather_ops
 from ..session import scratch_dir
 from ..sources import files
-from ..sources.games import ingest_games, latest_games, quarantine_reasons, type_games
+from ..sources.games import (complete_versions, ingest_games, merge_latest, quarantine_reasons,
+                             type_games, write_typed_games)
 from ..sources.tables import read_table
 
 
@@ -210,17 +213,44 @@ def week_slate(spark: SparkSession, data_dir: str, season: int = PICK_SEASON,
         (F.col("season") == season) & (F.col("week") == week))
 
 
-def quarantine_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw game rows failing validation, one row per failed rule."""
-    return quarantine_reasons(read_table(spark, data_dir, "games"),
-                              read_table(spark, data_dir, "stadiums"))
+def quarantine_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw game rows failing validation, one row per failed rule.
 
-
-def upsert_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivered version of each game."""
-    return latest_games(ingest_games(spark, data_dir))
-
-
-def ingest_games_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed games feed, every raw row kept."""
-    return type_games(read_table(spark, data_dir, "games"))
+    Writes them to ``quarantine`` under ``out_dir``, and the rows that pass
+    every rule, typed, to ``games``.
+    """
+    target = out_dir or scratch_dir(spark, "quarantine")
+    raw = read_table(spark, data_dir, "games")
+    path = os.path.join(target, "quarantine")
+    quarantine_reasons(raw, read_table(spark, data_dir, "stadiums")).write.mode(
+        "overwrite").parquet(path)
+    failed = spark.read.parquet(path)
+    # rows equal in id and delivery time are copies, so they pass or fail together
+    passing = type_games(raw).join(failed.select("game_id", "ingested_at").distinct(),
+                                   ["game_id", "ingested_at"], "left_anti")
+    write_typed_games(passing, os.path.join(target, "games"))
+    return failed
+
+
+def upsert_games(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the games feed into the game table at ``target``: the latest version of each game.
+
+    A merge writes a new version next to the old ones and reads the newest
+    complete one, so a stopped run leaves the table as it was, and merging the
+    same feed again changes nothing.
+    """
+    target = target or scratch_dir(spark, "game-table")
+    updates = ingest_games(spark, data_dir)
+    versions = complete_versions(spark, target)
+    current = spark.read.parquet(versions[-1]) if versions else None
+    path = os.path.join(target, f"version-{len(versions):08d}-{uuid.uuid4().hex}")
+    merge_latest(current, updates).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def ingest_games_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The typed games feed, every raw row kept, written as Parquet and read back."""
+    target = out_path or scratch_dir(spark, "typed-games")
+    typed = type_games(read_table(spark, data_dir, "games"))
+    write_typed_games(typed, target)
+    return spark.read.schema(typed.schema).parquet(target).select(*typed.columns)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +47,12 @@ def slate_picks(features: DataFrame, odds: DataFrame | None, season: int, week:
 def _write_picks(picks: DataFrame, out_path: str | None, spark: SparkSession) -> DataFrame:
     """Write the slate as CSV and return the same rows.
 
-    The slate is one week's games, so it is kept persisted: the caller reads
-    the rows that were written, without building the features again.  The
-    caller may ``unpersist()`` it when done.
+    The picks are computed once, into a typed Parquet copy; the CSV is
+    written from it and the caller reads it, so nothing stays cached.
     """
-    picks = picks.persist(StorageLevel.MEMORY_AND_DISK)
+    typed = scratch_dir(spark, "picks-typed")
+    picks.write.parquet(typed)
+    picks = spark.read.parquet(typed)
     files.write_csv(picks, out_path or scratch_dir(spark, "picks"))
     return picks
 
@@ -157,13 +157,24 @@ def ingest_odds(spark: SparkSession, data_dir: str, out_path: str | None = None)
     out = null_safe(null_safe(odds, per_key, keys), per_season, keys + ["season"])
     out = out.select("week", "home_team", "away_team", "home_spread", "season", "book",
                      "posted_at", "key_rows", "season_rows")
-    out.write.mode("overwrite").parquet(out_path or scratch_dir(spark, "odds"))
-    return out
+    target = out_path or scratch_dir(spark, "odds")
+    out.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def reload_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the feature table (Parquet and CSV) and read the CSV copy back
-    with the feature types."""
+    """Write the feature table as Parquet and CSV, read both back and compare.
+
+    Empty text is NULL in CSV, so it counts as NULL here.  Rows that one form
+    has and the other lacks raise an error.
+    """
     target = out_dir or scratch_dir(spark, "reload-features")
     build_and_write_features(ingest_games(spark, data_dir), target, csv=True)
-    return files.read_features_csv(spark, target)
+    typed, text = (read(spark, target) for read in (files.read_features_parquet,
+                                                    files.read_features_csv))
+    typed = typed.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if kind == "string" else F.col(c)
+                           for c, kind in typed.dtypes])
+    sides = typed.withColumn("_n", F.lit(1)).unionByName(text.withColumn("_n", F.lit(-1)))
+    if not sides.groupBy(*typed.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty():
+        raise ValueError(f"the CSV and Parquet features under {target} differ")
+    return text

@@ -62,9 +62,12 @@ FEATURE_COLUMNS = tuple(f.name for f in FEATURE_SCHEMA.fields)
 REQUIRED_FEATURE_COLUMNS = ("season", "week", "home_team", "away_team",
                             "home_score", "away_score")
 
-# Text is kept exactly: Spark's CSV writer would otherwise trim blanks.
+# Text is kept exactly: Spark's CSV writer would otherwise trim blanks, and
+# times keep their microseconds.
 _CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def parquet_dir(out_dir: str) -> str:
@@ -78,16 +81,16 @@ def csv_dir(out_dir: str) -> str:
 def write_features(features: DataFrame, out_dir: str, csv: bool = True) -> None:
     """Write the feature table under ``out_dir``, replacing earlier output.
 
-    Rows are sorted within each task by season, week, gameday and home team,
-    so files read in order without a global sort (which would be a range
-    shuffle of the whole table).
+    The features are computed once: the CSV is written from the Parquet form.
+    Rows of a file are sorted by season, week, gameday and home team; the
+    order does not hold from one file to the next.
     """
-    ordered = features.sortWithinPartitions(
-        F.col("season").asc_nulls_last(), F.col("week").asc_nulls_last(),
-        F.col("gameday").asc_nulls_last(), F.col("home_team").asc_nulls_last())
-    ordered.write.mode("overwrite").partitionBy("season").parquet(parquet_dir(out_dir))
+    order = [F.col(c).asc_nulls_last() for c in ("season", "week", "gameday", "home_team")]
+    (features.sortWithinPartitions(*order).write.mode("overwrite").partitionBy("season")
+     .parquet(parquet_dir(out_dir)))
     if csv:
-        ordered.write.mode("overwrite").options(**_CSV_OPTIONS).csv(csv_dir(out_dir))
+        written = read_features_parquet(features.sparkSession, out_dir)
+        write_csv(written.select(*features.columns).sortWithinPartitions(*order), csv_dir(out_dir))
 
 
 def conform_features(df: DataFrame, required=REQUIRED_FEATURE_COLUMNS) -> DataFrame:

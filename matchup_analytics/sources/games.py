@@ -8,6 +8,8 @@ version delivered last.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
@@ -157,3 +159,13 @@ def merge_latest(target: DataFrame | None, updates: DataFrame) -> DataFrame:
     """
     combined = updates if target is None else target.unionByName(updates)
     return latest_games(combined)
+
+
+def complete_versions(spark: SparkSession, target: str) -> list[str]:
+    """The finished versions of a merged table, oldest first.
+
+    Spark puts a ``_SUCCESS`` file into a folder once all of it is written.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(target, "version-*", "_SUCCESS"))
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder)
+    return sorted(f.getPath().getParent().toString() for f in found or ())
