@@ -18,7 +18,8 @@ from ..functions.scoring import implied_probability
 from ..operators.games import normalised_regular_season
 from ..operators.picks import score_games
 from ..sources.games import ingest_games, latest_games
-from ..sources.lines import MATCHUP, distinct_quotes, normalise_team, validated_quotes
+from ..sources.lines import (MATCHUP, QUOTE_COLUMNS, before_gameday, distinct_quotes, game_links,
+                             normalise_team, per_day, validated_quotes, with_lateness)
 from ..sources.tables import read_table
 from ..session import scratch_dir
 from .features import features_of
@@ -32,19 +33,12 @@ def quotes_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated_quotes(read_table(spark, data_dir, "lines"), ingest_games(spark, data_dir))
 
 
-def pregame_spreads(quotes: DataFrame) -> DataFrame:
-    """Linked quotes set before 00:00 of the game's day, with a spread."""
-    return quotes.where(
-        F.col("game_id").isNotNull() & F.col("gameday").isNotNull()
-        & (F.col("quoted_at") < F.col("gameday").cast("timestamp_ntz"))
-        & F.col("home_spread").isNotNull())
-
-
-def closing_of(quotes: DataFrame) -> DataFrame:
+def closing_of(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Each book's last pre-game spread quote per game (latest quoted_at,
     then highest quote_id)."""
-    last = pregame_spreads(quotes).groupBy("game_id", "book").agg(
-        F.max(F.struct("quoted_at", "quote_id", *_PRICE_FIELDS)).alias("_q"))
+    latest = F.max(F.struct("quoted_at", "quote_id", *_PRICE_FIELDS)).alias("_q")
+    daily = per_day(lines.where(F.col("home_spread").isNotNull()), latest)
+    last = before_gameday(daily, games).groupBy("game_id", "book").agg(F.max("_q").alias("_q"))
     return last.select("game_id", "book", "_q.quote_id", *[f"_q.{c}" for c in _PRICE_FIELDS],
                        "_q.quoted_at")
 
@@ -90,31 +84,34 @@ def ingest_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sportsbook's last pre-game spread quote for every game."""
-    return closing_of(quotes_of(spark, data_dir))
+    return closing_of(read_table(spark, data_dir, "lines"), ingest_games(spark, data_dir))
 
 
 def consensus_closing_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market consensus closing spread per game."""
-    return consensus_of(closing_of(quotes_of(spark, data_dir)))
+    return consensus_of(closing_lines(spark, data_dir))
 
 
-def open_close_of(quotes: DataFrame) -> DataFrame:
+def open_close_of(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Each book's first and last pre-game spread per game, and its quote count.
 
     First and last are by (quoted_at, quote_id), so the last is the closing
     spread of ``closing_of``.
     """
-    agg = pregame_spreads(quotes).groupBy("game_id", "book").agg(
-        F.min(F.struct("quoted_at", "quote_id", "home_spread")).alias("_open"),
-        F.max(F.struct("quoted_at", "quote_id", "home_spread")).alias("_close"),
-        F.count(F.lit(1)).alias("n_quotes"))
+    quote = F.struct("quoted_at", "quote_id", "home_spread")
+    daily = per_day(distinct_quotes(lines).where(F.col("home_spread").isNotNull()),
+                    F.min(quote).alias("_open"), F.max(quote).alias("_close"),
+                    F.count(F.lit(1)).alias("_n"))
+    agg = before_gameday(daily, games).groupBy("game_id", "book").agg(
+        F.min("_open").alias("_open"), F.max("_close").alias("_close"),
+        F.sum("_n").alias("n_quotes"))
     return agg.select("game_id", "book", F.col("_open.home_spread").alias("open_spread"),
                       F.col("_close.home_spread").alias("close_spread"), "n_quotes")
 
 
 def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening and closing pre-game spread of each book per game."""
-    moves = open_close_of(quotes_of(spark, data_dir))
+    moves = open_close_of(read_table(spark, data_dir, "lines"), ingest_games(spark, data_dir))
     return moves.select("game_id", "book", "open_spread", "close_spread",
                         (F.col("close_spread") - F.col("open_spread")).alias("movement"),
                         "n_quotes")
@@ -132,7 +129,7 @@ def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
     one row per book, so the median is a window over a handful of rows per
     game, even for the most heavily quoted game.
     """
-    moves = open_close_of(quotes_of(spark, data_dir))
+    moves = open_close_of(read_table(spark, data_dir, "lines"), ingest_games(spark, data_dir))
     consensus = F.median("close_spread").over(Window.partitionBy("game_id"))
     gaps = moves.withColumn("_consensus", consensus).select(
         "game_id", "book",
@@ -154,8 +151,7 @@ def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def ats_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the home side covered the consensus closing spread."""
     games = ingest_games(spark, data_dir)
-    consensus = consensus_of(closing_of(validated_quotes(read_table(spark, data_dir, "lines"),
-                                                         games)))
+    consensus = consensus_of(closing_of(read_table(spark, data_dir, "lines"), games))
     return ats_of(games, consensus)
 
 
@@ -178,7 +174,7 @@ def team_ats_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def totals_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each game went over or under the consensus closing total."""
     games = ingest_games(spark, data_dir)
-    closing = closing_of(validated_quotes(read_table(spark, data_dir, "lines"), games))
+    closing = closing_of(read_table(spark, data_dir, "lines"), games)
     med = (closing.where(F.col("total_line").isNotNull()).groupBy("game_id")
            .agg(F.median("total_line").alias("total_line_median")))
     played = played_latest(games).join(med, "game_id")
@@ -192,7 +188,7 @@ def totals_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moneyline_implied_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """No-vig home-win probability implied by each book's closing prices."""
-    closing = closing_of(quotes_of(spark, data_dir)).where(
+    closing = closing_lines(spark, data_dir).where(
         F.col("home_moneyline").isNotNull() & F.col("away_moneyline").isNotNull())
     ph = implied_probability(F.col("home_moneyline"))
     pa = implied_probability(F.col("away_moneyline"))
@@ -249,7 +245,7 @@ def pick_roi_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
     the price's payout, a loss costs the stake and a tie returns it.
     """
     games = ingest_games(spark, data_dir)
-    closing = closing_of(validated_quotes(read_table(spark, data_dir, "lines"), games))
+    closing = closing_of(read_table(spark, data_dir, "lines"), games)
     features = features_of(spark, data_dir, include_current=False)
     model = score_games(features, PUBLISHED_MARGIN_WEIGHTS).groupBy("game_id").agg(
         F.avg("model_spread").alias("model_spread"))
@@ -275,37 +271,33 @@ def pick_roi_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-book quality of the quote feed: repeats, lateness, unmatched and
-    reversed matchups, and quotes set after the game's day."""
-    lines = read_table(spark, data_dir, "lines")
+    reversed matchups, and quotes set after the game's day.
+
+    Copies are counted while they are removed, and the counts are summed per
+    matchup, book and day before they meet the games.
+    """
     games = ingest_games(spark, data_dir)
-    raw = lines.groupBy("book").agg(F.count(F.lit(1)).alias("rows"))
-    quotes = validated_quotes(lines, games)
-    # Unmatched quotes checked against the exchanged matchup.
-    keys = (games.where(F.col("season").isNotNull() & F.col("week").isNotNull())
-            .select(*MATCHUP).distinct()
-            .select("season", "week", F.col("home_team").alias("_rev_away"),
-                    F.col("away_team").alias("_rev_home"), F.lit(True).alias("_reversed")))
-    unmatched = quotes.where(F.col("game_id").isNull())
-    rev = unmatched.join(keys, (unmatched["season"] == keys["season"])
-                         & (unmatched["week"] == keys["week"])
-                         & (unmatched["home_team"] == keys["_rev_home"])
-                         & (unmatched["away_team"] == keys["_rev_away"]), "left_semi")
-    rev_counts = rev.groupBy("book").agg(F.count(F.lit(1)).alias("reversed"))
-    after = F.col("quoted_at") >= F.date_add(F.col("gameday"), 1).cast("timestamp_ntz")
-    per_book = quotes.groupBy("book").agg(
-        F.count(F.lit(1)).alias("quotes"),
-        F.sum(F.when(F.col("is_late"), 1).otherwise(0)).cast("long").alias("late"),
-        F.sum(F.when(F.col("game_id").isNull(), 1).otherwise(0)).cast("long").alias("unmatched"),
-        F.sum(F.when(F.col("game_id").isNotNull() & F.col("gameday").isNotNull() & after, 1)
-              .otherwise(0)).cast("long").alias("after_gameday"))
-    out = raw.join(per_book, "book", "left").join(rev_counts, "book", "left")
-    return out.select(
-        "book", "rows", F.coalesce("quotes", F.lit(0)).cast("long").alias("quotes"),
-        (F.col("rows") - F.coalesce("quotes", F.lit(0))).cast("long").alias("redelivered"),
-        F.coalesce("late", F.lit(0)).cast("long").alias("late"),
-        F.coalesce("unmatched", F.lit(0)).cast("long").alias("unmatched"),
-        F.coalesce("reversed", F.lit(0)).cast("long").alias("reversed"),
-        F.coalesce("after_gameday", F.lit(0)).cast("long").alias("after_gameday"))
+    quotes = (read_table(spark, data_dir, "lines").groupBy(*QUOTE_COLUMNS)
+              .agg(F.count(F.lit(1)).alias("_copies")))
+    daily = per_day(with_lateness(quotes), F.sum("_copies").alias("_rows"),
+                    F.count(F.lit(1)).alias("_quotes"), F.count_if("is_late").alias("_late"))
+    links = game_links(games)
+    exchanged = links.select("season", "week", F.col("home_team").alias("away_team"),
+                             F.col("away_team").alias("home_team"), F.lit(True).alias("_exchanged"))
+    linked = daily.join(links, list(MATCHUP), "left").join(exchanged, list(MATCHUP), "left")
+
+    def total(count: str, where: Column | None = None) -> Column:
+        value = F.col(count) if where is None else F.when(where, F.col(count)).otherwise(0)
+        return F.sum(value)
+
+    unmatched = F.col("game_id").isNull()
+    return linked.groupBy("book").agg(
+        total("_rows").alias("rows"), total("_quotes").alias("quotes"),
+        (total("_rows") - total("_quotes")).alias("redelivered"), total("_late").alias("late"),
+        total("_quotes", unmatched).alias("unmatched"),
+        total("_quotes", unmatched & F.col("_exchanged")).alias("reversed"),
+        total("_quotes", ~unmatched & (F.col("quote_day") > F.col("gameday")))
+        .alias("after_gameday"))
 
 
 def book_activity(spark: SparkSession, data_dir: str) -> DataFrame:

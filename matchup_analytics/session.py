@@ -74,17 +74,6 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list | None:
     return rows
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows inside Spark, so the bound is
-    proven without moving any row to the driver.  Use it before broadcasting
-    a DataFrame that is cheap to compute again: the broadcast then ships the
-    rows from the executors, not through Python.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` when it provably has at most ``max_rows`` rows.
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import hot_keys, split_hot_join
-from ..session import has_at_most
 from .games import latest_games
 
 MATCHUP = ("season", "week", "home_team", "away_team")
@@ -85,27 +84,35 @@ def with_lateness(quotes: DataFrame, hours: int = 1) -> DataFrame:
         "is_late", F.col("received_at") > F.col("quoted_at") + F.expr(f"INTERVAL {hours} HOURS"))
 
 
-def validated_quotes(lines: DataFrame, games: DataFrame,
-                     max_broadcast_links: int = 200_000) -> DataFrame:
+def validated_quotes(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Distinct quotes with normalised teams, game link, gameday and lateness.
 
-    The link table has one row per matchup.  When it provably holds at most
-    ``max_broadcast_links`` rows (checked by counting at most one row
-    more, inside Spark), it is broadcast whole: the join then runs where the
-    quotes are, with no shuffle, so however many quotes a matchup draws it
-    costs no single task more than its own input.  The table is recomputed
-    from the games for the broadcast rather than passed through the driver.
-    A larger link table is joined by shuffle, with the hot matchups of the
-    raw feed split off and broadcast.
+    Every quote gets its game, so this joins the whole feed.  Matchups drawing
+    a large share of it are joined by broadcast (see :func:`link_quotes`).
+    Jobs that need only sums or extremes reduce the feed with :func:`per_day`
+    and join the result instead.
     """
-    links = game_links(games)
-    quotes = distinct_quotes(lines)
-    if has_at_most(links, max_broadcast_links):
-        linked = quotes.join(F.broadcast(links), list(MATCHUP), "left")
-    else:
-        hot = hot_matchups(lines)
-        if hot is None:
-            linked = quotes.join(links, list(MATCHUP), "left")
-        else:
-            linked = link_quotes(quotes, links, hot=hot)
+    quotes, links = distinct_quotes(lines), game_links(games)
+    hot = hot_matchups(lines)
+    linked = (quotes.join(links, list(MATCHUP), "left") if hot is None
+              else link_quotes(quotes, links, hot=hot))
     return with_lateness(linked).select(*QUOTE_COLUMNS, "game_id", "gameday", "is_late")
+
+
+def per_day(quotes: DataFrame, *aggregates: Column) -> DataFrame:
+    """Quotes reduced to one row per matchup, book and day they were set.
+
+    Whether a quote came before its game's day depends on that day alone, so
+    the reduced rows can be linked to games in place of the quotes.  The
+    aggregate is partial on the map side: a matchup drawing much of the feed
+    reaches the join as one row per book and day.
+    """
+    keys = [normalise_team(F.col(c)).alias(c) if c.endswith("_team") else F.col(c)
+            for c in MATCHUP]
+    return quotes.groupBy(*keys, "book", F.to_date("quoted_at").alias("quote_day")).agg(*aggregates)
+
+
+def before_gameday(daily: DataFrame, games: DataFrame) -> DataFrame:
+    """The daily rows of linked matchups from before the game's day."""
+    return (daily.join(game_links(games), list(MATCHUP))
+            .where(F.col("quote_day") < F.col("gameday")))

@@ -13,10 +13,11 @@ from matchup_analytics.operators.joins import split_hot_join
 from matchup_analytics.plans import backtest, features, market, picks, ratings, reports
 from matchup_analytics.plans.features import featurise
 from matchup_analytics.plans.picks import slate_picks
-from matchup_analytics.session import has_at_most, scratch_dir
+from matchup_analytics.session import scratch_dir
 from matchup_analytics.sources import files
 from matchup_analytics.sources.games import ingest_games, type_games
-from matchup_analytics.sources.lines import validated_quotes
+from matchup_analytics.sources.lines import (MATCHUP, distinct_quotes, game_links, hot_matchups,
+                                             validated_quotes, with_lateness)
 from matchup_analytics.sources.tables import read_table
 
 RAW_SCHEMA = ("game_id string, season int, game_type string, week int, gameday string, "
@@ -179,21 +180,15 @@ def test_split_hot_join_equals_plain_join(spark):
     assert got == want
 
 
-def test_row_bound_is_exact(spark):
-    df = spark.range(0, 1000, numPartitions=7).where("id % 2 = 0")
-    assert has_at_most(df, 500) and has_at_most(df, 10_000)
-    assert not has_at_most(df, 499) and not has_at_most(df, 0)
-    assert has_at_most(df.where("id < 0"), 0)
-
-
-def test_quote_links_same_by_broadcast_and_by_shuffle(spark, odd_dir):
-    # a link table of zero allowed rows forces the shuffle path with hot-key split
+def test_quote_links_equal_a_plain_join(spark, odd_dir):
+    # hot matchups are joined apart from the rest; together they are the plain join
     lines = read_table(spark, odd_dir, "lines")
     games = ingest_games(spark, odd_dir)
-    got = sorted(map(tuple, validated_quotes(lines, games, max_broadcast_links=0).collect()),
-                 key=repr)
-    want = sorted(map(tuple, validated_quotes(lines, games).collect()), key=repr)
-    assert got == want and len(want) > 0
+    assert hot_matchups(lines) is not None
+    got = validated_quotes(lines, games)
+    want = with_lateness(distinct_quotes(lines).join(game_links(games), list(MATCHUP), "left"))
+    want = sorted(map(tuple, want.select(*got.columns).collect()), key=repr)
+    assert sorted(map(tuple, got.collect()), key=repr) == want and len(want) > 0
 
 
 def test_srs_matches_whole_season_least_squares(spark, odd_dir):
