@@ -8,6 +8,8 @@ as many tasks as there are team-seasons.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,14 +20,15 @@ _SHARED = ("game_id", "ingested_at", "season", "week", "gameday",
 FORM_COLUMNS = ("roll3_pf", "roll3_pa", "roll3_pd", "roll5_pd")
 
 
-def team_games(games: DataFrame) -> DataFrame:
+def team_games(games: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Two rows per game row: the home side's view and the mirrored away view.
 
     Built with one ``inline`` over a two-element array, so the input is read
     once (a UNION ALL would scan it twice).  ``point_diff`` is from the
-    team's side and NULL if either score is.
+    team's side and NULL if either score is.  ``also`` names further game
+    columns to copy onto both rows.
     """
-    shared = [c for c in _SHARED if c in games.columns]
+    shared = [c for c in (*_SHARED, *also) if c in games.columns]
     has_qb = "home_qb_name" in games.columns and "away_qb_name" in games.columns
 
     def side(team: str, opp: str, is_home: bool, pf: str, pa: str, qb: str, oqb: str) -> Column:
@@ -175,3 +178,65 @@ def with_starter_form(long: DataFrame) -> DataFrame:
         "starter_roll3_pa": starter_mean("points_against"),
         "starter_roll3_pd": starter_mean("point_diff"),
     })
+
+
+def known_versions(games: DataFrame) -> DataFrame:
+    """Every version of a game with the days on which it was the latest one known.
+
+    A version delivered on one day is known from the next midnight
+    (``known_from``) until a later delivery replaces it (``known_until``,
+    NULL while it stands).
+    """
+    others = [c for c in games.columns if c not in ("game_id", "ingested_at")]
+    daily = games.groupBy("game_id", F.date_add(F.to_date("ingested_at"), 1).alias("known_from")).agg(
+        F.max(F.struct("ingested_at", *others)).alias("_row"))
+    replaced = F.lead("known_from").over(Window.partitionBy("game_id").orderBy("known_from"))
+    return daily.select("game_id", "_row.*", "known_from", replaced.alias("known_until"))
+
+
+def form_as_known(games: DataFrame) -> DataFrame:
+    """Form of both sides of each regular-season game as it stood at 00:00 of its day.
+
+    Only results delivered before that moment count, in the version known
+    then.  Each side's earlier games come from a join on (season, team); a
+    team-season is one short schedule, however often its games were sent.
+    """
+    versions = known_versions(games)
+    regular = (F.col("game_type") == "REG") & F.col("season").isNotNull() & F.col("gameday").isNotNull()
+    subjects = versions.where(F.col("known_until").isNull() & regular).select(
+        "game_id", "season", "week", "gameday", "home_team", "away_team",
+        (F.col("home_score") - F.col("away_score")).alias("point_diff"))
+    sides = subjects.select("*", F.inline(F.array(
+        F.struct(F.lit("home").alias("side"), F.col("home_team").alias("team")),
+        F.struct(F.lit("away").alias("side"), F.col("away_team").alias("team")))))
+
+    earlier = team_games(versions.where(regular), also=("known_from", "known_until")).select(
+        "season", "team", "points_for", "points_against", F.col("point_diff").alias("margin"),
+        "known_from", "known_until",
+        F.struct("gameday", F.coalesce("week", F.lit(2**31 - 1)), ~F.col("is_home"), "game_id",
+                 "opponent").alias("played"))
+    day = F.col("s.gameday")
+    rows = sides.alias("s").join(
+        earlier.alias("e"),
+        (F.col("s.season") == F.col("e.season")) & (F.col("s.team") == F.col("e.team"))
+        & (F.col("e.played.gameday") < day) & (F.col("e.known_from") <= day)
+        & (F.col("e.known_until").isNull() | (F.col("e.known_until") > day)), "left")
+    latest_first = Window.partitionBy("s.game_id", "side").orderBy(F.col("played").desc_nulls_last())
+    rows = rows.select("s.*", "points_for", "points_against", "margin", "played",
+                       F.row_number().over(latest_first).alias("_back"))
+
+    def mean(side: str, value: str, last: int) -> Column:
+        return F.avg(F.when((F.col("side") == side) & (F.col("_back") <= last), F.col(value)))
+
+    def difference(value: str, last: int) -> Column:
+        return mean("home", value, last) - mean("away", value, last)
+
+    out = rows.groupBy("game_id", "season", "week", "gameday", "home_team", "away_team", "point_diff").agg(
+        F.count_if((F.col("side") == "home") & F.col("played").isNotNull()).alias("home_known"),
+        F.count_if((F.col("side") == "away") & F.col("played").isNotNull()).alias("away_known"),
+        difference("margin", 3).alias("roll3_pd_diff"), difference("margin", 5).alias("roll5_pd_diff"),
+        difference("points_for", 3).alias("roll3_pf_diff"),
+        difference("points_against", 3).alias("roll3_pa_diff"))
+    return out.select("game_id", "season", "week", "gameday", "home_team", "away_team", "home_known",
+                      "away_known", "roll3_pd_diff", "roll5_pd_diff", "roll3_pf_diff", "roll3_pa_diff",
+                      "point_diff")

@@ -105,6 +105,23 @@ def build_features_leak_free(spark: SparkSession, data_dir: str,
                                     include_current=False, csv=False)
 
 
+def export_features_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The feature table as CSV from first week to last, read back with each row's position."""
+    target = out_path or scratch_dir(spark, "ordered-features")
+    features = features_of(spark, data_dir)
+    files.write_ordered_csv(features, target)
+    return files.read_in_file_order(spark, target, features.schema).select(
+        "position", *files.FEATURE_ORDER, "game_id")
+
+
+def form_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both teams' form before each game, from results delivered by that day.
+
+    Late results and corrections would otherwise flatter a backtest.
+    """
+    return form_ops.form_as_known(ingest_games(spark, data_dir))
+
+
 def regular_season_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed games whose game type is exactly REG."""
     return game_ops.regular_season(ingest_games(spark, data_dir))

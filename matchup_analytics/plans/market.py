@@ -10,18 +10,24 @@ so the heavily quoted games never pile up in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import PUBLISHED_MARGIN_WEIGHTS
-from ..functions.scoring import implied_probability
+from ..config import MODEL_FEATURES, PUBLISHED_MARGIN_WEIGHTS
+from ..functions.scoring import implied_probability, linear_score
 from ..operators.games import normalised_regular_season
+from ..operators.metrics import regression_metrics
+from ..operators.models import fit_least_squares
 from ..operators.picks import score_games
+from ..operators.standing import offers
 from ..sources.games import ingest_games, latest_games
 from ..sources.lines import (MATCHUP, QUOTE_COLUMNS, before_gameday, distinct_quotes, game_links,
                              normalise_team, per_day, validated_quotes, with_lateness)
 from ..sources.tables import read_table
 from ..session import scratch_dir
+from .backtest import training_rows
 from .features import features_of
 from .picks import score_all_games
 
@@ -220,6 +226,84 @@ def market_vs_model_backtest(spark: SparkSession, data_dir: str, threshold: floa
     return out.withColumn("win_rate", F.when(decided > 0, F.col("wins") / decided))
 
 
+def _runs(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Neighbouring rows with the same ``is_open``, joined into one."""
+    in_time = Window.partitionBy(*keys).orderBy("start_at")
+    turns = F.coalesce(F.col("is_open") != F.lag("is_open").over(in_time), F.lit(True))
+    return (totals.withColumn("_turn", turns.cast("int"))
+            .withColumn("_run", F.sum("_turn").over(in_time))
+            .groupBy(*keys, "_run", "is_open")
+            .agg(F.min("start_at").alias("start_at"), F.min("min_total").alias("min_total")))
+
+
+def price_windows(quotes: DataFrame) -> DataFrame:
+    """Spans in which the books' best prices guaranteed a profit whichever side won.
+
+    ``quotes`` are linked quotes from before the gameday.  The lowest implied
+    probabilities of the two sides are added up after every quote; below 1,
+    stakes on both sides return more than they cost.  Runs are joined within
+    each slot of a game first, so few rows of a heavily quoted game meet.
+    """
+    game = ["game_id", "gameday"]
+    prices = quotes.select(*game, "book", "quoted_at", "quote_id",
+                           implied_probability(F.col("home_moneyline")).alias("home"),
+                           implied_probability(F.col("away_moneyline")).alias("away"))
+    total = F.min("home") + F.min("away")
+    totals = (offers(prices, game, ["home", "away"])
+              .withColumn("home", F.when(F.col("away").isNotNull(), F.col("home")))
+              .withColumn("away", F.when(F.col("home").isNotNull(), F.col("away")))
+              .groupBy(*game, "slot", F.col("quoted_at").alias("start_at"))
+              .agg(total.alias("min_total"))
+              .withColumn("is_open", F.coalesce(F.col("min_total") < 1 - 1e-9, F.lit(False))))
+    spans = _runs(_runs(totals, [*game, "slot"]), game)
+    next_start = F.lead("start_at").over(Window.partitionBy(*game).orderBy("start_at"))
+    end = F.coalesce(next_start, F.col("gameday").cast("timestamp_ntz"))
+    return spans.withColumn("end_at", end).where("is_open").select(
+        "game_id", "start_at", "end_at", "min_total", (1 / F.col("min_total") - 1).alias("max_return"))
+
+
+def arbitrage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every span of time before a game in which betting both sides could not lose."""
+    return price_windows(quotes_of(spark, data_dir).where(
+        F.col("game_id").isNotNull() & (F.to_date("quoted_at") < F.col("gameday"))))
+
+
+def blend_model_with_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin models on form, on the closing market and on both, compared.
+
+    If form adds to what the market knows, the model on both beats the market
+    alone on the holdout season.  The market's input is the home margin its
+    consensus closing spread expects.  Form uses earlier games only.
+    """
+    games = ingest_games(spark, data_dir)
+    closing = consensus_of(closing_of(read_table(spark, data_dir, "lines"), games)).select(
+        "game_id", (-F.col("median_spread")).alias("market"))
+    path = scratch_dir(spark, "market-blend")
+    (training_rows(features_of(spark, data_dir, include_current=False)).join(closing, "game_id")
+     .select("split", "point_diff", *MODEL_FEATURES, "market").write.parquet(path))
+    rows = spark.read.parquet(path)
+    train = {"train": F.col("split") == "train"}
+    sets = {"form": MODEL_FEATURES, "market": ("market",), "both": (*MODEL_FEATURES, "market")}
+    fits = {name: fit_least_squares(rows, "point_diff", inputs, train)["train"]
+            for name, inputs in sets.items()}
+    scored = rows.select("split", "point_diff", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("input_set"),
+                 linear_score(fit.coefficients, fit.intercept).alias("_pred"),
+                 F.lit(fit.coefficients.get("market")).cast("double").alias("market_weight"))
+        for name, fit in fits.items()])))
+    by_split = regression_metrics(scored, "point_diff", "_pred", ("input_set", "market_weight", "split"))
+
+    def of(split: str, value: str) -> Column:
+        return F.max(F.when(F.col("split") == split, F.col(value)))
+
+    return by_split.groupBy("input_set", "market_weight").agg(
+        of("train", "n").alias("n_train"), F.coalesce(of("valid", "n"), F.lit(0)).alias("n_valid"),
+        of("train", "mae").alias("train_mae"), of("valid", "mae").alias("valid_mae"),
+        of("train", "r2").alias("train_r2"), of("valid", "r2").alias("valid_r2")).select(
+        "input_set", "n_train", "n_valid", "train_mae", "valid_mae", "train_r2", "valid_r2",
+        "market_weight")
+
+
 def win_payout(moneyline: Column) -> Column:
     """Profit per unit staked on a winning bet at an American price.
 

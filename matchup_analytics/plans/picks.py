@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import (MODEL_FEATURES, PICK_SEASON, PICK_WEEK, PUBLISHED_MARGIN_INTERCEPT,
                       PUBLISHED_MARGIN_WEIGHTS, PUBLISHED_WIN_INTERCEPT, PUBLISHED_WIN_WEIGHTS)
+from ..functions.parse import lenient_double, lenient_int
 from ..operators import models as model_ops
 from ..operators.picks import ODDS_KEYS, attach_odds, score_games
 from ..session import scratch_dir
@@ -130,6 +131,21 @@ def odds_edges(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("season_y").alias("odds_season"), "book", "spread_edge_pts")
 
 
+def read_odds_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Betting lines of a CSV file, typed, one row per line of the file.
+
+    Needs the week, both teams and the home spread.  Further columns are kept;
+    text stays as it is, since picks match teams exactly.
+    """
+    raw = files.read_text_csv(spark, path, (*ODDS_KEYS, "home_spread"))
+    types = {"week": lenient_int, "season": lenient_int, "home_spread": lenient_double,
+             "posted_at": lambda c: c.try_cast("timestamp_ntz")}
+    known = ("week", "home_team", "away_team", "home_spread", "season", "book", "posted_at")
+    typed = raw.withColumns({c: types[c](F.col(c)) for c in types if c in raw.columns})
+    return typed.select(*[c for c in known if c in raw.columns],
+                        *[F.col(f"`{c}`") for c in raw.columns if c not in known])
+
+
 def ingest_odds(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The betting-lines file with counts of rows sharing its matchup key.
 

@@ -9,8 +9,9 @@ the feature schema, so a file written by another tool reads the same way.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType,
                                StringType, StructField, StructType, TimestampNTZType)
@@ -58,6 +59,9 @@ FEATURE_SCHEMA = StructType([
 ])
 FEATURE_COLUMNS = tuple(f.name for f in FEATURE_SCHEMA.fields)
 
+# The published row order, by name; missing values come last.
+FEATURE_ORDER = ("season", "week", "gameday", "home_team")
+
 # Columns without which the fitting and picks steps cannot run.
 REQUIRED_FEATURE_COLUMNS = ("season", "week", "home_team", "away_team",
                             "home_score", "away_score")
@@ -83,14 +87,13 @@ def write_features(features: DataFrame, out_dir: str, csv: bool = True) -> None:
 
     The features are computed once: the CSV is written from the Parquet form.
     Rows of a file are sorted by season, week, gameday and home team; the
-    order does not hold from one file to the next.
+    order does not hold from one file to the next (see :func:`write_ordered_csv`).
     """
-    order = [F.col(c).asc_nulls_last() for c in ("season", "week", "gameday", "home_team")]
-    (features.sortWithinPartitions(*order).write.mode("overwrite").partitionBy("season")
+    (features.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in FEATURE_ORDER]).write.mode("overwrite").partitionBy("season")
      .parquet(parquet_dir(out_dir)))
     if csv:
         written = read_features_parquet(features.sparkSession, out_dir)
-        write_csv(written.select(*features.columns).sortWithinPartitions(*order), csv_dir(out_dir))
+        write_csv(written.select(*features.columns).sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in FEATURE_ORDER]), csv_dir(out_dir))
 
 
 def conform_features(df: DataFrame, required=REQUIRED_FEATURE_COLUMNS) -> DataFrame:
@@ -142,3 +145,50 @@ def read_features_csv(spark: SparkSession, out_dir: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header, replacing earlier output."""
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+
+
+def write_ordered_csv(features: DataFrame, path: str) -> None:
+    """Write features as CSV that reads from first week to last.
+
+    Spark sorts by range, so file names and the lines of each file follow
+    season, week, gameday and home team (missing last).
+    """
+    write_csv(features.orderBy(*[F.col(c).asc_nulls_last() for c in FEATURE_ORDER]), path)
+
+
+def read_in_file_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a CSV folder with their ``position``: files by name, then lines from the top.
+
+    A file with quoted line breaks is never split, so its rows follow each
+    other in one task and their running ids differ by one.  Only one row per
+    file goes into the running total of file sizes.
+    """
+    rows = spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_id"))
+    sizes = rows.groupBy("_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_file", (F.coalesce(F.sum("_n").over(before), F.lit(0))
+                                    - F.col("_first") + 1).alias("_shift"))
+    return rows.join(starts, "_file").select((F.col("_id") + F.col("_shift")).alias("position"),
+                                             *schema.fieldNames())
+
+
+# Words that stand for a missing value in the CSV files users hold.
+MISSING_WORDS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "1.#IND", "1.#QNAN", "-NaN", "-nan",
+    "NaN", "nan", "<NA>", "N/A", "n/a", "NA", "NULL", "null", "None",
+)
+
+
+def read_text_csv(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
+    """A user's CSV file with every column as text and missing-value words as NULL.
+
+    Columns are found by header name.  All other text is kept as it is,
+    blanks and line breaks included.  Fails when a required column is absent.
+    """
+    raw = spark.read.options(**_CSV_OPTIONS).csv(path)
+    missing = [c for c in required if c not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks required columns: {missing}")
+    return raw.select(*[F.when(~F.col(f"`{c}`").isin(*MISSING_WORDS), F.col(f"`{c}`")).alias(c)
+                        for c in raw.columns])

@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampT
 from ..config import POSTSEASON, REGULAR_SEASON
 from ..functions.parse import is_numeral, iso_date, lenient_double, lenient_int, numeral
 from ..session import small_side
+from .files import read_text_csv
 from .tables import read_table
 
 # Columns of the typed games table, in order.
@@ -63,13 +64,14 @@ def _as_date(df: DataFrame, name: str) -> Column:
     return iso_date(F.col(name).cast("string")).alias(name)
 
 
-def type_games(raw: DataFrame) -> DataFrame:
+def type_games(raw: DataFrame, keep_others: bool = False) -> DataFrame:
     """Type the raw feed leniently, one output row per input row.
 
     ``gameday`` becomes a date only when the whole text is a valid ISO date;
     ``temp`` and ``wind`` become numbers only when the whole text is a plain
     decimal numeral.  Text columns pass through untouched (no trimming or
-    re-casing), and columns the feed does not carry come out as NULL.
+    re-casing), and columns the feed does not carry come out as NULL.  Columns
+    that are not part of the games table are dropped unless ``keep_others``.
     """
     cols = set(raw.columns)
     out = []
@@ -90,6 +92,8 @@ def type_games(raw: DataFrame) -> DataFrame:
             out.append(_as_date(raw, name))
         else:
             out.append(F.col(name))
+    if keep_others:
+        out += [F.col(f"`{c}`") for c in raw.columns if c not in TYPED_GAME_COLUMNS]
     return raw.select(*out)
 
 
@@ -98,6 +102,22 @@ def ingest_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_games(read_table(spark, data_dir, "games"))
 
 
+# Columns a CSV file of games must have; the others may be absent.
+REQUIRED_GAME_COLUMNS = ("season", "week", "gameday", "home_team", "away_team",
+                         "home_score", "away_score")
+
+
+def read_games_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The typed games of a CSV file, one row per line of the file.
+
+    Columns the games table does not know are kept after the known ones, as text.
+    """
+    raw = read_text_csv(spark, path, REQUIRED_GAME_COLUMNS)
+    if "ingested_at" in raw.columns:
+        raw = raw.withColumn("ingested_at", F.col("ingested_at").try_cast("timestamp_ntz"))
+    return type_games(raw, keep_others=True)
+
+
 def write_typed_games(games: DataFrame, path: str) -> None:
     """Write the typed games table as Parquet, partitioned by season."""
     games.write.mode("overwrite").partitionBy("season").parquet(path)

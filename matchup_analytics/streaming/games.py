@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from ..plans.features import featurise
 from ..sources import files
 from ..sources.games import TYPED_GAME_COLUMNS, latest_games, type_games
-from .tables import BUCKET, merge_keyed, read_table_rows
+from .tables import merge_keyed, part_name, read_table_rows, replace_parts
 
 
 def _run(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool = True):
@@ -38,7 +38,8 @@ def upsert_games_stream(spark: SparkSession, source_dir: str, schema: StructType
 
     Each batch is typed and merged by game_id keeping the row with the
     greatest ``ingested_at``, so an older row arriving after a newer one
-    never replaces it.  With ``available_now`` the query processes what has
+    never replaces it.  The table is split by the start of the game id, which
+    names the season and week, so a week's results touch that week only.  With ``available_now`` the query processes what has
     landed and stops; otherwise it keeps running.
     """
     reader = spark.readStream.schema(schema)
@@ -47,14 +48,14 @@ def upsert_games_stream(spark: SparkSession, source_dir: str, schema: StructType
     stream = type_games(reader.parquet(source_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch, table_dir, ["game_id"], latest_games)
+        merge_keyed(batch, table_dir, part_name(F.substring("game_id", 1, 7)), latest_games)
 
     return _run(stream, handle, checkpoint_dir, available_now)
 
 
 def read_game_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The game table maintained by :func:`upsert_games_stream`."""
-    return read_table_rows(spark, table_dir, TYPED_GAME_COLUMNS)
+    return read_table_rows(spark, table_dir).select(*TYPED_GAME_COLUMNS)
 
 
 def features_stream(spark: SparkSession, source_dir: str, schema: StructType,
@@ -66,8 +67,8 @@ def features_stream(spark: SparkSession, source_dir: str, schema: StructType,
     (re-writing a replayed batch's partition is idempotent).  Weather medians
     are per season and form is per (season, team), so a late or corrected
     row can only change features of its own season: the seasons present in
-    the batch are recomputed from the log (partition-pruned) and written over
-    their partitions of the feature table; other seasons are untouched.
+    the batch are recomputed from the log (partition-pruned) and replace their
+    parts of the feature table; other seasons are untouched.
     """
     log_dir = os.path.join(work_dir, "log")
     out_dir = os.path.join(work_dir, "features")
@@ -86,17 +87,13 @@ def features_stream(spark: SparkSession, source_dir: str, schema: StructType,
             return
         log = spark.read.parquet(log_dir).where(F.col("season").isin(seasons))
         rows = log.select(*TYPED_GAME_COLUMNS)
-        feats = featurise(rows)
-        (feats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("season").parquet(out_dir))
+        season = part_name(F.col("season"))
+        replace_parts(featurise(rows), out_dir, season, [str(s) for s in seasons])
 
     return _run(stream, handle, checkpoint_dir, available_now)
 
 
 def read_stream_features(spark: SparkSession, work_dir: str) -> DataFrame:
     """The feature table maintained by :func:`features_stream`."""
-    return files.conform_features(spark.read.parquet(os.path.join(work_dir, "features")))
+    return files.conform_features(read_table_rows(spark, os.path.join(work_dir, "features")))
 
-
-__all__ = ["BUCKET", "features_stream", "read_game_table", "read_stream_features",
-           "upsert_games_stream"]
