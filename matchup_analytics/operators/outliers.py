@@ -17,16 +17,13 @@ def outlier_quotes(quotes: DataFrame, points: float = 3.0) -> DataFrame:
     other book can be compared with.  ``quotes`` has one row per quote_id.
     """
     moment = [*MATCHUP, "quoted_at"]
-    # one entry per sportsbook, however many quotes there are
+    # a quote meets at most one row of each other sportsbook
     market = (offers(quotes, MATCHUP, ["home_spread"]).where(F.col("home_spread").isNotNull())
-              .groupBy(*moment).agg(F.collect_list(F.struct("home_spread", "book")).alias("_market")))
-    others = F.filter("_market", lambda o: o["book"] != F.col("book"))
-    spreads = F.array_sort(F.transform(others, lambda o: o["home_spread"]))
-    n = F.col("n_books")
-    low, high = (F.element_at("_others", i.cast("int")) for i in (F.floor((n + 1) / 2), F.floor(n / 2) + 1))
-    return (quotes.where(F.col("home_spread").isNotNull()).join(market, moment)
-            .withColumn("_others", spreads).withColumn("n_books", F.size("_others").cast("long"))
-            .where(n > 0).withColumn("market_spread", (low + high) / 2)
-            .withColumn("gap", F.col("home_spread") - F.col("market_spread"))
+              .select(*moment, F.col("book").alias("_other"), F.col("home_spread").alias("_offer")))
+    compared = (quotes.where(F.col("home_spread").isNotNull()).join(market, moment)
+                .where(F.col("book") != F.col("_other"))
+                .groupBy("quote_id", "book", *moment, "home_spread")
+                .agg(F.median("_offer").alias("market_spread"), F.count(F.lit(1)).alias("n_books")))
+    return (compared.withColumn("gap", F.col("home_spread") - F.col("market_spread"))
             .where(F.abs("gap") > points)
             .select("quote_id", "book", *moment, "home_spread", "market_spread", "gap", "n_books"))
