@@ -45,8 +45,14 @@ def _hash_span(data: np.ndarray, borders: np.ndarray,
 
 def word_hashes(texts: pa.Array, separators: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts in order, and each text's number of words."""
+    return word_places(texts, separators)[:2]
+
+
+def word_places(texts: pa.Array, separators: np.ndarray = BLANKS) -> tuple[np.ndarray, ...]:
+    """``word_hashes``, the bytes of the text buffer where words start, and the texts' borders."""
+    none = np.empty(0, np.int64)
     if len(texts) == 0:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), none, none, none
     wide = pa.types.is_large_string(texts.type)
     _, offsets, values = texts.buffers()
     ends = np.frombuffer(offsets, np.int64 if wide else np.int32)[
@@ -63,8 +69,9 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = BLANKS) -> tuple[np.nd
         hashes.append(h)
         at = stop
     if not starts:
-        return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
-    return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(starts), ends))
+        return np.empty(0, np.uint64), np.zeros(len(texts), np.int64), none, ends
+    places = np.concatenate(starts)
+    return np.concatenate(hashes), np.diff(np.searchsorted(places, ends)), places, ends
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:

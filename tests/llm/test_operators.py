@@ -77,6 +77,24 @@ def test_license_phrases_stand_word_by_word(spark):
     assert rows[6].labels == "mit-text" and 0.8 <= rows[6].score < 1
 
 
+def test_license_notices_tell_versions_and_variants_apart(spark):
+    gnu = "licensed under the GNU General Public License, version "
+    # license lines made up for the test
+    wanted = {gnu + "3": "gpl,gpl-3.0", gnu + "2 of the License": "gpl,gpl-2.0",
+              gnu + "2 or version 3.": "gpl,gpl-2.0,gpl-3.0", gnu + "3.0\n2024 A. Name": "gpl,gpl-3.0",
+              gnu + "2. See version 3": "gpl,gpl-2.0", gnu + "1": "gpl", gnu + "number 3": "gpl,gpl-3.0",
+              gnu.replace("General", "Lesser General") + "2.1": "",
+              gnu.replace("General", "Affero General") + "3": "",
+              "Licensed under CC BY-NC-SA 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+              "Licensed under CC BY-SA 4.0 now": "cc-by,cc-by-sa-4.0",
+              "Licensed under the Apache License, Version 2": "apache,apache-2.0",
+              "Licensed under the Apache License, Version 2.1": "apache",
+              "é the GNU. " * 9 + gnu + "3": "gpl,gpl-3.0",
+              gnu + "3 " + "x " * 9 + gnu + "2": "gpl,gpl-2.0,gpl-3.0"}
+    rows = licenses.license_labels(documents(spark, list(wanted))).collect()
+    assert {list(wanted)[r.doc_id]: r.labels for r in rows} == wanted
+
+
 def test_url_rules_prefer_the_longest(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
              ("allow", "org", "/fr/")]
