@@ -1,8 +1,7 @@
 """Tool calls and their results as canonical JSON messages in a valid order.
 
 A call names a tool and its arguments; a result repeats the call's
-identifier.  Both are reduced to one row per identifier and hash-joined on
-it, so a conversation of any length is spread over many tasks.
+identifier.  The first use of each identifier is hash-joined on it, so a conversation of any length is spread over many tasks.
 
 Calls may cite results of earlier calls in their arguments, as
 ``{"$result": "<call id>"}``.  Edges run from a call to its result and from a
@@ -16,10 +15,12 @@ Defined results for odd input:
 * a call without a result, a result without a call, an unknown tool, text
   that is not a JSON object and arguments against the schema each have a
   status of their own, and the row is kept;
-* a repeated identifier counts once, by its earliest turn (and then the
-  smallest text);
+* fully equal rows count once; of several rows with one identifier the
+  earliest (and then the smallest text) is linked, and the others are returned
+  where they stand as "repeated identifier";
 * rows with a NULL conversation or identifier cannot be linked and are
-  returned as such; other columns are ignored; empty tables give no messages.
+  returned as "no identifier"; a call's own faults are named first;
+* other columns are ignored; empty tables give no messages.
 """
 
 from __future__ import annotations
@@ -92,11 +93,21 @@ def _checked(tools: Mapping[str, Mapping]):
     return check
 
 
-def _first(rows: DataFrame, *values: str) -> DataFrame:
-    """One row per identifier: the earliest."""
-    return (rows.groupBy("conv_id", "call_id")
-            .agg(F.min(F.struct("turn", *values)).alias("_first"))
-            .select("conv_id", "call_id", "_first.*"))
+def _uses(rows: DataFrame, *values: str) -> tuple[DataFrame, DataFrame]:
+    """The earliest row of each identifier, and all rows that cannot be linked.
+
+    The latter tell in ``fault`` why.
+    """
+    rows = rows.select("conv_id", "call_id", "turn", *values).distinct()
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    # a row without a turn comes last
+    use = F.struct(F.col("turn").isNull().alias("late"), "turn", *values)
+    first = rows.where(named).groupBy("conv_id", "call_id").agg(F.min(use).alias("_first"))
+    again = (rows.where(named).withColumn("_use", use).join(first, ["conv_id", "call_id"])
+             .where(~F.col("_use").eqNullSafe(F.col("_first"))).select(*rows.columns))
+    rest = again.withColumn("fault", F.lit("repeated identifier")).union(
+        rows.where(~named).withColumn("fault", F.lit("no identifier")))
+    return first.select("conv_id", "call_id", "_first.*").drop("late"), rest
 
 
 def linked_messages(calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -106,10 +117,13 @@ def linked_messages(calls: DataFrame, results: DataFrame, tools: Mapping[str, Ma
     has ``conv_id, turn, call_id, content``.  Sort a conversation by ``turn``,
     ``step`` and ``call_id`` to replay it.
     """
-    calls = _first(calls, "name", "arguments").mapInPandas(
-        _checked(tools), "conv_id long, call_id string, turn long, name string, arguments string, "
-                         "status string, cites array<string>")
-    results = _first(results, "content").withColumnRenamed("turn", "result_turn")
+    columns = "conv_id long, call_id string, turn long, name string, arguments string, "
+    checked = "status string, cites array<string>"
+    calls, other_calls = _uses(calls, "name", "arguments")
+    calls = calls.mapInPandas(_checked(tools), columns + checked)
+    other_calls = other_calls.mapInPandas(_checked(tools), columns + "fault string, " + checked)
+    results, other_results = _uses(results, "content")
+    results = results.withColumnRenamed("turn", "result_turn")
     both = calls.withColumn("_called", F.lit(True)).join(
         results.withColumn("_answered", F.lit(True)), ["conv_id", "call_id"], "full")
     # a cited result must belong to an earlier turn
@@ -127,6 +141,13 @@ def linked_messages(calls: DataFrame, results: DataFrame, tools: Mapping[str, Ma
               .when(F.col("_answered").isNull(), "no result").otherwise("ok"))
     both = both.select("conv_id", "call_id", "turn", ready.alias("ready"), "name", "arguments",
                        "content", status.alias("status"), "_called", "_answered")
+    own = F.when(F.col("status") != "ok", F.col("status")).otherwise(F.col("fault"))
+    both = both.unionByName(
+        other_calls.select("conv_id", "call_id", "turn", "name", "arguments", own.alias("status"),
+                           F.lit(True).alias("_called")), allowMissingColumns=True).unionByName(
+        other_results.select("conv_id", "call_id", F.col("turn").alias("ready"), "content",
+                             F.col("fault").alias("status"), F.lit(True).alias("_answered")),
+        allowMissingColumns=True)
     return both.mapInPandas(_messages, "conv_id long, turn long, step int, call_id string, "
                                        "status string, message string")
 

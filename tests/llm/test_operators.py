@@ -136,6 +136,26 @@ def test_tool_messages_are_ordered_and_checked(spark):
         '{"arguments":{"a":1,"b":2},"id":"x","name":"add","role":"call"}'
 
 
+CALLS = "conv_id long, turn long, call_id string, name string, arguments string"
+RESULTS = "conv_id long, turn long, call_id string, content string"
+
+
+def test_tool_messages_keep_every_distinct_row(spark):
+    # chat turns made up for the test
+    calls = [(1, 1, "x", "add", "{}"), (1, 1, "x", "add", "{}"), (1, 2, "x", "add", '{"a":1}'),
+             (1, None, "x", "add", "{}"), (1, 3, None, "add", "{}"), (1, 4, None, "add", "{}"),
+             (None, 4, "x", "add", "{}"), (None, 5, "x", "sub", "{}")]
+    results = [(1, 2, "x", "3"), (1, 2, "x", "4"), (1, 2, None, "5"), (1, 2, None, "6"), (1, 2, None, None)]
+    rows = toolcalls.linked_messages(spark.createDataFrame(calls, CALLS),
+                                     spark.createDataFrame(results, RESULTS), {"add": {}}).collect()
+    assert Counter((r.conv_id, r.turn, r.step, r.call_id, r.status) for r in rows) == {
+        (1, 1, 0, "x", "ok"): 1, (1, 2, 1, "x", "ok"): 1, (1, 2, 0, "x", "repeated identifier"): 1,
+        (1, None, 0, "x", "repeated identifier"): 1, (1, 2, 1, "x", "repeated identifier"): 1,
+        (1, 3, 0, None, "no identifier"): 1, (1, 4, 0, None, "no identifier"): 1,
+        (None, 4, 0, "x", "no identifier"): 1, (None, 5, 0, "x", "unknown tool"): 1,
+        (1, 2, 1, None, "no identifier"): 3}
+
+
 @pytest.mark.parametrize("digest", [exact.sha256, lambda text: F.substring(exact.sha256(text), 1, 1)])
 def test_exact_groups_compare_texts_and_not_only_digests(spark, digest):
     texts = odd_texts() + ["one"] * 5
