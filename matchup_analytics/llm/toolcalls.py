@@ -3,12 +3,16 @@
 A call names a tool and its arguments; a result repeats the call's
 identifier.  The first use of each identifier is hash-joined on it, so a conversation of any length is spread over many tasks.
 
-Calls may cite results of earlier calls in their arguments, as
+Calls may cite results of other calls in their arguments, as
 ``{"$result": "<call id>"}``.  Edges run from a call to its result and from a
-result to the calls that cite it.  Ordering by ``(turn, step)`` with calls at
-step 0 and results at step 1 is topological: a result that was delivered
-early is moved to its call's turn, and a call that cites a result of its own
-or a later turn is reported instead of ordered wrongly.
+result to the calls that cite it, and ``(turn, step)`` is a topological order
+of them.  Most messages keep their recorded turn, with the call at step 0 and
+the result at step 1.  A result that was delivered early moves to its call's
+turn, and a call that cites a result of its own or a later turn moves behind
+that result, at a higher step.  Only calls linked by citations are ordered
+together, by identifiers and turns alone.  Calls that cite each other in a
+circle, or wait for such calls, have no valid order: they keep their recorded
+turn and are reported, like calls that cite a result that does not exist.
 
 Defined results for odd input:
 
@@ -26,15 +30,21 @@ Defined results for odd input:
 from __future__ import annotations
 
 import json
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+from .graph import components
+
 # JSON type names and the Python values they admit.
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list,
          "object": dict, "null": type(None)}
+# Stands for a NULL turn, before all others.
+NO_TURN = -(1 << 63)
 
 
 def canonical(value) -> str:
@@ -110,6 +120,65 @@ def _uses(rows: DataFrame, *values: str) -> tuple[DataFrame, DataFrame]:
     return first.select("conv_id", "call_id", "_first.*").drop("late"), rest
 
 
+def _in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Places of calls and results behind all results they need, from whole groups of citations."""
+    turns, needs, cited_by = {}, Counter(), defaultdict(list)
+    for rows in batches:
+        rows = rows.astype(object).where(rows.notna(), None)
+        for conv, call, turn, answer, other, other_turn, other_answer in rows.itertuples(index=False):
+            turns[conv, call] = turn, answer
+            turns[conv, other] = other_turn, other_answer
+            needs[conv, call] += 1
+            cited_by[conv, other].append((conv, call))
+    # a call without a turn may stand anywhere
+    number = lambda turn: NO_TURN if turn is None else int(turn)
+    called = {k: (number(turn), 0) for k, (turn, _) in turns.items()}
+    ready, out = [k for k in turns if not needs[k]], []
+    for k in ready:
+        turn, step = called[k]
+        answered = max((turn, step + 1), (number(turns[k][1]), 1))
+        out.append((*k, turn, step, *answered))
+        for c in cited_by[k]:
+            called[c] = max(called[c], (answered[0], answered[1] + 1))
+            needs[c] -= 1
+            if not needs[c]:
+                ready.append(c)
+    out += [(*k, None, None, None, None) for k in turns if needs[k]]
+    out = pd.DataFrame(out, columns=["conv_id", "call_id", "call_turn", "call_step", "answer_turn",
+                                     "answer_step"], dtype=object)
+    yield out.astype({c: "Int64" for c in out.columns if c != "call_id"}).replace({NO_TURN: pd.NA})
+
+
+def _places(both: DataFrame) -> DataFrame:
+    """``conv_id, call_id, missing, tangled`` and places of the calls that cite results.
+
+    ``missing`` tells that a cited result does not exist.  Places are given
+    where turns alone do not order the calls; without a step there is none.
+    """
+    checkpoint_root(both.sparkSession)
+    key = ["conv_id", "call_id"]
+    known = both.where("_called and _answered").select(
+        "conv_id", F.col("call_id").alias("cited"), F.col("turn").alias("cited_turn"),
+        F.col("result_turn").alias("cited_answer"), F.lit(True).alias("known"))
+    edges = (both.where("_called").select(*key, "turn", "result_turn",
+                                          F.explode(F.array_distinct("cites")).alias("cited"))
+             .join(known, ["conv_id", "cited"], "left").checkpoint())
+    missing = edges.groupBy(*key).agg(F.max(F.col("known").isNull()).alias("missing"))
+    late = F.coalesce(F.greatest("cited_turn", "cited_answer") >= F.col("turn"), F.lit(True))
+    # citations of earlier turns only are in order already
+    loose = edges.where(F.col("known") & late).select("conv_id").distinct()
+    edges = edges.where("known").join(loose, "conv_id", "left_semi").withColumn(
+        "a", F.xxhash64("conv_id", "call_id"))
+    groups = components(edges.select("a", F.xxhash64("conv_id", "cited").alias("b")))
+    # a call that cites only itself has no group
+    edges = edges.join(groups, F.col("a") == F.col("node"), "left").repartition(
+        F.coalesce("component", "a"))
+    places = edges.select(*key, "turn", "result_turn", "cited", "cited_turn", "cited_answer").mapInPandas(
+        _in_order, "conv_id long, call_id string, call_turn long, call_step int, answer_turn long, "
+                   "answer_step int").withColumn("tangled", F.lit(True))
+    return missing.join(places, key, "full")
+
+
 def linked_messages(calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """``conv_id, turn, step, call_id, status, message`` for every call and result.
 
@@ -126,27 +195,25 @@ def linked_messages(calls: DataFrame, results: DataFrame, tools: Mapping[str, Ma
     results = results.withColumnRenamed("turn", "result_turn")
     both = calls.withColumn("_called", F.lit(True)).join(
         results.withColumn("_answered", F.lit(True)), ["conv_id", "call_id"], "full")
-    # a cited result must belong to an earlier turn
-    ready = F.greatest("turn", "result_turn")
-    known = both.where("_called and _answered").select(
-        F.col("conv_id").alias("_conv"), F.col("call_id").alias("_cited"), ready.alias("_ready"))
-    late = (calls.select("conv_id", "call_id", "turn", F.explode("cites").alias("_cited"))
-            .withColumnRenamed("conv_id", "_conv").join(known, ["_conv", "_cited"], "left")
-            .groupBy("_conv", "call_id", "turn")
-            .agg(F.max(F.coalesce(F.col("_ready") >= F.col("turn"), F.lit(True))).alias("_late"))
-            .select(F.col("_conv").alias("conv_id"), "call_id", "_late"))
-    both = both.join(late, ["conv_id", "call_id"], "left")
+    both = both.join(_places(both), ["conv_id", "call_id"], "left")
+    placed = F.col("call_step").isNotNull()
     status = (F.when(F.col("_called").isNull(), "no call").when(F.col("status") != "ok", F.col("status"))
-              .when(F.col("_late"), "cites no earlier result")
+              .when(F.col("missing"), "cites no result")
+              .when(F.col("tangled") & ~placed, "circular citation")
               .when(F.col("_answered").isNull(), "no result").otherwise("ok"))
-    both = both.select("conv_id", "call_id", "turn", ready.alias("ready"), "name", "arguments",
-                       "content", status.alias("status"), "_called", "_answered")
+    both = both.select(
+        "conv_id", "call_id", F.when(placed, F.col("call_turn")).otherwise(F.col("turn")).alias("turn"),
+        F.coalesce("call_step", F.lit(0)).alias("step"),
+        F.when(placed, F.col("answer_turn")).otherwise(F.greatest("turn", "result_turn")).alias("ready"),
+        F.coalesce("answer_step", F.lit(1)).alias("ready_step"), "name", "arguments", "content",
+        status.alias("status"), F.col("_called").alias("called"), F.col("_answered").alias("answered"))
     own = F.when(F.col("status") != "ok", F.col("status")).otherwise(F.col("fault"))
     both = both.unionByName(
-        other_calls.select("conv_id", "call_id", "turn", "name", "arguments", own.alias("status"),
-                           F.lit(True).alias("_called")), allowMissingColumns=True).unionByName(
-        other_results.select("conv_id", "call_id", F.col("turn").alias("ready"), "content",
-                             F.col("fault").alias("status"), F.lit(True).alias("_answered")),
+        other_calls.select("conv_id", "call_id", "turn", F.lit(0).alias("step"), "name", "arguments",
+                           own.alias("status"), F.lit(True).alias("called")), allowMissingColumns=True).unionByName(
+        other_results.select("conv_id", "call_id", F.col("turn").alias("ready"),
+                             F.lit(1).alias("ready_step"), "content", F.col("fault").alias("status"),
+                             F.lit(True).alias("answered")),
         allowMissingColumns=True)
     return both.mapInPandas(_messages, "conv_id long, turn long, step int, call_id string, "
                                        "status string, message string")
@@ -157,15 +224,15 @@ def _messages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pairs in batches:
         rows = []
         for p in pairs.astype(object).where(pairs.notna(), None).itertuples(index=False):
-            if p[8]:
+            if p.called:
                 try:
                     arguments = json.loads(p.arguments or "")
                 except ValueError:
                     arguments = p.arguments
-                rows.append((p.conv_id, p.turn, 0, p.call_id, p.status, canonical(
+                rows.append((p.conv_id, p.turn, p.step, p.call_id, p.status, canonical(
                     {"role": "call", "id": p.call_id, "name": p.name, "arguments": arguments})))
-            if p[9]:
-                rows.append((p.conv_id, p.ready, 1, p.call_id, p.status, canonical(
+            if p.answered:
+                rows.append((p.conv_id, p.ready, p.ready_step, p.call_id, p.status, canonical(
                     {"role": "result", "id": p.call_id, "content": p.content})))
         out = pd.DataFrame(rows, columns=["conv_id", "turn", "step", "call_id", "status", "message"])
-        yield out.astype({"conv_id": "Int64", "turn": "Int64"})
+        yield out.astype({"conv_id": "Int64", "turn": "Int64", "step": "int32"})

@@ -127,7 +127,7 @@ def test_tool_messages_are_ordered_and_checked(spark):
         tools).collect()
     status = {(r.conv_id, r.call_id, r.step): r.status for r in rows}
     assert status == {(1, "x", 0): "ok", (1, "x", 1): "ok", (1, "y", 0): "ok", (1, "y", 1): "ok",
-                      (1, "z", 0): "cites no earlier result", (1, "w", 0): "against schema",
+                      (1, "z", 2): "no result", (1, "w", 0): "against schema",
                       (1, "v", 0): "unknown tool", (2, "x", 0): "not an object", (3, "q", 1): "no call",
                       (None, None, 0): "not an object"}
     order = sorted((r.turn, r.step, r.call_id) for r in rows if r.conv_id == 1)
@@ -156,6 +156,25 @@ def test_tool_messages_keep_every_distinct_row(spark):
         (1, 2, 1, None, "no identifier"): 3}
 
 
+def test_tool_messages_stand_behind_the_results_they_cite(spark):
+    uses = lambda *ids: str([{"$result": i} for i in ids]).replace("'", '"').join(['{"a":', "}"])
+    # chat turns made up for the test: c, b and a are planned in one turn, p and q need each other
+    calls = [(1, 1, "a", "add", uses("b", "c")), (1, 1, "b", "add", uses("c")), (1, 1, "c", "add", "{}"),
+             (1, 2, "d", "add", uses("a")), (1, 9, "e", "add", uses("d")), (1, 5, "p", "add", uses("q")),
+             (1, 6, "q", "add", uses("p")), (1, 7, "r", "add", uses("q")), (1, 8, "s", "add", uses("s")),
+             (1, 8, "t", "add", uses("lost")), (1, None, "n", "add", uses("d"))]
+    results = [(1, 3 if c[2] == "b" else c[1], c[2], "") for c in calls]
+    rows = toolcalls.linked_messages(spark.createDataFrame(calls, CALLS),
+                                     spark.createDataFrame(results, RESULTS), {"add": {}}).collect()
+    assert len(rows) == 2 * len(calls)
+    place = {(r.call_id, "result" in r.message[-9:]): (r.turn, r.step) for r in rows}
+    assert {r.call_id: r.status for r in rows} == {
+        **dict.fromkeys("abcden", "ok"), **dict.fromkeys("pqrs", "circular citation"), "t": "cites no result"}
+    for later, earlier in ("ab", "ac", "bc", "da", "ed", "nd"):
+        assert place[earlier, False] < place[earlier, True] < place[later, False]
+    assert place["c", False] == (1, 0) and place["e", False] == (9, 0) and place["p", False] == (5, 0)
+
+
 @pytest.mark.parametrize("digest", [exact.sha256, lambda text: F.substring(exact.sha256(text), 1, 1)])
 def test_exact_groups_compare_texts_and_not_only_digests(spark, digest):
     texts = odd_texts() + ["one"] * 5
