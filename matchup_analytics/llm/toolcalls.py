@@ -43,6 +43,9 @@ from .graph import components
 # JSON type names and the Python values they admit.
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list,
          "object": dict, "null": type(None)}
+# Schema keywords that are checked, and those that only describe.
+KEYWORDS = {"type", "enum", "properties", "required", "items", "additionalProperties"}
+REMARKS = {"$schema", "$comment", "title", "description", "default", "examples"}
 # Stands for a NULL turn, before all others.
 NO_TURN = -(1 << 63)
 
@@ -52,19 +55,40 @@ def canonical(value) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def check_schema(schema: Mapping) -> None:
+    """Raise an error for a schema that ``follows`` would not check completely."""
+    if not isinstance(schema, Mapping):
+        raise ValueError(f"a schema must be an object, not {schema!r}")
+    if unknown := set(schema) - KEYWORDS - REMARKS:
+        raise ValueError(f"schema keywords not supported: {', '.join(sorted(unknown))}")
+    if unknown := set(_kinds(schema)) - set(TYPES):
+        raise ValueError(f"types not supported: {', '.join(sorted(unknown))}")
+    parts = [schema[k] for k in ("items", "additionalProperties") if k in schema]
+    for part in (*schema.get("properties", {}).values(), *parts):
+        if not isinstance(part, bool):
+            check_schema(part)
+
+
+def _kinds(schema: Mapping) -> list[str]:
+    kinds = schema.get("type", [])
+    return [kinds] if isinstance(kinds, str) else kinds
+
+
 def follows(value, schema: Mapping) -> bool:
-    """Whether a value meets a schema of type, enum, properties, required and items."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind != "boolean"):
+    """Whether a value meets a schema.  A citation inside it may stand for any value."""
+    kinds = _kinds(schema)
+    if kinds and not any(isinstance(value, TYPES[k]) and (k == "boolean" or not isinstance(value, bool))
+                         for k in kinds):
         return False
     if "enum" in schema and value not in schema["enum"]:
         return False
+    fits = lambda v, rule: (rule if isinstance(rule, bool)
+                            else isinstance(v, dict) and set(v) == {"$result"} or follows(v, rule))
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, extra = schema.get("properties", {}), schema.get("additionalProperties", True)
         return (all(k in value for k in schema.get("required", ()))
-                and (schema.get("additionalProperties", True) or all(k in known for k in value))
-                and all(follows(v, known[k]) for k, v in value.items() if k in known))
-    return not isinstance(value, list) or all(follows(v, schema.get("items", {})) for v in value)
+                and all(fits(v, known.get(k, extra)) for k, v in value.items()))
+    return not isinstance(value, list) or all(fits(v, schema.get("items", {})) for v in value)
 
 
 def cited(value) -> list[str]:
@@ -90,11 +114,7 @@ def _checked(tools: Mapping[str, Mapping]):
                 elif name not in tools:
                     state = "unknown tool"
                 else:
-                    # a cited result may be of any type
-                    plain = {k: v for k, v in value.items() if not cited(v)}
-                    schema = dict(tools[name], required=[
-                        r for r in tools[name].get("required", ()) if r not in value or r in plain])
-                    state = "ok" if follows(plain, schema) else "against schema"
+                    state = "ok" if follows(value, tools[name]) else "against schema"
                 status.append(state)
                 arguments.append(text if value is None else canonical(value))
                 cites.append(cited(value))
@@ -186,6 +206,8 @@ def linked_messages(calls: DataFrame, results: DataFrame, tools: Mapping[str, Ma
     has ``conv_id, turn, call_id, content``.  Sort a conversation by ``turn``,
     ``step`` and ``call_id`` to replay it.
     """
+    for schema in tools.values():
+        check_schema(schema)
     columns = "conv_id long, call_id string, turn long, name string, arguments string, "
     checked = "status string, cites array<string>"
     calls, other_calls = _uses(calls, "name", "arguments")

@@ -175,6 +175,21 @@ def test_tool_messages_stand_behind_the_results_they_cite(spark):
     assert place["c", False] == (1, 0) and place["e", False] == (9, 0) and place["p", False] == (5, 0)
 
 
+def test_schemas_check_all_but_the_cited_values():
+    numbers = {"type": "object", "additionalProperties": False, "required": ["a"], "properties": {
+        "a": {"type": "array", "items": {"type": ["integer", "null"]}}}}
+    use = {"$result": "x"}
+    toolcalls.check_schema(numbers)
+    assert toolcalls.follows({"a": [1, None, use]}, numbers) and toolcalls.follows({"a": use}, numbers)
+    for wrong in ({"a": ["1", use]}, {"a": use, "b": use}, {"b": use}, {"a": {"c": use}}, {"a": [True]}):
+        assert not toolcalls.follows(wrong, numbers)
+    assert not toolcalls.follows({"b": "1"}, {"additionalProperties": {"type": "integer"}})
+    for schema in ({"minimum": 1}, {"properties": {"a": {"pattern": "x"}}}, {"items": {"anyOf": []}},
+                   {"additionalProperties": {"type": "date"}}):
+        with pytest.raises(ValueError):
+            toolcalls.check_schema(schema)
+
+
 @pytest.mark.parametrize("digest", [exact.sha256, lambda text: F.substring(exact.sha256(text), 1, 1)])
 def test_exact_groups_compare_texts_and_not_only_digests(spark, digest):
     texts = odd_texts() + ["one"] * 5
