@@ -117,7 +117,8 @@ class _Packer:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: tuple[int, ...] = TIERS,
-                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                   doc_id: str = "doc_id", text: str = "text",
+                   encode_special_tokens: bool = True) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
     ``start`` counts the document's ids before the piece and ``offset`` the
@@ -130,7 +131,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: tuple[in
     schema = PIECES.format(docs.schema[doc_id].dataType.simpleString())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(tokenizer).encode, _Packer(tiers, TaskContext.get().partitionId())
+        encode = encoder(tokenizer, encode_special_tokens).encode
+        packer = _Packer(tiers, TaskContext.get().partitionId())
         kind = None
         for batch in batches:
             kind = batch.schema.field(0).type

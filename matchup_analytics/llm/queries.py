@@ -57,7 +57,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of up to 2048 tokens."""
-    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), bpe_file(), end_id=1)
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), bpe_file(), end_id=1,
+                                    encode_special_tokens=False)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset", "context", "step_group")
 
@@ -85,6 +86,6 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_dir(spark, "token-files")
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tokenfile.write_token_files(read_table(spark, data_dir, "documents"), path, bpe_file(),
-                                end_id=2, files=files)
+                                end_id=2, files=files, encode_special_tokens=False)
     return tokenfile.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -117,11 +117,12 @@ def read_blocks(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, files: int,
-                      doc_id: str = "doc_id", text: str = "text") -> None:
+                      doc_id: str = "doc_id", text: str = "text",
+                      encode_special_tokens: bool = True) -> None:
     """Encode every whole text, append ``end_id``, and write ``files`` files in id order."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoder(tokenizer)
+        known = encoder(tokenizer, encode_special_tokens)
         end = np.array([end_id], dtype=known.dtype).tobytes()
         width = known.dtype.itemsize
         names, counts, parts, held = [], [], [], 0

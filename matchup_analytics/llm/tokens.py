@@ -37,20 +37,27 @@ def _byte_letters() -> dict[int, str]:
 
 
 class Encoder:
-    """Encodes texts with one tokenizer file; special tokens in a text are plain text."""
+    """Encodes texts with one tokenizer file.
 
-    def __init__(self, path: str):
+    A special token's text inside a document is encoded like any other text, or
+    gives the token's own id if ``encode_special_tokens`` is false.
+    """
+
+    def __init__(self, path: str, encode_special_tokens: bool = True):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = encode_special_tokens
         self.tokenize = self.tokenizer.model.tokenize
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         spec = json.loads(self.tokenizer.to_str())
         split = spec.get("pre_tokenizer") or {}
         self.by_piece = (not spec.get("normalizer") and spec["model"].get("type") == "BPE"
                          and all(split.get(k) == v for k, v in BYTE_LEVEL.items()))
+        # texts with such tokens are split there first, so they are encoded whole
+        self.special = [] if encode_special_tokens else [
+            t["content"] for t in spec.get("added_tokens", ()) if t["special"]]
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
@@ -84,7 +91,7 @@ class Encoder:
         """The ids of the whole text, in the smallest unsigned type that holds them."""
         if not text:
             return np.empty(0, dtype=self.dtype)
-        if not self.by_piece:
+        if not self.by_piece or any(t in text for t in self.special):
             return self._whole(text)
         pieces = _CUT.split(text) if _LOOSE_BLANK.search(text) else text.split(" ")
         known, passing = self.known, []
@@ -101,6 +108,6 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, encode_special_tokens: bool = True) -> Encoder:
     """The worker's encoder for a tokenizer file, loaded once."""
-    return Encoder(path)
+    return Encoder(path, encode_special_tokens)

@@ -354,6 +354,23 @@ def test_encoder_equals_the_library():
         assert encode.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_special_tokens_give_their_own_id_on_request(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(BPE)
+    encode = Encoder(BPE, encode_special_tokens=False)
+    # texts made up for the test
+    texts = ["a  <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>\n y", "a <|endoftext| b", "plain words"]
+    wanted = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [encode.encode(t).tolist() for t in texts] == wanted and wanted[1] == [50256]
+    docs = documents(spark, texts)
+    path = str(tmp_path / "special")
+    tokenfile.write_token_files(docs, path, BPE, end_id=2, files=2, encode_special_tokens=False)
+    packed = packing.pack_documents(docs, BPE, end_id=2, encode_special_tokens=False)
+    assert {r.doc_id: r.n_tokens - 1 for r in tokenfile.read_token_files(spark, path).collect()} == {
+        r.doc_id: r.doc_tokens - 1 for r in packed.collect()} == {i: len(w) for i, w in enumerate(wanted)}
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     docs = empty(spark)
     tokenfile.write_token_files(docs, str(tmp_path / "none"), BPE, end_id=2, files=2)
