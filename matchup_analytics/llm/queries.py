@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_dir
 from ..sources.tables import read_table
-from . import exact, licenses, packing, pieces, quality, setsketch, sharding, tokenfile, urls
+from . import (blocksearch, centroids, exact, licenses, packing, partcodes, pieces, quality,
+               setsketch, sharding, tokenfile, urls)
 
 # Address rules: verdict, host, path start.
 URL_RULES = (
@@ -89,3 +90,18 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
                                 end_id=2, files=files, encode_special_tokens=False)
     return tokenfile.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, and how tight each is."""
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings most like every twentieth one, by inner product."""
+    return blocksearch.top_matches(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte codes of the embeddings, and how much each loses."""
+    return partcodes.part_codes(read_table(spark, data_dir, "embeddings"))
