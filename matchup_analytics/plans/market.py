@@ -20,6 +20,7 @@ from ..functions.scoring import implied_probability, linear_score
 from ..operators.games import normalised_regular_season
 from ..operators.metrics import regression_metrics
 from ..operators.models import fit_least_squares
+from ..operators.moves import lead_lag
 from ..operators.picks import score_games
 from ..operators.standing import offers
 from ..sources.games import ingest_games, latest_games
@@ -262,10 +263,20 @@ def price_windows(quotes: DataFrame) -> DataFrame:
         "game_id", "start_at", "end_at", "min_total", (1 / F.col("min_total") - 1).alias("max_return"))
 
 
+def pre_game_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes linked to a game and set before its day."""
+    return quotes_of(spark, data_dir).where(
+        F.col("game_id").isNotNull() & (F.to_date("quoted_at") < F.col("gameday")))
+
+
 def arbitrage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every span of time before a game in which betting both sides could not lose."""
-    return price_windows(quotes_of(spark, data_dir).where(
-        F.col("game_id").isNotNull() & (F.to_date("quoted_at") < F.col("gameday"))))
+    return price_windows(pre_game_quotes(spark, data_dir))
+
+
+def book_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sportsbooks move their spread first, and which follow within the hour."""
+    return lead_lag(pre_game_quotes(spark, data_dir).where(F.col("home_spread").isNotNull()))
 
 
 def blend_model_with_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -239,3 +239,55 @@ SELECT book, count(*) AS games, avg(open_gap) AS mean_open_gap,
        count(*) FILTER (WHERE close_gap > open_gap) AS moved_away,
        count(*) FILTER (WHERE open_gap = 0) AS opened_at_consensus
 FROM gaps GROUP BY book"""
+
+BOOK_LEAD_LAG_SQL = f"""WITH {_QUOTES},
+pre AS (
+  SELECT *, lag(home_spread) OVER (PARTITION BY game_id, book ORDER BY quoted_at, quote_id) AS before
+  FROM quotes WHERE game_id IS NOT NULL AND quoted_at < CAST(gameday AS TIMESTAMP)
+                    AND home_spread IS NOT NULL
+),
+moves AS (SELECT quote_id, game_id, book, quoted_at, home_spread > before AS rose
+          FROM pre WHERE home_spread <> before),
+answered AS (
+  SELECT m.book AS leader, b.book AS follower, m.quote_id,
+         epoch_us(min(f.quoted_at)) - epoch_us(any_value(m.quoted_at)) AS lag_us
+  FROM moves m
+  JOIN (SELECT DISTINCT game_id, book FROM pre) b ON b.game_id = m.game_id AND b.book <> m.book
+  LEFT JOIN moves f ON f.game_id = m.game_id AND f.book = b.book AND f.rose = m.rose
+       AND f.quoted_at > m.quoted_at AND f.quoted_at <= m.quoted_at + INTERVAL 3600 SECONDS
+  GROUP BY ALL
+)
+SELECT leader, follower, count(*) AS moves, count(lag_us) AS followed,
+       count(lag_us) / count(*) AS follow_rate, avg(lag_us / 1e6) AS mean_lag_s
+FROM answered GROUP BY leader, follower"""
+
+STEAM_MOVES_SQL = f"""WITH {_QUOTES},
+spreads AS (
+  SELECT *, lag(home_spread) OVER (PARTITION BY season, week, home_team, away_team, book
+                                   ORDER BY quoted_at, quote_id) AS before
+  FROM quotes WHERE home_spread IS NOT NULL
+),
+moves AS (SELECT quote_id, season, week, home_team, away_team, book, quoted_at,
+                 CASE WHEN home_spread < before THEN 'home' ELSE 'away' END AS side
+          FROM spreads WHERE home_spread <> before),
+hot AS (
+  SELECT m.quote_id, m.season, m.week, m.home_team, m.away_team, m.side, m.quoted_at,
+         count(DISTINCT o.book) AS books
+  FROM moves m JOIN moves o
+    ON o.season = m.season AND o.week = m.week AND o.home_team = m.home_team
+       AND o.away_team = m.away_team AND o.side = m.side
+       AND o.quoted_at BETWEEN m.quoted_at - INTERVAL 10 MINUTES AND m.quoted_at
+  GROUP BY ALL HAVING count(DISTINCT o.book) >= 3
+),
+turns AS (
+  SELECT *, quoted_at > lag(quoted_at) OVER w + INTERVAL 10 MINUTES AS apart
+  FROM hot WINDOW w AS (PARTITION BY season, week, home_team, away_team, side ORDER BY quoted_at, quote_id)
+),
+runs AS (
+  SELECT *, count_if(apart) OVER (PARTITION BY season, week, home_team, away_team, side
+                                  ORDER BY quoted_at, quote_id ROWS UNBOUNDED PRECEDING) AS run
+  FROM turns
+)
+SELECT season, week, home_team, away_team, side, min(quoted_at) AS start_at,
+       max(quoted_at) AS end_at, count(*) AS hot_moves, max(books) AS max_books
+FROM runs GROUP BY season, week, home_team, away_team, side, run"""

@@ -50,6 +50,7 @@ CASES = [
     (market.closing_lines, M.CLOSING_LINES_SQL),
     (market.consensus_closing_spread, M.CONSENSUS_CLOSING_SPREAD_SQL),
     (market.line_movement, M.LINE_MOVEMENT_SQL),
+    (market.book_lead_lag, M.BOOK_LEAD_LAG_SQL),
     (market.ats_results, M.ATS_RESULTS_SQL),
     (market.team_ats_records, M.TEAM_ATS_RECORDS_SQL),
     (market.totals_results, M.TOTALS_RESULTS_SQL),
