@@ -284,7 +284,7 @@ turns AS (
   FROM hot WINDOW w AS (PARTITION BY season, week, home_team, away_team, side ORDER BY quoted_at, quote_id)
 ),
 runs AS (
-  SELECT *, count_if(apart) OVER (PARTITION BY season, week, home_team, away_team, side
+  SELECT *, count_if(coalesce(apart, true)) OVER (PARTITION BY season, week, home_team, away_team, side
                                   ORDER BY quoted_at, quote_id ROWS UNBOUNDED PRECEDING) AS run
   FROM turns
 )
