@@ -20,7 +20,6 @@ from ..functions.scoring import implied_probability, linear_score
 from ..operators.games import normalised_regular_season
 from ..operators.metrics import regression_metrics
 from ..operators.models import fit_least_squares
-from ..operators.moves import lead_lag
 from ..operators.picks import score_games
 from ..operators.standing import offers
 from ..sources.games import ingest_games, latest_games
@@ -274,11 +273,6 @@ def arbitrage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_windows(pre_game_quotes(spark, data_dir))
 
 
-def book_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sportsbooks move their spread first, and which follow within the hour."""
-    return lead_lag(pre_game_quotes(spark, data_dir).where(F.col("home_spread").isNotNull()))
-
-
 def blend_model_with_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin models on form, on the closing market and on both, compared.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from matchup_analytics.plans import backtest, features, market, picks, ratings, reports
+from matchup_analytics.plans import backtest, features, line_history, market, picks, ratings, reports
 from matchup_analytics.plans import market_sql as M
 from matchup_analytics.plans import picks_sql as K
 
@@ -50,7 +50,7 @@ CASES = [
     (market.closing_lines, M.CLOSING_LINES_SQL),
     (market.consensus_closing_spread, M.CONSENSUS_CLOSING_SPREAD_SQL),
     (market.line_movement, M.LINE_MOVEMENT_SQL),
-    (market.book_lead_lag, M.BOOK_LEAD_LAG_SQL),
+    (line_history.book_lead_lag, M.BOOK_LEAD_LAG_SQL),
     (market.ats_results, M.ATS_RESULTS_SQL),
     (market.team_ats_records, M.TEAM_ATS_RECORDS_SQL),
     (market.totals_results, M.TOTALS_RESULTS_SQL),
