@@ -23,6 +23,7 @@ from ..config import DOME_STADIUMS, PICK_SEASON, PICK_WEEK, REGULAR_SEASON
 from ..operators import form as form_ops
 from ..operators import games as game_ops
 from ..operators import weather as weather_ops
+from ..operators.neighbours import nearest_earlier
 from ..session import scratch_dir
 from ..sources import files
 from ..sources.games import (complete_versions, ingest_games, merge_latest, quarantine_reasons,
@@ -122,6 +123,24 @@ def form_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return form_ops.form_as_known(ingest_games(spark, data_dir))
 
 
+FORM_DIFFERENCES = ("roll3_pd_diff", "roll5_pd_diff", "roll3_pf_diff", "roll3_pa_diff")
+
+
+def similar_past_games(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every game, the earlier games whose teams came in with the most similar form."""
+    path = scratch_dir(spark, "form-as-known")
+    form_as_known(spark, data_dir).select(
+        "game_id", F.unix_date("gameday").alias("day"), "point_diff",
+        *FORM_DIFFERENCES).dropna(subset=FORM_DIFFERENCES).write.parquet(path)
+    games = spark.read.parquet(path)
+    near = nearest_earlier(games.withColumnsRenamed({"game_id": "id"})
+                           .withColumn("offered", F.col("point_diff").isNotNull()), FORM_DIFFERENCES, k)
+    margins = games.select(F.col("game_id").alias("match"), F.col("point_diff").alias("similar_margin"))
+    return near.join(margins, "match").select(
+        F.col("id").alias("game_id"), "rank", F.col("match").alias("similar_game_id"), "distance",
+        "similar_margin")
+
+
 def regular_season_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed games whose game type is exactly REG."""
     return game_ops.regular_season(ingest_games(spark, data_dir))
