@@ -17,9 +17,10 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from .features import filled_weather, team_form
-from .market import regular_played_games
+from .market import played_latest, regular_played_games
+from ..operators import chains, names
 from ..session import small_side
-from ..sources.games import ingest_games
+from ..sources.games import ingest_games, latest_games
 
 
 def team_sides(games: DataFrame) -> DataFrame:
@@ -318,3 +319,14 @@ def home_field_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("games"), F.avg(m).alias("mean_margin"),
         F.avg(F.when(m > 0, 1.0).otherwise(0.0)).alias("home_win_share"),
         F.avg(F.when(m == 0, 1.0).otherwise(0.0)).alias("tie_share"))
+
+
+def quarterback_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterback names that may be spellings of one name, to review before counting starts."""
+    return names.quarterback_spellings(latest_games(ingest_games(spark, data_dir)))
+
+
+def victory_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest chain of wins that links each two teams of a season."""
+    return chains.victory_chains(
+        played_latest(ingest_games(spark, data_dir)).where(F.col("season").isNotNull()))
