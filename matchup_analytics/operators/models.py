@@ -22,7 +22,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -188,7 +187,8 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str] = MODEL_FEAT
     ``groups`` maps a name to ``(row condition, C)``; the objective of a group
     is the summed log loss of its rows plus ``|w|^2 / (2C)`` (intercept free).
     All unfinished groups share each aggregation pass.  A step that raises
-    the objective is halved, so the iteration always descends.
+    the objective is halved, so the iteration always descends.  Every pass reads
+    ``df`` again, so hand in stored or cached rows.
     """
     groups = dict(groups or {"all": (F.lit(True), 1.0)})
     feats = list(features)
@@ -196,12 +196,8 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str] = MODEL_FEAT
     names = list(groups)
     states = {name: _NewtonState(cond, 1.0 / c, np.zeros(d)) for name, (cond, c) in groups.items()}
     base = _numbered_inputs(df, label, feats, [cond for cond, _ in groups.values()])
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
     xcol = ["1.0"] + [f"_x{i}" for i in range(1, d)]
-    try:
-        return _newton(base, names, states, feats, d, xcol, max_iter, tol)
-    finally:
-        base.unpersist()
+    return _newton(base, names, states, feats, d, xcol, max_iter, tol)
 
 
 def _newton(base: DataFrame, names, states, feats, d, xcol, max_iter, tol) -> dict[str, LogisticFit]:
@@ -239,7 +235,8 @@ def _newton(base: DataFrame, names, states, feats, d, xcol, max_iter, tol) -> di
             penalty = np.ones(d) * st.inv_c
             penalty[0] = 0.0
             obj = float(row["l"]) + 0.5 * float(np.sum(penalty * st.beta ** 2))
-            if obj > st.prev_obj * (1 + 1e-15) and st.prev_beta is not None and st.halvings < 40:
+            # sums over many tasks differ in their last digits from pass to pass
+            if obj > st.prev_obj * (1 + 1e-12) and st.prev_beta is not None and st.halvings < 40:
                 st.beta = st.prev_beta + 0.5 * (st.beta - st.prev_beta)
                 st.halvings += 1
                 continue

@@ -1,9 +1,8 @@
 """Model jobs: inputs, fits, predictions, metrics and the calibration report.
 
-The feature table is written once to the shared checkpoint folder and read
-back, which cuts the lineage before the fitting passes; the filled model
-inputs of the played games are then persisted for the few aggregation
-passes the fits need.  Only model-sized numbers reach the driver.
+What the models need of the played games (season, labels and the seven inputs)
+is written once to the shared checkpoint folder, and all fitting passes and
+metrics read that one narrow copy.  Only model-sized numbers reach the driver.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ import json
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, MapType, StringType, StructField,
@@ -25,8 +23,7 @@ from ..functions.scoring import linear_score, pick_confidence, pick_side, sigmoi
 from ..operators import metrics as metric_ops
 from ..operators import models as model_ops
 from ..session import scratch_dir
-from ..sources.games import ingest_games
-from .features import build_and_write_features, features_of
+from .features import features_of
 
 REPORT_SCHEMA = StructType([
     StructField("features", ArrayType(StringType())),
@@ -71,10 +68,21 @@ def played_inputs(features: DataFrame, features_list: Sequence[str] = MODEL_FEAT
                        "home_score", "away_score", *features_list)
 
 
-def _written_features(spark: SparkSession, data_dir: str, include_current: bool = True) -> DataFrame:
-    target = scratch_dir(spark, "model-features")
-    return build_and_write_features(ingest_games(spark, data_dir), target,
-                                    include_current=include_current, csv=False)
+def stored_inputs(spark: SparkSession, data_dir: str, include_current: bool = True,
+                  also: Sequence[str] = ()) -> DataFrame:
+    """Season, labels and filled inputs of every played game, written and read back.
+
+    ``also`` names further columns of the feature table to keep.
+    """
+    path = scratch_dir(spark, "model-inputs")
+    (played_inputs(features_of(spark, data_dir, include_current))
+     .select(*also, "season", "point_diff", "home_win", *MODEL_FEATURES).write.parquet(path))
+    return spark.read.parquet(path)
+
+
+def split_inputs(rows: DataFrame) -> DataFrame:
+    """The stored rows of the training and holdout seasons, labelled ``split``."""
+    return rows.withColumn("split", model_ops.split_label()).where(F.col("split").isNotNull())
 
 
 def _weights_frame(spark: SparkSession, coefficients: Mapping[str, float], intercept: float,
@@ -87,27 +95,22 @@ def calibration_report(rows: DataFrame, features_list: Sequence[str] = MODEL_FEA
                        c: float = WIN_MODEL_C, note: str = CALIBRATION_NOTE) -> tuple[dict, DataFrame]:
     """Fit both models on the ``train`` rows and evaluate on both splits.
 
-    ``rows`` is the output of :func:`training_rows`.  Returns the report as a
-    dict and as a one-row DataFrame.  Fails with a clear error when there are
-    no training rows.
+    ``rows`` has ``split``, both labels and the inputs; it is read once per fitting
+    step, so it should be stored or cached.  Returns the report as a dict and as
+    a one-row DataFrame.  Fails with a clear error when there are no training rows.
     """
     spark = rows.sparkSession
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = F.col("split") == "train"
-        ols = model_ops.fit_least_squares(rows, "point_diff", features_list, {"train": train})["train"]
-        logit = model_ops.fit_logistic(rows, "home_win", features_list,
-                                       {"train": (train, c)})["train"]
-        scored = rows.withColumns({
-            "_pred": linear_score(ols.coefficients, ols.intercept, features_list),
-            "_prob": sigmoid(linear_score(logit.coefficients, logit.intercept, features_list)),
-        })
-        reg = {r["split"]: r for r in
-               metric_ops.regression_metrics(scored, "point_diff", "_pred").collect()}
-        cls = {r["split"]: r for r in
-               metric_ops.classification_metrics(scored, "home_win", "_prob").collect()}
-    finally:
-        rows.unpersist()
+    train = F.col("split") == "train"
+    ols = model_ops.fit_least_squares(rows, "point_diff", features_list, {"train": train})["train"]
+    logit = model_ops.fit_logistic(rows, "home_win", features_list, {"train": (train, c)})["train"]
+    scored = rows.withColumns({
+        "_pred": linear_score(ols.coefficients, ols.intercept, features_list),
+        "_prob": sigmoid(linear_score(logit.coefficients, logit.intercept, features_list)),
+    })
+    reg = {r["split"]: r for r in
+           metric_ops.regression_metrics(scored, "point_diff", "_pred").collect()}
+    cls = {r["split"]: r for r in
+           metric_ops.classification_metrics(scored, "home_win", "_prob").collect()}
 
     def get(table, split, key):
         r = table.get(split)
@@ -231,12 +234,9 @@ def fit_margin_ols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_win_logistic(spark: SparkSession, data_dir: str, c: float = WIN_MODEL_C) -> DataFrame:
     """Weights of the penalised logistic win model fitted on the train split."""
-    rows = training_rows(_written_features(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fit = model_ops.fit_logistic(rows, "home_win", MODEL_FEATURES,
-                                     {"train": (F.col("split") == "train", c)})["train"]
-    finally:
-        rows.unpersist()
+    rows = split_inputs(stored_inputs(spark, data_dir))
+    fit = model_ops.fit_logistic(rows, "home_win", MODEL_FEATURES,
+                                 {"train": (F.col("split") == "train", c)})["train"]
     return _weights_frame(spark, fit.coefficients, fit.intercept)
 
 
@@ -245,7 +245,7 @@ def backtest_calibrate(spark: SparkSession, data_dir: str, out_path: str | None
     """Fit both models on earlier seasons, evaluate on the holdout season and
     write the report as one JSON document (to ``out_path`` or a new folder
     under the checkpoint folder)."""
-    rows = training_rows(_written_features(spark, data_dir, include_current))
+    rows = split_inputs(stored_inputs(spark, data_dir, include_current))
     _, frame = calibration_report(rows)
     write_report(frame, out_path or scratch_dir(spark, "calibration"))
     return frame
@@ -278,37 +278,33 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str,
     of season v is then scored with fold v's weights, and metrics are grouped
     by season.  Folds without training rows are skipped.
     """
-    rows = played_inputs(_written_features(spark, data_dir, include_current=False))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {r["season"]: r["n"] for r in rows.groupBy("season").agg(
-            F.count(F.lit(1)).alias("n")).collect()}
-        folds = [v for v in range(first, last + 1)
-                 if sum(n for s, n in counts.items() if s is not None and s < v) > 0]
-        if not folds:
-            return spark.createDataFrame([], "season int, n_train bigint, n_valid bigint, "
-                                             "mae double, r2 double, accuracy double, "
-                                             "log_loss double, roc_auc double")
-        conds = {str(v): F.col("season") < v for v in folds}
-        ols = model_ops.fit_least_squares(rows, "point_diff", MODEL_FEATURES, conds)
-        logit = model_ops.fit_logistic(rows, "home_win", MODEL_FEATURES,
-                                       {k: (cond, c) for k, cond in conds.items()})
-        pred = prob = None
-        for v in folds:
-            o, lg = ols[str(v)], logit[str(v)]
-            p_expr = linear_score(o.coefficients, o.intercept, MODEL_FEATURES)
-            q_expr = sigmoid(linear_score(lg.coefficients, lg.intercept, MODEL_FEATURES))
-            pred = F.when(F.col("season") == v, p_expr) if pred is None else pred.when(
-                F.col("season") == v, p_expr)
-            prob = F.when(F.col("season") == v, q_expr) if prob is None else prob.when(
-                F.col("season") == v, q_expr)
-        scored = (rows.where(F.col("season").isin(folds))
-                  .withColumns({"_pred": pred, "_prob": prob}))
-        reg = metric_ops.regression_metrics(scored, "point_diff", "_pred", ("season",))
-        cls = metric_ops.classification_metrics(scored, "home_win", "_prob", ("season",))
-        metrics = {r["season"]: r for r in reg.join(cls.drop("n"), "season").collect()}
-    finally:
-        rows.unpersist()
+    rows = stored_inputs(spark, data_dir, include_current=False)
+    counts = {r["season"]: r["n"] for r in rows.groupBy("season").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    folds = [v for v in range(first, last + 1)
+             if sum(n for s, n in counts.items() if s is not None and s < v) > 0]
+    if not folds:
+        return spark.createDataFrame([], "season int, n_train bigint, n_valid bigint, "
+                                         "mae double, r2 double, accuracy double, "
+                                         "log_loss double, roc_auc double")
+    conds = {str(v): F.col("season") < v for v in folds}
+    ols = model_ops.fit_least_squares(rows, "point_diff", MODEL_FEATURES, conds)
+    logit = model_ops.fit_logistic(rows, "home_win", MODEL_FEATURES,
+                                   {k: (cond, c) for k, cond in conds.items()})
+    pred = prob = None
+    for v in folds:
+        o, lg = ols[str(v)], logit[str(v)]
+        p_expr = linear_score(o.coefficients, o.intercept, MODEL_FEATURES)
+        q_expr = sigmoid(linear_score(lg.coefficients, lg.intercept, MODEL_FEATURES))
+        pred = F.when(F.col("season") == v, p_expr) if pred is None else pred.when(
+            F.col("season") == v, p_expr)
+        prob = F.when(F.col("season") == v, q_expr) if prob is None else prob.when(
+            F.col("season") == v, q_expr)
+    scored = (rows.where(F.col("season").isin(folds))
+              .withColumns({"_pred": pred, "_prob": prob}))
+    reg = metric_ops.regression_metrics(scored, "point_diff", "_pred", ("season",))
+    cls = metric_ops.classification_metrics(scored, "home_win", "_prob", ("season",))
+    metrics = {r["season"]: r for r in reg.join(cls.drop("n"), "season").collect()}
     out = []
     for v in folds:
         m = metrics.get(v)
@@ -331,23 +327,20 @@ def regularization_path(spark: SparkSession, data_dir: str,
     of them come from one grouped aggregation over the valid rows, each row
     repeated once per C.
     """
-    rows = training_rows(_written_features(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = F.col("split") == "train"
-        fits = model_ops.fit_logistic(rows, "home_win", MODEL_FEATURES,
-                                      {repr(float(c)): (train, float(c)) for c in cs})
-        per_c = F.array(*[
-            F.struct(F.lit(float(c)).alias("c"),
-                     sigmoid(linear_score(fits[repr(float(c))].coefficients,
-                                          fits[repr(float(c))].intercept,
-                                          MODEL_FEATURES)).alias("_prob"))
-            for c in cs])
-        valid = rows.where(F.col("split") == "valid").select(
-            "home_win", F.inline(per_c))
-        metrics = {r["c"]: r for r in
-                   metric_ops.classification_metrics(valid, "home_win", "_prob", ("c",)).collect()}
-    finally:
-        rows.unpersist()
+    rows = split_inputs(stored_inputs(spark, data_dir))
+    train = F.col("split") == "train"
+    fits = model_ops.fit_logistic(rows, "home_win", MODEL_FEATURES,
+                                  {repr(float(c)): (train, float(c)) for c in cs})
+    per_c = F.array(*[
+        F.struct(F.lit(float(c)).alias("c"),
+                 sigmoid(linear_score(fits[repr(float(c))].coefficients,
+                                      fits[repr(float(c))].intercept,
+                                      MODEL_FEATURES)).alias("_prob"))
+        for c in cs])
+    valid = rows.where(F.col("split") == "valid").select(
+        "home_win", F.inline(per_c))
+    metrics = {r["c"]: r for r in
+               metric_ops.classification_metrics(valid, "home_win", "_prob", ("c",)).collect()}
     out = []
     for c in cs:
         fit = fits[repr(float(c))]
@@ -382,36 +375,33 @@ def bootstrap_metric_intervals(spark: SparkSession, data_dir: str, replicates: i
     draws the same weights).  Replicates are one grouped aggregation over the
     rows repeated per replicate; percentiles come from a second, tiny one.
     """
-    rows = training_rows(_written_features(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = F.col("split") == "train"
-        ols = model_ops.fit_least_squares(rows, "point_diff", MODEL_FEATURES, {"train": train})["train"]
-        lg = model_ops.fit_logistic(rows, "home_win", MODEL_FEATURES,
-                                    {"train": (train, WIN_MODEL_C)})["train"]
-        valid = rows.where(F.col("split") == "valid").withColumns({
-            "_err": F.abs(linear_score(ols.coefficients, ols.intercept, MODEL_FEATURES)
-                          - F.col("point_diff")),
-            "_hit": F.when((sigmoid(linear_score(lg.coefficients, lg.intercept, MODEL_FEATURES))
-                            >= 0.5).cast("int") == F.col("home_win"), F.lit(1.0))
-                     .otherwise(F.lit(0.0)),
-        })
-        point = valid.agg(F.avg("_err").alias("mae"), F.avg("_hit").alias("acc"),
-                          F.count(F.lit(1)).alias("n")).collect()[0]
-        rep = valid.select("_err", "_hit", "game_id", "week", "season",
-                           F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
-        h = F.xxhash64(F.col("game_id"), F.col("week"), F.col("season"), F.col("_err"),
-                       F.col("rep"), F.lit(seed))
-        u = (F.col("_h").bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53)))
-        rep = rep.withColumn("_h", h).withColumn("_w", _poisson_one(u))
-        per_rep = rep.groupBy("rep").agg(
-            (F.sum(F.col("_w") * F.col("_err")) / F.sum("_w")).alias("mae"),
-            (F.sum(F.col("_w") * F.col("_hit")) / F.sum("_w")).alias("accuracy"))
-        lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-        q = per_rep.agg(
-            F.percentile("mae", [lo, hi]).alias("mae_q"),
-            F.percentile("accuracy", [lo, hi]).alias("acc_q")).collect()[0]
-    finally:
-        rows.unpersist()
+    rows = split_inputs(stored_inputs(spark, data_dir, also=("game_id", "week")))
+    train = F.col("split") == "train"
+    ols = model_ops.fit_least_squares(rows, "point_diff", MODEL_FEATURES, {"train": train})["train"]
+    lg = model_ops.fit_logistic(rows, "home_win", MODEL_FEATURES,
+                                {"train": (train, WIN_MODEL_C)})["train"]
+    valid = rows.where(F.col("split") == "valid").withColumns({
+        "_err": F.abs(linear_score(ols.coefficients, ols.intercept, MODEL_FEATURES)
+                      - F.col("point_diff")),
+        "_hit": F.when((sigmoid(linear_score(lg.coefficients, lg.intercept, MODEL_FEATURES))
+                        >= 0.5).cast("int") == F.col("home_win"), F.lit(1.0))
+                 .otherwise(F.lit(0.0)),
+    })
+    point = valid.agg(F.avg("_err").alias("mae"), F.avg("_hit").alias("acc"),
+                      F.count(F.lit(1)).alias("n")).collect()[0]
+    rep = valid.select("_err", "_hit", "game_id", "week", "season",
+                       F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
+    h = F.xxhash64(F.col("game_id"), F.col("week"), F.col("season"), F.col("_err"),
+                   F.col("rep"), F.lit(seed))
+    u = (F.col("_h").bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53)))
+    rep = rep.withColumn("_h", h).withColumn("_w", _poisson_one(u))
+    per_rep = rep.groupBy("rep").agg(
+        (F.sum(F.col("_w") * F.col("_err")) / F.sum("_w")).alias("mae"),
+        (F.sum(F.col("_w") * F.col("_hit")) / F.sum("_w")).alias("accuracy"))
+    lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
+    q = per_rep.agg(
+        F.percentile("mae", [lo, hi]).alias("mae_q"),
+        F.percentile("accuracy", [lo, hi]).alias("acc_q")).collect()[0]
     out = [("valid_mae", point["mae"], q["mae_q"][0] if q["mae_q"] else None,
             q["mae_q"][1] if q["mae_q"] else None, replicates, int(point["n"])),
            ("valid_accuracy", point["acc"], q["acc_q"][0] if q["acc_q"] else None,

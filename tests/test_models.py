@@ -98,7 +98,7 @@ def test_min_norm_least_squares_worked_example(spark):
 
 @pytest.fixture(scope="module")
 def train_rows(spark, odd_dir):
-    rows = backtest.training_rows(backtest.features_of(spark, odd_dir))
+    rows = backtest.training_rows(backtest.features_of(spark, odd_dir)).cache()
     pdf = rows.toPandas()
     return rows, pdf
 
