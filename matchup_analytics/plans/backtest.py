@@ -11,7 +11,7 @@ import json
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, MapType, StringType, StructField,
                                StructType)
@@ -22,6 +22,7 @@ from ..config import (CALIBRATION_NOTE, MODEL_FEATURES, PUBLISHED_MARGIN_INTERCE
 from ..functions.scoring import linear_score, pick_confidence, pick_side, sigmoid
 from ..operators import metrics as metric_ops
 from ..operators import models as model_ops
+from ..operators import trees as tree_ops
 from ..session import scratch_dir
 from .features import features_of
 
@@ -316,6 +317,30 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str,
                                       "r2 double, accuracy double, log_loss double, roc_auc double")
 
 
+def margin_trees(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                 trees: int = 100) -> DataFrame:
+    """Errors of boosted margin trees after each tree, next to those of least squares.
+
+    Form comes from earlier games only.  The fitted trees are written (to
+    ``out_path`` or a new folder), so that :func:`score_trees` can forecast later games.
+    """
+    rows = split_inputs(stored_inputs(spark, data_dir, include_current=False))
+    train = F.col("split") == "train"
+    target = out_path or scratch_dir(spark, "margin-trees")
+    tree_ops.fit_trees(rows.where(train), "point_diff", MODEL_FEATURES, trees).write.parquet(target)
+    ols = model_ops.fit_least_squares(rows, "point_diff", MODEL_FEATURES, {"train": train})["train"]
+    missed = F.abs(linear_score(ols.coefficients, ols.intercept, MODEL_FEATURES) - F.col("point_diff"))
+    ols_mae = rows.where(F.col("split") == "valid").agg(F.avg(missed)).first()[0]
+
+    def of(split: str, value: str) -> Column:
+        return F.max(F.when(F.col("split") == split, F.col(value)))
+
+    errors = tree_ops.stage_errors(rows, spark.read.parquet(target), "point_diff", MODEL_FEATURES)
+    return errors.groupBy("trees").agg(
+        of("train", "mse").alias("train_mse"), of("valid", "mae").alias("valid_mae"),
+        F.lit(ols_mae).cast("double").alias("ols_valid_mae"))
+
+
 REGULARIZATION_CS = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 
 
