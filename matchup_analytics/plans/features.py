@@ -13,7 +13,6 @@ return the named table of the job.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,8 @@ from ..operators import weather as weather_ops
 from ..operators.neighbours import nearest_earlier
 from ..session import scratch_dir
 from ..sources import files
-from ..sources.games import (complete_versions, ingest_games, merge_latest, quarantine_reasons,
-                             type_games, write_typed_games)
+from ..sources.games import (complete_versions, ingest_games, merge_latest, next_version,
+                             quarantine_reasons, type_games, write_typed_games)
 from ..sources.tables import read_table
 
 
@@ -273,13 +272,13 @@ def upsert_games(spark: SparkSession, data_dir: str, target: str | None = None)
 
     A merge writes a new version next to the old ones and reads the newest
     complete one, so a stopped run leaves the table as it was, and merging the
-    same feed again changes nothing.
+    same feed again changes nothing.  Versions other than the newest may be removed.
     """
     target = target or scratch_dir(spark, "game-table")
     updates = ingest_games(spark, data_dir)
     versions = complete_versions(spark, target)
     current = spark.read.parquet(versions[-1]) if versions else None
-    path = os.path.join(target, f"version-{len(versions):08d}-{uuid.uuid4().hex}")
+    path = os.path.join(target, next_version(versions))
     merge_latest(current, updates).write.parquet(path)
     return spark.read.parquet(path)
 

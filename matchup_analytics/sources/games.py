@@ -9,6 +9,7 @@ version delivered last.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,3 +190,9 @@ def complete_versions(spark: SparkSession, target: str) -> list[str]:
     folder = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(target, "version-*", "_SUCCESS"))
     found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder)
     return sorted(f.getPath().getParent().toString() for f in found or ())
+
+
+def next_version(versions: list[str]) -> str:
+    """A new version's name, which sorts after all ``versions`` even if older ones are gone."""
+    number = int(os.path.basename(versions[-1]).split("-")[1]) + 1 if versions else 0
+    return f"version-{number:08d}-{uuid.uuid4().hex}"

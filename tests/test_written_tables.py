@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchup_analytics.functions.parse import iso_date, numeral
 from matchup_analytics.plans import features, picks
 from matchup_analytics.sources import files
 from matchup_analytics.sources.games import ingest_games
+from matchup_analytics.streaming import tables
 
 
 def rows(df):
@@ -42,6 +46,33 @@ def test_merging_games_twice_changes_nothing(spark, odd_dir, small_dir, tmp_path
     assert rows(features.upsert_games(spark, odd_dir, two)) == both
 
 
+def newest_only(folder, target):
+    """A copy of a folder of versions in which only the newest is left."""
+    newest = max(os.listdir(folder))
+    shutil.copytree(os.path.join(folder, newest), os.path.join(target, newest))
+
+
+def test_merges_go_on_when_only_the_newest_version_is_left(spark, odd_dir, small_dir, tmp_path):
+    full, bare = str(tmp_path / "full"), str(tmp_path / "bare")
+    features.upsert_games(spark, odd_dir, full)
+    features.upsert_games(spark, odd_dir, full)
+    newest_only(full, bare)
+    both = rows(features.upsert_games(spark, small_dir, bare))
+    assert rows(features.upsert_games(spark, small_dir, bare)) == both
+    assert both == rows(features.upsert_games(spark, small_dir, full))
+
+
+def test_streaming_merges_go_on_when_only_the_newest_list_is_left(spark, tmp_path):
+    full, bare, part = str(tmp_path / "full"), str(tmp_path / "bare"), tables.part_name(F.col("k"))
+    for k in (1, 2, 3):
+        tables.merge_keyed(spark.createDataFrame([(k,)], "k int"), full, part, DataFrame.distinct)
+    shutil.copytree(full, bare, ignore=shutil.ignore_patterns("lists"))
+    newest_only(os.path.join(full, "lists"), os.path.join(bare, "lists"))
+    for k in (4, 5):
+        tables.merge_keyed(spark.createDataFrame([(k,)], "k int"), bare, part, DataFrame.distinct)
+    assert rows(tables.read_table_rows(spark, bare).select("k")) == [(k,) for k in range(1, 6)]
+
+
 def test_text_with_a_final_line_break_is_no_number_or_date(spark):
     df = spark.createDataFrame([("70\n",), ("70",), ("2024-01-02\n",)], "t string")
     assert [r[0] for r in df.select(numeral(F.col("t"))).collect()] == [None, 70.0, None]
