@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir
-from .graph import look_up
+from .graph import free_name, look_up
 
 # Each text is merged in this many salted groups before its salts are combined.
 SALTS = 16
@@ -82,14 +82,14 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     Rows that repeat the winner's id and text are reduced to one of them.
     """
+    keep, own_digest, whole = (free_name(docs, name) for name in ("_keep", "_digest", "_body"))
     kept = (exact_groups(docs, doc_id, text).where("kept")
-            .select(F.col("doc_id").alias("_keep"), F.col("digest").alias("_digest")).distinct())
+            .select(F.col("doc_id").alias(keep), F.col("digest").alias(own_digest)).distinct())
     body = F.coalesce(F.col(text), F.lit(""))
     # the winners' ids are the small side: hashing them leaves the texts unsorted
     rows = docs.join(kept.hint("shuffle_hash"),
-                     F.col(doc_id).eqNullSafe(F.col("_keep"))
-                     & (sha256(body) == F.col("_digest")), "left_semi")
+                     F.col(doc_id).eqNullSafe(F.col(keep))
+                     & (sha256(body) == F.col(own_digest)), "left_semi")
     if docs.groupBy(doc_id).count().where("count > 1").isEmpty():
         return rows
-    return (rows.withColumn("_body", F.coalesce(F.col(text), F.lit("")))
-            .dropDuplicates([doc_id, "_body"]).drop("_body"))
+    return rows.withColumn(whole, body).dropDuplicates([doc_id, whole]).drop(whole)

@@ -12,6 +12,14 @@ from ..session import checkpoint_root
 HOT_SHARE = 1000
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``table`` has a column of that name."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, size: str) -> DataFrame:
     """Add the columns of ``table`` to ``rows`` by ``key`` without gathering a hot key.
 

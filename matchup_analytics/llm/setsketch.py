@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir
-from .graph import components, look_up
+from .graph import components, free_name, look_up
 from .shingles import mix, shingle_sets
 
 REGISTERS = 144
@@ -234,6 +234,7 @@ def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
 
     Rows with a NULL id cannot be named as duplicates, so they stay.
     """
+    name = free_name(docs, "_dropped")
     dropped = (near_duplicates(docs, words, percent, doc_id, text).where("not kept")
-               .select(F.col("doc_id").alias("_dropped")))
-    return docs.join(dropped.hint("shuffle_hash"), F.col(doc_id) == F.col("_dropped"), "left_anti")
+               .select(F.col("doc_id").alias(name)))
+    return docs.join(dropped.hint("shuffle_hash"), F.col(doc_id) == F.col(name), "left_anti")

@@ -17,7 +17,7 @@ turn and are reported, like calls that cite a result that does not exist.
 Defined results for odd input:
 
 * a call without a result, a result without a call, an unknown tool, text
-  that is not a JSON object and arguments against the schema each have a
+  that is not a JSON object (or holds ``NaN`` or over 100 levels) and arguments against the schema each have a
   status of their own, and the row is kept;
 * fully equal rows count once; of several rows with one identifier the
   earliest (and then the smallest text) is linked, and the others are returned
@@ -30,6 +30,8 @@ Defined results for odd input:
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -46,13 +48,41 @@ TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool,
 # Schema keywords that are checked, and those that only describe.
 KEYWORDS = {"type", "enum", "properties", "required", "items", "additionalProperties"}
 REMARKS = {"$schema", "$comment", "title", "description", "default", "examples"}
+# Arguments nested more deeply count as unreadable.
+MAX_DEPTH = 100
 # Stands for a NULL turn, before all others.
 NO_TURN = -(1 << 63)
 
 
+def printable(text: str) -> str:
+    """Halves of surrogate pairs, which no UTF-8 text can hold, written as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value) -> str:
     """JSON with sorted keys and no spare blanks: equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return printable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False,
+                                allow_nan=False))
+
+
+def read_json(text: str | None):
+    """The value of a JSON text.
+
+    A ``ValueError`` says that it is none, that a number in it is not finite, or that
+    it is nested in more than ``MAX_DEPTH`` levels.
+    """
+    try:
+        value = json.loads(text or "")
+    except RecursionError:
+        raise ValueError("nested too deeply") from None
+    level, depth = [value], 0
+    while level:
+        depth += 1
+        if depth > MAX_DEPTH or any(isinstance(v, float) and not math.isfinite(v) for v in level):
+            raise ValueError("nested too deeply, or not finite")
+        level = [inner for v in level if isinstance(v, (dict, list))
+                 for inner in (v.values() if isinstance(v, dict) else v)]
+    return value
 
 
 def check_schema(schema: Mapping) -> None:
@@ -95,7 +125,7 @@ def cited(value) -> list[str]:
     """Identifiers of the results that arguments cite."""
     if isinstance(value, dict):
         if set(value) == {"$result"}:
-            return [str(value["$result"])]
+            return [printable(str(value["$result"]))]
         value = list(value.values())
     return [c for v in value for c in cited(v)] if isinstance(value, list) else []
 
@@ -106,7 +136,7 @@ def _checked(tools: Mapping[str, Mapping]):
             status, arguments, cites = [], [], []
             for name, text in zip(rows["name"], rows["arguments"]):
                 try:
-                    value = json.loads(text or "")
+                    value = read_json(text)
                 except ValueError:
                     value = None
                 if not isinstance(value, dict):
@@ -248,7 +278,7 @@ def _messages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in pairs.astype(object).where(pairs.notna(), None).itertuples(index=False):
             if p.called:
                 try:
-                    arguments = json.loads(p.arguments or "")
+                    arguments = read_json(p.arguments)
                 except ValueError:
                     arguments = p.arguments
                 rows.append((p.conv_id, p.turn, p.step, p.call_id, p.status, canonical(

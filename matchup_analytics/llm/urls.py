@@ -1,8 +1,8 @@
 """Allow and block rules for web addresses, by host and path.
 
-Each address is expanded into the expressions a rule could have: every suffix
-of its host at a label border, with every path start as long as some rule's
-path.  Expressions meet the rules in an equi-join on four bytes of their
+Each address is expanded into the expressions a rule could have: the suffixes
+of its host with as many labels as some rule's host, with every path start as
+long as some rule's path.  Expressions meet the rules in an equi-join on four bytes of their
 digest, full digests confirm the match, and the longest rule wins.
 
 Defined results for odd input:
@@ -64,21 +64,23 @@ def url_verdicts(pages: DataFrame, rules: Sequence[Rule], default: str = "allow"
     if len(rules) <= MAX_BROADCAST_RULES:
         table = F.broadcast(table)
     lengths = F.array(*[F.lit(n) for n in sorted({len(p) for _, _, p in rules})]).cast("array<int>")
+    sizes = F.array(*[F.lit(n) for n in sorted({h.count(".") + 1 for _, h, _ in rules})]).cast("array<int>")
 
     host, path = host_and_path(F.col("_url"))
     rows = (pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("_url"))
             .select("page_id", host.alias("host"), path.alias("path")))
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = F.transform(F.filter(sizes, lambda n: n <= F.size(labels)),
+                           lambda n: F.array_join(F.slice(labels, -n, n), "."))
     starts = F.transform(F.filter(lengths, lambda n: n <= F.length("path")),
                          lambda n: F.substring(F.col("path"), F.lit(1), n))
     pairs = F.flatten(F.transform(suffixes, lambda h: F.transform(
         starts, lambda p: F.concat_ws("\n", h, p))))
     # the first expression only counts the row, so rows without a path start stay too
     each = rows.select("*", F.posexplode(F.concat(F.array(F.lit(None).cast("string")), pairs)).alias("n", "expr"))
+    # that one meets no rule; its own key keeps these rows apart in a shuffle
     each = each.withColumn("digest", _digest(F.col("expr"))).withColumn(
-        "short", _short(F.col("digest")))
+        "short", F.coalesce(_short(F.col("digest")), F.xxhash64("page_id", "host", "path").cast("string")))
     found = each.join(table, "short", "left")
     rank = F.struct(F.length("rule_text").alias("length"), "host_length",
                     (F.col("rule_verdict") == "block").alias("blocks"), "rule_text", "rule_verdict")

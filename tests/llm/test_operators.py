@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -113,6 +115,46 @@ def test_url_rules_prefer_the_longest(spark):
     assert verdicts[8][2] == "org/fr/"
 
 
+@pytest.mark.parametrize("most_broadcast", [100_000, 1])
+def test_url_rules_equal_a_plain_loop(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(urls, "MAX_BROADCAST_RULES", most_broadcast)
+    pick = random.Random(3)
+    hosts = [".".join(pick.choice(["a", "b", "com"]) for _ in range(pick.randrange(1, 5))) for _ in range(60)]
+    paths = ["/", "/x", "/x/", "/x/y", "/y"]
+    rules = list({(h, p): (pick.choice(["block", "allow"]), h, p) for h, p in
+                  [(pick.choice(hosts), pick.choice(paths)) for _ in range(40)]}.values())
+    addresses = [f"http://{pick.choice(hosts)}{pick.choice(paths)}{pick.choice(['', '?q', 'z'])}" for _ in range(400)]
+    addresses.append("http://" + "a." * 20_000 + "com/x")  # must not take time by the square of its labels
+    want = []
+    for i, address in enumerate(addresses):
+        host, path = re.match("http://([^/?]*)([^?]*)", address).groups()
+        fits = [(len(h + p), len(h), v == "block", h + p, v) for v, h, p in rules
+                if ("." + host).endswith("." + h) and path.startswith(p)]
+        want.append((i, host, path, *(max(fits)[3:] if fits else (None, "allow"))))
+    pages = spark.createDataFrame(list(enumerate(addresses)), "page_id long, url string")
+    assert sorted(map(tuple, urls.url_verdicts(pages, rules).collect())) == want
+
+
+def test_one_document_stays_whatever_columns_are_called(spark):
+    extra = {"n_words": "_keep", "rep": "_dropped", "source": "_digest"}
+    docs = documents(spark).withColumnsRenamed(extra).withColumn("_body", F.lit(1))
+    assert exact.one_of_each(docs).columns == docs.columns
+    assert exact.one_of_each(docs).count() == exact.one_of_each(documents(spark)).count()
+    assert setsketch.one_of_each(docs).count() == setsketch.one_of_each(documents(spark)).count()
+
+
+def test_unreadable_arguments_are_kept(spark):
+    # arguments made up for the test
+    texts = ['{"a": "\\ud800"}', '{"a": {"$result": "\\udfff"}}', '{"a":' + "[" * 50_000 + "]" * 50_000 + "}",
+             '{"a":' + "[" * 300 + "]" * 300 + "}", '{"a": NaN}', '{"a": 1e999}', '{"a": 1' + "0" * 5000 + "}"]
+    calls = spark.createDataFrame([(1, i, str(i), "add", t) for i, t in enumerate(texts)], CALLS)
+    got = toolcalls.linked_messages(calls, spark.createDataFrame([], RESULTS), {"add": {}}).collect()
+    assert {int(r.call_id): r.status for r in got} == {
+        0: "no result", 1: "cites no result", **dict.fromkeys(range(2, 7), "not an object")}
+    messages = {int(r.call_id): json.loads(r.message)["arguments"] for r in got}
+    assert messages[0] == {"a": "\ud800"} and all(messages[i] == texts[i] for i in range(2, 7))
+
+
 def test_tool_messages_are_ordered_and_checked(spark):
     tools = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}}
     # chat turns made up for the test
