@@ -14,11 +14,12 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 
-# Pieces a worker remembers, at about 200 bytes each; later ones are forgotten after use.
-REMEMBERED = 750_000
+# Pieces a worker remembers, at about 200 bytes each; later ones are encoded every time.
+REMEMBERED = 400_000
 # A blank followed by another blank or nothing: such a text is cut with care.
 _LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
@@ -36,6 +37,20 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
 
 
+class _Pieces(dict):
+    """The ids of pieces by their text, encoded at first sight."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encode(piece)
+        if len(self) < REMEMBERED:
+            self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts with one tokenizer file.
 
@@ -59,7 +74,7 @@ class Encoder:
         self.special = [] if encode_special_tokens else [
             t["content"] for t in spec.get("added_tokens", ()) if t["special"]]
         self.letters = _byte_letters()
-        self.known: dict[str, bytes] = {}
+        self.known = _Pieces(self._piece)
         self.marks: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> np.ndarray:
@@ -94,16 +109,9 @@ class Encoder:
         if not self.by_piece or any(t in text for t in self.special):
             return self._whole(text)
         pieces = _CUT.split(text) if _LOOSE_BLANK.search(text) else text.split(" ")
-        known, passing = self.known, []
         # nothing stands in front of the first piece, so it is encoded by itself
-        head, rest = self._whole(pieces[0]).tobytes(), pieces[1:]
-        for p in set(rest).difference(known):
-            known[p] = self._piece(p)
-            passing.append(p)
-        tail = b"".join(map(known.__getitem__, rest))
-        if len(known) > REMEMBERED:
-            for p in passing:
-                del known[p]
+        head = self._whole(pieces[0]).tobytes()
+        tail = b"".join(map(self.known.__getitem__, pieces[1:]))
         return np.frombuffer(head + tail, dtype=self.dtype)
 
 

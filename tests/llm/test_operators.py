@@ -374,9 +374,28 @@ def test_token_files_round_trip(spark, tmp_path):
         start += len(ids)
 
 
-@pytest.mark.parametrize("values", [[], [0], [1, 1, 1, 900_000], list(range(0, 90_000, 7)), [0, 0, 5]])
+def test_single_documents_are_found_in_many_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tokenfile, "FILE_BLOCKS", 2)
+    texts = [prose(20 + i % 7, i) for i in range(300)]
+    rows = [(None, "no id")] + [((i // 2 - 70) * 10 ** 15, t) for i, t in enumerate(texts)]  # ids twice each
+    path = str(tmp_path / "tokens")
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    tokenfile.write_token_files(docs, path, BPE, end_id=2, files=2, block_ids=500)
+    encode = Encoder(BPE).encode
+    wanted = [-70 * 10 ** 15, 0, 79 * 10 ** 15, 5, 10 ** 18]
+    found = sorted((r.doc_id, bytes(r.ids)) for r in tokenfile.find_documents(spark, path, wanted).collect())
+    assert found == sorted((d, np.append(encode(t), 2).astype("<u4").tobytes()) for d, t in rows if d in wanted)
+    assert len(found) == 6 and len(list((tmp_path / "tokens").glob("part-*"))) > 10
+    back = sorted(tokenfile.read_token_files(spark, path).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in back] == [d for d, _ in rows]
+    assert [r.start for r in back] == np.cumsum([0] + [r.n_tokens for r in back])[:-1].tolist()
+
+
+@pytest.mark.parametrize("values", [[], [0], [1, 1, 1, 900_000], list(range(0, 90_000, 7)), [0, 0, 5],
+                                    [0, 3, 2 ** 64 - 1]])
 def test_elias_fano_selects_every_value(values):
-    code = tokenfile.EliasFano.encode(np.array(values, dtype=np.int64))
+    code = tokenfile.EliasFano.encode(np.array(values, dtype=np.uint64))
     read = tokenfile.EliasFano(code)
     assert read.all().tolist() == values
     assert [read.select(i) for i in range(0, len(values), 1 + len(values) // 50)] == values[::1 + len(values) // 50]
