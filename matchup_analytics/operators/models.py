@@ -119,32 +119,48 @@ def fit_least_squares(df: DataFrame, label: str, features: Sequence[str] = MODEL
     # grouped by group index: the same aggregate for any number of groups.
     member = ", ".join(f"struct({gi} AS _k, _g{gi} AS _in)" for gi in range(len(groups)))
     rows = (base.selectExpr("_y", *xcol, f"inline(array({member}))").where("_in = 1.0"))
-    exprs = ["count(_y) AS n", "avg(_y) AS my"]
-    for i in range(k):
-        exprs += [f"avg({xcol[i]}) AS mx_{i}", f"covar_pop({xcol[i]}, _y) AS cxy_{i}"]
-        for j in range(i, k):
-            exprs.append(f"covar_pop({xcol[i]}, {xcol[j]}) AS cxx_{i}_{j}")
-    got = {r["_k"]: r for r in rows.groupBy("_k").agg(*[F.expr(e) for e in exprs]).collect()}
+    got = _moments(rows, k)
     fits = {}
     for gi, name in enumerate(groups):
-        row = got.get(gi)
-        n = 0 if row is None else int(row["n"])
-        if n == 0:
+        if gi not in got:
             raise ValueError(f"no training rows for the margin model ({name})")
-        cxx = np.zeros((k, k))
-        cxy = np.zeros(k)
-        mx = np.zeros(k)
-        for i in range(k):
-            mx[i] = row[f"mx_{i}"]
-            cxy[i] = row[f"cxy_{i}"]
-            for j in range(i, k):
-                cxx[i, j] = cxx[j, i] = row[f"cxx_{i}_{j}"]
-        beta = np.linalg.pinv(cxx, rcond=rcond, hermitian=True) @ cxy
-        intercept = float(row["my"] - beta @ mx)
-        fits[name] = LinearFit(dict(zip(feats, map(float, beta))), intercept, n)
+        fits[name] = _least_squares(got[gi], feats, rcond)
     return fits
 
 
+def fit_each(df: DataFrame, by: str, label: str, features: Sequence[str],
+             rcond: float = 1e-10) -> dict[object, LinearFit]:
+    """Fit ``label ~ intercept + features`` for every value of the column ``by``.
+
+    As :func:`fit_least_squares`, for groups that the rows carry themselves.
+    """
+    feats = list(features)
+    rows = df.select(F.col(by).alias("_k"), F.col(label).cast("double").alias("_y"),
+                     *[F.col(f).cast("double").alias(f"_x{i + 1}") for i, f in enumerate(feats)])
+    return {k: _least_squares(row, feats, rcond) for k, row in _moments(rows, len(feats)).items()}
+
+
+def _moments(rows: DataFrame, k: int) -> dict:
+    """Means and covariances of ``_y`` and ``_x1`` to ``_xk``, for every ``_k`` with rows."""
+    exprs = ["count(_y) AS n", "avg(_y) AS my"]
+    for i in range(k):
+        exprs += [f"avg(_x{i + 1}) AS mx_{i}", f"covar_pop(_x{i + 1}, _y) AS cxy_{i}"]
+        for j in range(i, k):
+            exprs.append(f"covar_pop(_x{i + 1}, _x{j + 1}) AS cxx_{i}_{j}")
+    return {r["_k"]: r for r in rows.groupBy("_k").agg(*[F.expr(e) for e in exprs]).collect() if r["n"]}
+
+
+def _least_squares(row, feats: list[str], rcond: float) -> LinearFit:
+    k = len(feats)
+    cxx, cxy, mx = np.zeros((k, k)), np.zeros(k), np.zeros(k)
+    for i in range(k):
+        mx[i], cxy[i] = row[f"mx_{i}"], row[f"cxy_{i}"]
+        for j in range(i, k):
+            cxx[i, j] = cxx[j, i] = row[f"cxx_{i}_{j}"]
+    beta = np.linalg.pinv(cxx, rcond=rcond, hermitian=True) @ cxy
+    return LinearFit(dict(zip(feats, map(float, beta))), float(row["my"] - beta @ mx), int(row["n"]))
+
+
 # ---------------------------------------------------------------------------
 # Penalised logistic regression.
 

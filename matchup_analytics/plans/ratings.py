@@ -18,8 +18,8 @@ from pyspark.sql.types import StringType
 
 from .features import filled_weather, team_form
 from .market import played_latest, regular_played_games
-from ..operators import chains, names
-from ..session import small_side
+from ..operators import chains, names, strength
+from ..session import checkpoint_root, small_side
 from ..sources.games import ingest_games, latest_games
 
 
@@ -330,3 +330,18 @@ def victory_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest chain of wins that links each two teams of a season."""
     return chains.victory_chains(
         played_latest(ingest_games(spark, data_dir)).where(F.col("season").isNotNull()))
+
+
+def leagues_of(games: DataFrame) -> DataFrame:
+    """The ``league`` of each ``season`` and ``team``: the group of teams that games link."""
+    checkpoint_root(games.sparkSession)
+    edges = games.select("season", F.col("home_team").alias("a"), F.col("away_team").alias("b"))
+    return schedule_components(edges).withColumnRenamed("label", "league")
+
+
+def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elo ratings of both teams around each game, carried on from season to season."""
+    games = played_latest(ingest_games(spark, data_dir)).where(F.col("gameday").isNotNull())
+    # ratings outlast a season, so teams linked in any season belong together
+    leagues = leagues_of(games.withColumn("season", F.lit(0))).drop("season")
+    return strength.elo_ratings(games, leagues)
