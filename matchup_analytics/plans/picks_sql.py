@@ -10,6 +10,7 @@ from __future__ import annotations
 from ..config import (LOG_LOSS_EPS, MODEL_FEATURES, PUBLISHED_MARGIN_INTERCEPT,
                       PUBLISHED_MARGIN_WEIGHTS, PUBLISHED_WIN_INTERCEPT, PUBLISHED_WIN_WEIGHTS)
 from .features_sql import BUILD_FEATURES_SQL, FILLED_GAMES_SQL, TYPED_GAMES_SQL
+from .market_sql import _QUOTES
 
 
 def _score(weights, intercept=0.0) -> str:
@@ -267,3 +268,17 @@ SELECT DISTINCT ON (team) team, position, gameday, roll3_pf, roll3_pa, roll3_pd,
 FROM form WHERE season = 2025 AND gameday IS NOT NULL AND gameday <= DATE '2025-11-30'
      AND (points_for IS NOT NULL OR points_against IS NOT NULL)
 ORDER BY team, position DESC"""
+
+UPCOMING_EDGES_SQL = f"""WITH {_QUOTES},
+scored AS ({SCORE_ALL_GAMES_SQL}),
+model AS (SELECT game_id, avg(model_spread) AS model_spread FROM scored GROUP BY game_id),
+standing AS (
+  SELECT game_id, book, arg_max_null(home_spread, (quoted_at, quote_id)) AS spread
+  FROM quotes WHERE game_id IS NOT NULL GROUP BY game_id, book
+),
+market AS (SELECT game_id, count(*) AS n_books, median(spread) AS market_spread
+           FROM standing WHERE spread IS NOT NULL GROUP BY game_id)
+SELECT l.game_id, l.season, l.week, l.home_team, l.away_team, m.model_spread,
+       coalesce(k.n_books, 0) AS n_books, k.market_spread, m.model_spread + k.market_spread AS edge
+FROM latest l JOIN model m USING (game_id) LEFT JOIN market k USING (game_id)
+WHERE l.home_score IS NULL AND l.away_score IS NULL"""
