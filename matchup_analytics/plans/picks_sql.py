@@ -282,3 +282,15 @@ SELECT l.game_id, l.season, l.week, l.home_team, l.away_team, m.model_spread,
        coalesce(k.n_books, 0) AS n_books, k.market_spread, m.model_spread + k.market_spread AS edge
 FROM latest l JOIN model m USING (game_id) LEFT JOIN market k USING (game_id)
 WHERE l.home_score IS NULL AND l.away_score IS NULL"""
+
+MARKET_VS_MODEL_SQL = f"""WITH {_QUOTES},
+scored AS ({SCORE_ALL_GAMES_SQL}),
+model AS (SELECT game_id, avg(model_spread) AS model_spread FROM scored GROUP BY game_id),
+bets AS (
+  SELECT season, result, CASE WHEN model_spread + median_spread > 3 THEN 'home' ELSE 'away' END AS bet
+  FROM ats JOIN model USING (game_id) WHERE abs(model_spread + median_spread) > 3
+)
+SELECT season, count(*) AS bets, count_if(result = bet) AS wins,
+       count_if(result NOT IN (bet, 'push')) AS losses, count_if(result = 'push') AS pushes,
+       count_if(result = bet) / nullif(count_if(result <> 'push'), 0) AS win_rate
+FROM bets GROUP BY season"""

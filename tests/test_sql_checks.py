@@ -53,6 +53,7 @@ CASES = [
     (line_history.book_lead_lag, M.BOOK_LEAD_LAG_SQL),
     (market.ats_results, M.ATS_RESULTS_SQL),
     (market.team_ats_records, M.TEAM_ATS_RECORDS_SQL),
+    (market.market_vs_model_backtest, K.MARKET_VS_MODEL_SQL),
     (market.totals_results, M.TOTALS_RESULTS_SQL),
     (market.moneyline_implied_probabilities, M.MONEYLINE_IMPLIED_PROBABILITIES_SQL),
     (market.book_feed_quality, M.BOOK_FEED_QUALITY_SQL),
