@@ -379,15 +379,18 @@ def regularization_path(spark: SparkSession, data_dir: str,
 
 
 def _poisson_one(u):
-    """Inverse CDF of a Poisson(1) draw for a uniform ``u`` (capped at 12)."""
+    """Inverse CDF of a Poisson(1) draw for a uniform ``u`` of 53 bits.
+
+    Such a draw never exceeds 18: what is left beyond is smaller than its last bit.
+    """
     import math
 
     expr = None
     cdf = 0.0
-    for k in range(12):
+    for k in range(18):
         cdf += math.exp(-1.0) / math.factorial(k)
         expr = F.when(u < cdf, F.lit(k)) if expr is None else expr.when(u < cdf, F.lit(k))
-    return expr.otherwise(F.lit(12))
+    return expr.otherwise(F.lit(18))
 
 
 def bootstrap_metric_intervals(spark: SparkSession, data_dir: str, replicates: int = 200,

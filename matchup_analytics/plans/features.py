@@ -48,16 +48,18 @@ def team_form(filled: DataFrame, include_current: bool = True) -> DataFrame:
 
 
 def featurise(games: DataFrame, include_current: bool = True,
-              dome_ids: Iterable[str] = DOME_STADIUMS) -> DataFrame:
+              dome_ids: Iterable[str] = DOME_STADIUMS, medians: DataFrame | None = None) -> DataFrame:
     """The per-game feature table of typed games, in feature-column order.
 
     With ``include_current`` true each game's form includes its own result,
     as the published features do; false gives form from earlier games only.
+    ``medians`` gives the weather medians when ``games`` are not all of their season.
     """
     kept = game_ops.regular_season(games).where(F.col("season").isNotNull())
     kept = game_ops.with_dome_flag(game_ops.with_outcomes(kept), dome_ids)
-    filled = weather_ops.fill_weather(kept, weather_ops.season_weather_medians(kept))
-    filled = weather_ops.with_weather_buckets(filled)
+    if medians is None:
+        medians = weather_ops.season_weather_medians(kept)
+    filled = weather_ops.with_weather_buckets(weather_ops.fill_weather(kept, medians))
     form = form_ops.with_rolling_form(form_ops.team_games(filled), include_current)
     joined = form_ops.attach_form(filled, form)
     known = [c for c in files.FEATURE_COLUMNS if c in joined.columns]

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..operators.games import regular_season
+from ..operators.weather import season_weather_medians
 from ..plans.features import featurise
 from ..sources import files
 from ..sources.games import TYPED_GAME_COLUMNS, latest_games, type_games
-from .tables import merge_keyed, part_name, read_table_rows, replace_parts
+from .tables import merge_keyed, part_name, read_parts, read_table_rows, replace_parts
 
 
 def _run(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool = True):
@@ -64,11 +66,10 @@ def features_stream(spark: SparkSession, source_dir: str, schema: StructType,
     """Maintain the feature table while game rows stream in.
 
     Each batch is appended to a raw log partitioned by season and batch id
-    (re-writing a replayed batch's partition is idempotent).  Weather medians
-    are per season and form is per (season, team), so a late or corrected
-    row can only change features of its own season: the seasons present in
-    the batch are recomputed from the log (partition-pruned) and replace their
-    parts of the feature table; other seasons are untouched.
+    (re-writing a replayed batch's partition is idempotent).  A late or corrected
+    row changes the form of its two teams for the rest of its season, so only
+    games of the teams in the batch are worked out again.  If the row also moves a
+    weather median of its season, all games of that season are.
     """
     log_dir = os.path.join(work_dir, "log")
     out_dir = os.path.join(work_dir, "features")
@@ -80,19 +81,43 @@ def features_stream(spark: SparkSession, source_dir: str, schema: StructType,
     def handle(batch: DataFrame, batch_id: int) -> None:
         seasons = [r[0] for r in batch.select("season").where(F.col("season").isNotNull())
                    .distinct().collect()]
-        (batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("season", "_batch")
-         .parquet(log_dir))
+        placed = batch.withColumn("_batch", F.lit(batch_id))
+        (placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("season", "_batch").parquet(log_dir))
         if not seasons:
             return
-        log = spark.read.parquet(log_dir).where(F.col("season").isin(seasons))
-        rows = log.select(*TYPED_GAME_COLUMNS)
-        season = part_name(F.col("season"))
-        replace_parts(featurise(rows), out_dir, season, [str(s) for s in seasons])
+        log = spark.read.schema(placed.schema).parquet(log_dir).where(F.col("season").isin(seasons))
+        medians = season_weather_medians(regular_season(log))
+        before = season_weather_medians(regular_season(log.where(F.col("_batch") != batch_id)))
+        moved = medians.exceptAll(before).select("season")
+        # a batch's teams, and every team of a season whose medians moved
+        touched = _teams(batch).union(_teams(log.join(moved, "season", "left_semi"))).distinct()
+        games = log.select(*TYPED_GAME_COLUMNS)
+        changed = _playing(games, touched)
+        features = _playing(featurise(_playing(games, _teams(changed).distinct()), medians=medians), touched)
+        known, parts = read_parts(spark, out_dir, map(str, seasons)), part_name(F.col("season"))
+        if known is not None:
+            features = features.unionByName(_playing(known, touched, playing=False))
+        replace_parts(features, out_dir, parts, [str(s) for s in seasons])
 
     return _run(stream, handle, checkpoint_dir, available_now)
 
 
+def _teams(games: DataFrame) -> DataFrame:
+    """Season and team of both sides of every game."""
+    return games.select("season", F.explode(F.array("home_team", "away_team")).alias("team"))
+
+
+def _playing(games: DataFrame, teams: DataFrame, playing: bool = True) -> DataFrame:
+    """The games in which one of the ``teams`` plays, or those without any of them."""
+    out = games
+    for side in ("home", "away"):
+        own = teams.select("season", F.col("team").alias(f"{side}_team"), F.lit(True).alias(f"_{side}"))
+        out = out.join(own, ["season", f"{side}_team"], "left")
+    found = F.coalesce("_home", "_away", F.lit(False))
+    return out.where(found if playing else ~found).select(*games.columns)
+
+
 def read_stream_features(spark: SparkSession, work_dir: str) -> DataFrame:
     """The feature table maintained by :func:`features_stream`."""
     return files.conform_features(read_table_rows(spark, os.path.join(work_dir, "features")))
