@@ -6,7 +6,8 @@ context size (tier) that holds it.  Rests in the longest tier leave gaps,
 which pieces of shorter tiers fill, cut where the gap ends.  A shorter tier
 with enough waiting pieces for one step is packed into windows of its own
 size.  All windows are full, so nothing is padded, and every step group has
-the same number of tokens whatever its context size.
+the same number of tokens whatever its context size, but for the last groups of a
+task, which hold what is left.
 
 Each task packs the documents it reads and holds a few steps of pieces at a
 time, so no document moves between tasks and a task that is run again only

@@ -68,8 +68,10 @@ def interleaved_shards(docs: DataFrame, shards: int, seed: int = 17, doc_id: str
                        (F.octet_length(body) + 1).cast("long").alias("size"),
                        F.crc32(body).alias("text_crc32"))
     cells = max(MIN_CELLS, -(-docs.count() // CELL_ROWS))
-    # a uniform draw in [0, 1) that depends on the seed and the row alone
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source"), 11) / F.lit(2.0 ** 53)
+    # a uniform draw in [0, 1) that depends on the seed and the row alone; rows without an id
+    # draw by their text, so that they spread over the cells too
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("text_crc32"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", unnamed), 11) / F.lit(2.0 ** 53)
     rows = rows.withColumn("_draw", draw).withColumn("_cell", _cell(F.col("_draw"), cells))
     tie = ["_draw", "doc_id", "text_crc32", "size"]
     rows = _shifted_rank(rows, ["source"], tie, "_rank")

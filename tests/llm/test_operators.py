@@ -297,6 +297,16 @@ def shingle_truth(texts, k, percent):
     return [len(s) for s in sets], label
 
 
+def test_rows_without_ids_spread_over_the_shards(spark):
+    docs = documents(spark, [prose(5, i) for i in range(400)]).withColumn("doc_id", F.lit(None).cast("long"))
+    rows = sharding.interleaved_shards(docs.withColumn("source", F.lit("one")), shards=4)
+    # the shuffled order follows the texts, so no shard gets one stretch of checksums
+    found = rows.groupBy("shard").agg(F.count(F.lit(1)).alias("n"), F.min("text_crc32").alias("low"),
+                                      F.max("text_crc32").alias("high")).collect()
+    assert sorted(r.n for r in found) == [100, 100, 100, 101]
+    assert all(r.low < 2 ** 30 and r.high > 3 * 2 ** 30 for r in found)
+
+
 @pytest.mark.parametrize("words,percent", [(3, 85), (5, 80)])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, words, percent):
     monkeypatch.setattr(setsketch, "BLOCK", 8)  # so that a cluster takes several blocks
