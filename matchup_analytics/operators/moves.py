@@ -1,83 +1,91 @@
 """Moves of sportsbooks' spreads: who moves first, who follows, and who moves together.
 
 A quote is a move when its spread differs from the same book's quote before it.
-Time is cut into hours, so a heavily quoted matchup is worked on by many tasks;
-what a book offered at the end of one hour is carried into its next one.
+A heavily quoted matchup is cut into hours, so that many tasks work on it (see
+:func:`in_slots`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
-
-
-def _hour(time: Column | str) -> Column:
-    return F.date_trunc("hour", time).cast("timestamp_ntz")
+from ..session import scratch_dir
+from .standing import BUSY, Timeline, follow, hour_of, in_slots, whole_time
 
 
 def _seconds(n: float) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n).cast("decimal(18,6)"))
 
 
-def spread_changes(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread_changes(quotes: DataFrame, keys: Sequence[str], busy: int = BUSY) -> DataFrame:
     """Each book's first quote of a matchup and all its moves.
 
     ``rose`` tells the direction of a move and is NULL for the first quote.  A
-    book's quotes stand in order of ``quoted_at``, then ``quote_id``.  ``quotes``
-    has one row per quote_id, all with a spread; ``keys`` name the matchup.
+    book's quotes stand in order of ``quoted_at``, then ``quote_id``.  All
+    ``quotes`` have a spread, and rows with the same quote_id are copies; ``keys``
+    name the matchup.  ``slot`` and ``busy`` are those of :func:`in_slots`.
     """
-    book = [*keys, "book"]
-    placed = quotes.select(*book, "quoted_at", "quote_id", "home_spread", _hour("quoted_at").alias("hour"))
-    last = placed.groupBy(*book, "hour").agg(
-        F.max(F.struct("quoted_at", "quote_id", "home_spread")).alias("_last"))
-    carried = last.select(*book, "hour", F.lag("_last.home_spread").over(
-        Window.partitionBy(*book).orderBy("hour")).alias("_carried"))
-    in_hour = Window.partitionBy(*book, "hour").orderBy("quoted_at", "quote_id")
-    before = F.coalesce(F.lag("home_spread").over(in_hour), "_carried")
-    return (placed.join(carried, [*book, "hour"]).withColumn("_before", before)
-            .where(F.col("_before").isNull() | (F.col("_before") != F.col("home_spread")))
-            .select(*book, "quoted_at", "quote_id", (F.col("home_spread") > F.col("_before")).alias("rose")))
-
-
-def lead_lag(quotes: DataFrame, game: str = "game_id") -> DataFrame:
+    in_time = Window.partitionBy(*keys, "slot", "book").orderBy("quoted_at", "quote_id")
+    return (in_slots(quotes, keys, ["home_spread"], busy)
+            .withColumn("_before", F.lag("home_spread").over(in_time))
+            .where(F.col("own") & (F.col("_before").isNull() | (F.col("_before") != F.col("home_spread"))))
+            .select(*keys, "slot", "book", "quoted_at", "quote_id",
+                    (F.col("home_spread") > F.col("_before")).alias("rose")))
+
+
+def lead_lag(quotes: DataFrame, game: str = "game_id", busy: int = BUSY) -> DataFrame:
     """How often each book's moves were followed by each other book within an hour.
 
     One row per ordered pair of books where ``leader`` moved a game that
     ``follower`` quoted too.  A move is followed when the other book moves the
     same way later, by an hour at most; the first such move counts.
     """
-    checkpoint_root(quotes.sparkSession)
-    changes = spread_changes(quotes, [game]).checkpoint()
-
-    per_game = changes.groupBy(game, "book").agg(F.count("rose").alias("moves"))
-    leaders = per_game.where("moves > 0").withColumnRenamed("book", "leader")
-    followers = per_game.select(game, F.col("book").alias("follower"))
-    pairs = (leaders.join(followers, game).where("leader <> follower")
+    spark = quotes.sparkSession
+    path = scratch_dir(spark, "spread-changes")
+    spread_changes(quotes, [game], busy).drop("quote_id").write.parquet(path)
+    changes = spark.read.parquet(path)
+
+    books = changes.groupBy(game, "book").agg(F.count("rose").alias("moves"))
+    per_game = books.groupBy(game).agg(F.collect_list(F.struct("book", "moves")).alias("_books"))
+    pairs = (per_game.select("_books", F.inline("_books").alias("leader", "moves")).where("moves > 0")
+             .select("leader", "moves", F.explode("_books.book").alias("follower")).where("leader <> follower")
              .groupBy("leader", "follower").agg(F.sum("moves").alias("moves")))
 
     # a move can follow those of its own hour and of the hour before
-    moves = changes.where(F.col("rose").isNotNull())
-    place = [game, "rose", "hour"]
-    answers = moves.select(game, "rose", F.explode(F.array(
-        _hour("quoted_at"), _hour("quoted_at") - _seconds(3600))).alias("hour"),
-        F.col("book").alias("follower"), F.lit(None).cast("string").alias("leader"), "quoted_at")
-    calls = (moves.select(game, "rose", _hour("quoted_at").alias("hour"), F.col("book").alias("leader"),
-                          "quoted_at")
-             .join(answers.select(*place, "follower").distinct(), place).where("leader <> follower"))
-    # latest first, and of one moment the calls first, so that only later answers count
-    latest_first = (Window.partitionBy(*place, "follower")
-                    .orderBy(F.desc("quoted_at"), F.col("leader").isNull())
-                    .rowsBetween(Window.unboundedPreceding, 0))
-    answer = F.last(F.when(F.col("leader").isNull(), F.col("quoted_at")), ignorenulls=True)
-    lag = F.timestamp_diff("MICROSECOND", F.col("quoted_at"), F.col("_answer")) / 1e6
-    followed = (calls.unionByName(answers).withColumn("_answer", answer.over(latest_first))
-                .where(F.col("leader").isNotNull()).withColumn("lag", lag).where("lag <= 3600")
-                .groupBy("leader", "follower")
-                .agg(F.count(F.lit(1)).alias("followed"), F.avg("lag").alias("mean_lag_s")))
+    hour = hour_of("quoted_at")
+    hours = F.when(F.col("slot") == whole_time(), F.array("slot")).otherwise(F.array(hour, hour - _seconds(3600)))
+    placed = (changes.where(F.col("rose").isNotNull())
+              .select(game, "rose", "book", "quoted_at", F.col("slot").alias("_own"), F.explode(hours).alias("slot"))
+              .select(game, "rose", "slot", "book", "quoted_at", (F.col("_own") == F.col("slot")).alias("own"))
+              .repartition(game, "slot"))
+
+    def answers(moves: Timeline) -> pa.Table:
+        own, n = moves.table["own"].to_numpy(), len(moves.rows)
+        found = []
+        for follower in range(len(moves.books)):
+            at = np.where(moves.book == follower, moves.rows, n)
+            # the follower's first move after each moment
+            first = np.append(np.minimum.accumulate(at[::-1])[::-1], n)[moves.upto + 1]
+            lag = moves.time[np.minimum(first, n - 1)] - moves.time
+            counts = own & (first < moves.end) & (moves.book != follower) & (lag <= 3_600_000_000)
+            leaders = moves.book[counts]
+            followed = np.bincount(leaders, minlength=len(moves.books))
+            lags = np.bincount(leaders, lag[counts] / 1e6, minlength=len(moves.books))
+            found += [(moves.books[i].as_py(), moves.books[follower].as_py(), int(followed[i]), float(lags[i]))
+                      for i in np.flatnonzero(followed)]
+        leader, follower, followed, lags = zip(*found) if found else ((), (), (), ())
+        return pa.table({"leader": pa.array(leader, pa.string()), "follower": pa.array(follower, pa.string()),
+                         "followed": pa.array(followed, pa.int64()), "lag": pa.array(lags, pa.float64())})
+
+    followed = (follow(placed, [game, "slot", "rose"], answers,
+                       "leader string, follower string, followed long, lag double")
+                .groupBy("leader", "follower").agg(F.sum("followed").alias("followed"),
+                                                   (F.sum("lag") / F.sum("followed")).alias("mean_lag_s")))
     return pairs.join(followed, ["leader", "follower"], "left").select(
         "leader", "follower", "moves", F.coalesce("followed", F.lit(0)).alias("followed"),
         (F.coalesce("followed", F.lit(0)) / F.col("moves")).alias("follow_rate"), "mean_lag_s")
@@ -95,7 +103,8 @@ def _joined(runs: DataFrame, keys: Sequence[str], gap: Column) -> DataFrame:
             .drop("_run"))
 
 
-def steam_moves(quotes: DataFrame, keys: Sequence[str], books: int = 3, minutes: int = 10) -> DataFrame:
+def steam_moves(quotes: DataFrame, keys: Sequence[str], books: int = 3, minutes: int = 10,
+                busy: int = BUSY) -> DataFrame:
     """Spans in which several books moved a matchup's spread to the same side.
 
     A move is hot when at least ``books`` books, its own included, moved that
@@ -104,10 +113,10 @@ def steam_moves(quotes: DataFrame, keys: Sequence[str], books: int = 3, minutes:
     """
     side = [*keys, "side"]
     span = _seconds(minutes * 60)
-    moves = spread_changes(quotes, keys).where(F.col("rose").isNotNull()).select(
+    moves = spread_changes(quotes, keys, busy).where(F.col("rose").isNotNull()).select(
         *side[:-1], F.when(F.col("rose"), "away").otherwise("home").alias("side"), "book", "quoted_at")
     # every hour also gets the moves that still count when it begins
-    hours = F.array_distinct(F.array(_hour("quoted_at"), _hour(F.col("quoted_at") + span)))
+    hours = F.array_distinct(F.array(hour_of("quoted_at"), hour_of(F.col("quoted_at") + span)))
     placed = moves.select("*", F.explode(hours).alias("hour"))
 
     # a book counts from its move until `minutes` after it; moves within that time prolong it
@@ -122,7 +131,7 @@ def steam_moves(quotes: DataFrame, keys: Sequence[str], books: int = 3, minutes:
     counted = F.sum("step").over(Window.partitionBy(*side, "hour").orderBy("at")
                                  .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     hot = (steps.withColumn("max_books", counted)
-           .where(F.col("is_move") & (_hour("at") == F.col("hour")) & (F.col("max_books") >= books))
+           .where(F.col("is_move") & (hour_of("at") == F.col("hour")) & (F.col("max_books") >= books))
            .select(*side, "hour", F.col("at").alias("start_at"), F.col("at").alias("end_at"),
                    F.lit(1).alias("hot_moves"), "max_books"))
     in_hours = _joined(hot, [*side, "hour"], span).drop("hour")

@@ -1,42 +1,126 @@
-"""What every sportsbook offers at a moment: a book's quote stands until its next one."""
+"""What every sportsbook offers at a moment: a book's quote stands until its next one.
+
+Quotes are followed matchup by matchup in order of time.  Each crosses the network
+once, however many sportsbooks it is compared with: the comparison is made where
+the quotes of the matchup lie.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: A matchup with so many quotes is cut into hours.
+BUSY = 20_000
+
+
+def hour_of(time: Column | str) -> Column:
+    return F.date_trunc("hour", time).cast("timestamp_ntz")
+
+
+def whole_time() -> Column:
+    """The ``slot`` of matchups that are not cut."""
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
 
-def offers(quotes: DataFrame, keys: Sequence[str], values: Sequence[str],
-           slot: str = "day") -> DataFrame:
-    """Every book's standing quote at each moment at which any book set one.
+def in_slots(quotes: DataFrame, keys: Sequence[str], values: Sequence[str], busy: int = BUSY) -> DataFrame:
+    """Quotes, each once, with all of a matchup's ``slot`` in one partition.
 
-    Gives the ``keys`` of the matchup, ``slot``, ``quoted_at``, ``book`` and the
-    ``values`` of the quote standing then (latest ``quoted_at``, then highest
-    ``quote_id``).  Time is cut into slots, and the quotes standing at the end
-    of one are carried into the next, so a heavily quoted matchup is worked on
-    by many tasks.  ``slot`` is a unit of ``date_trunc``; feeds with very many
-    quotes a day may need ``hour``.
+    A matchup with at least ``busy`` quotes is cut into hours, so that many tasks
+    work on it.  Each of its hours also gets the quotes standing when it begins;
+    ``own`` is false for those.  ``keys`` name the matchup.  ``quotes`` is read
+    three times and should be stored.
     """
-    keys = list(keys)
-    placed = quotes.withColumn("slot", F.date_trunc(slot, "quoted_at").cast("timestamp_ntz"))
-    new = placed.groupBy(*keys, "slot", "quoted_at", "book").agg(
-        F.max(F.struct("quote_id", *values)).alias("_quote"))
+    keys, quote = list(keys), ["quoted_at", "quote_id", *values]
+    quotes = quotes.select(*keys, "book", *quote)
+    # at most one matchup for every `busy` quotes
+    marks = F.broadcast(quotes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= busy)
+                        .select(*keys, F.lit(True).alias("_busy")))
+    placed = quotes.join(marks, keys, "left").select(
+        *keys, F.when(F.col("_busy"), hour_of("quoted_at")).otherwise(whole_time()).alias("slot"),
+        "book", *quote, F.lit(True).alias("own"))
 
-    last = placed.groupBy(*keys, "slot", "book").agg(
-        F.max(F.struct("quoted_at", "quote_id", *values)).alias("_last"))
+    last = (quotes.join(marks, keys).groupBy(*keys, hour_of("quoted_at").alias("slot"), "book")
+            .agg(F.max(F.struct(*quote)).alias("_last")))
     slots, books = last.select(*keys, "slot").distinct(), last.select(*keys, "book").distinct()
     before = Window.partitionBy(*keys, "book").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     carried = (slots.join(books, keys).join(last, [*keys, "slot", "book"], "left")
-               .withColumn("_carried", F.last("_last", ignorenulls=True).over(before)).drop("_last"))
-
-    moments = new.select(*keys, "slot", "quoted_at").distinct()
-    so_far = (Window.partitionBy(*keys, "slot", "book").orderBy("quoted_at")
-              .rowsBetween(Window.unboundedPreceding, 0))
-    standing = (moments.join(carried, [*keys, "slot"])
-                .join(new, [*keys, "slot", "quoted_at", "book"], "left")
-                .withColumn("_quote", F.last("_quote", ignorenulls=True).over(so_far)))
-    return standing.select(*keys, "slot", "quoted_at", "book", *[
-        F.when(F.col("_quote").isNotNull(), F.col(f"_quote.{v}"))
-        .otherwise(F.col(f"_carried.{v}")).alias(v) for v in values])
+               .withColumn("_quote", F.last("_last", ignorenulls=True).over(before))
+               .where(F.col("_quote").isNotNull())
+               .select(*keys, "slot", "book", "_quote.*", F.lit(False).alias("own")))
+    return placed.unionByName(carried).repartition(*keys, "slot").distinct()
+
+
+class Timeline:
+    """Rows of whole groups in order of time, as arrays.
+
+    ``start`` and ``end`` bound the group of each row, and ``upto`` is the last row of
+    its moment.  ``book`` numbers the sportsbooks in ``books``.
+    """
+
+    def __init__(self, table: pa.Table, starts: np.ndarray):
+        n = table.num_rows
+        self.table, self.rows = table, np.arange(n)
+        ends = np.append(starts[1:], n)
+        self.start, self.end = np.repeat(starts, ends - starts), np.repeat(ends, ends - starts)
+        self.time = table["quoted_at"].cast("int64").to_numpy()
+        lasts = np.flatnonzero(np.append((np.diff(self.time) != 0) | (np.diff(self.start) != 0), True))
+        self.upto = np.repeat(lasts, np.diff(lasts, prepend=-1))
+        coded = table["book"].combine_chunks().dictionary_encode()
+        self.books, self.book = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
+
+    def numbers(self, name: str) -> np.ndarray:
+        """A column as doubles, NaN where it is NULL."""
+        return self.table[name].cast("float64").to_numpy()
+
+    def standing(self, book: int) -> tuple[np.ndarray, np.ndarray]:
+        """The row of the book's quote standing at each moment, and whether there is one."""
+        row = np.maximum.accumulate(np.where(self.book == book, self.rows, -1))[self.upto]
+        return row, row >= self.start
+
+
+def _timelines(batches: Iterable[pa.RecordBatch], keys: Sequence[str], least: int = 50_000) -> Iterator[Timeline]:
+    """Sorted batches put together so that no group of equal ``keys`` is cut."""
+    held, rows, enough = [], 0, least
+
+    def starts_of(table: pa.Table) -> np.ndarray:
+        new = np.ones(table.num_rows, dtype=bool)
+        new[1:] = False
+        for key in keys:
+            column = table[key].combine_chunks()
+            new[1:] |= pc.not_equal(column[1:], column[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
+        return np.flatnonzero(new)
+
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= enough:
+            table = pa.Table.from_batches(held)
+            starts = starts_of(table)
+            if len(starts) > 1:
+                yield Timeline(table.slice(0, starts[-1]), starts[:-1])
+            table = table.slice(starts[-1])
+            held, rows = table.to_batches(), table.num_rows
+            enough = max(least, 2 * rows)
+    if rows:
+        table = pa.Table.from_batches(held)
+        yield Timeline(table, starts_of(table))
+
+
+def follow(rows: DataFrame, keys: Sequence[str], work: Callable[[Timeline], pa.Table], schema: str) -> DataFrame:
+    """What ``work`` makes of the rows of each group of equal ``keys``, in order of time.
+
+    ``work`` gets several whole groups at once.  ``rows`` has no NULL in ``keys``, and
+    all rows of a group lie in one partition.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for timeline in _timelines(batches, keys):
+            yield from work(timeline).to_batches()
+
+    order = [*keys, "quoted_at", *[c for c in ("quote_id",) if c in rows.columns]]
+    return rows.sortWithinPartitions(*order).mapInArrow(run, schema)

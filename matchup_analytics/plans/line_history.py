@@ -22,7 +22,8 @@ def _spreads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sportsbooks move their spread first, and which follow within the hour."""
-    return lead_lag(pre_game_quotes(spark, data_dir).where(F.col("home_spread").isNotNull()))
+    lines = read_table(spark, data_dir, "lines").where(F.col("home_spread").isNotNull())
+    return lead_lag(pre_game_quotes(spark, lines, ingest_games(spark, data_dir), ["home_spread"]))
 
 
 def line_shift_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StructType
 
 from ..config import MODEL_FEATURES, PUBLISHED_MARGIN_WEIGHTS
 from ..functions.scoring import implied_probability, linear_score
@@ -21,10 +24,10 @@ from ..operators.games import normalised_regular_season
 from ..operators.metrics import regression_metrics
 from ..operators.models import fit_least_squares
 from ..operators.picks import score_games
-from ..operators.standing import offers
+from ..operators.standing import BUSY, Timeline, follow, in_slots
 from ..sources.games import ingest_games, latest_games
 from ..sources.lines import (MATCHUP, QUOTE_COLUMNS, before_gameday, distinct_quotes, game_links,
-                             normalise_team, per_day, validated_quotes, with_lateness)
+                             hot_matchups, link_quotes, normalise_team, per_day, validated_quotes, with_lateness)
 from ..sources.tables import read_table
 from ..session import scratch_dir
 from .backtest import training_rows
@@ -236,41 +239,65 @@ def _runs(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
             .agg(F.min("start_at").alias("start_at"), F.min("min_total").alias("min_total")))
 
 
-def price_windows(quotes: DataFrame) -> DataFrame:
+def price_windows(quotes: DataFrame, busy: int = BUSY) -> DataFrame:
     """Spans in which the books' best prices guaranteed a profit whichever side won.
 
     ``quotes`` are linked quotes from before the gameday.  The lowest implied
     probabilities of the two sides are added up after every quote; below 1,
-    stakes on both sides return more than they cost.  Runs are joined within
-    each slot of a game first, so few rows of a heavily quoted game meet.
+    stakes on both sides return more than they cost.  Runs are joined where a game's
+    quotes lie, so few rows of a heavily quoted game meet.  For ``busy`` see
+    :func:`in_slots`.
     """
     game = ["game_id", "gameday"]
-    prices = quotes.select(*game, "book", "quoted_at", "quote_id",
-                           implied_probability(F.col("home_moneyline")).alias("home"),
-                           implied_probability(F.col("away_moneyline")).alias("away"))
-    total = F.min("home") + F.min("away")
-    totals = (offers(prices, game, ["home", "away"])
-              .withColumn("home", F.when(F.col("away").isNotNull(), F.col("home")))
-              .withColumn("away", F.when(F.col("home").isNotNull(), F.col("away")))
-              .groupBy(*game, "slot", F.col("quoted_at").alias("start_at"))
-              .agg(total.alias("min_total"))
-              .withColumn("is_open", F.coalesce(F.col("min_total") < 1 - 1e-9, F.lit(False))))
-    spans = _runs(_runs(totals, [*game, "slot"]), game)
+    priced = F.col("home_moneyline").isNotNull() & F.col("away_moneyline").isNotNull()
+    rows = in_slots(quotes.select(
+        *game, "book", "quoted_at", "quote_id",
+        F.when(priced, implied_probability(F.col("home_moneyline"))).alias("home"),
+        F.when(priced, implied_probability(F.col("away_moneyline"))).alias("away")), game, ["home", "away"], busy)
+
+    def runs(quotes: Timeline) -> pa.Table:
+        best = {}
+        for side in ("home", "away"):
+            chance = quotes.numbers(side)
+            best[side] = np.full(len(chance), np.nan)
+            for book in range(len(quotes.books)):
+                row, found = quotes.standing(book)
+                best[side] = np.fmin(best[side], np.where(found, chance[row], np.nan))
+        moments = np.flatnonzero((quotes.upto == quotes.rows) & quotes.table["own"].to_numpy())
+        total = (best["home"] + best["away"])[moments]
+        is_open, start = total < 1 - 1e-9, quotes.start[moments]
+        turns = np.flatnonzero(np.append(True, (np.diff(start) != 0) | (np.diff(is_open) != 0))[:len(moments)])
+        lowest = np.fmin.reduceat(total, turns) if len(turns) else total
+        table = quotes.table.select([*game, "quoted_at"]).take(moments[turns])
+        return table.append_column("is_open", pa.array(is_open[turns])).append_column("min_total", pa.array(lowest))
+
+    schema = StructType([rows.schema[c] for c in game]).add("start_at", rows.schema["quoted_at"].dataType).add(
+        "is_open", BooleanType()).add("min_total", DoubleType())
+    spans = _runs(follow(rows, [*game, "slot"], runs, schema), game)
     next_start = F.lead("start_at").over(Window.partitionBy(*game).orderBy("start_at"))
     end = F.coalesce(next_start, F.col("gameday").cast("timestamp_ntz"))
     return spans.withColumn("end_at", end).where("is_open").select(
         "game_id", "start_at", "end_at", "min_total", (1 / F.col("min_total") - 1).alias("max_return"))
 
 
-def pre_game_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quotes linked to a game and set before its day."""
-    return quotes_of(spark, data_dir).where(
+def pre_game_quotes(spark: SparkSession, lines: DataFrame, games: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Stored quotes with the ``values``, linked to a game and set before its day.
+
+    Copies of a quote are kept; :func:`in_slots` drops them where a game's quotes meet.
+    """
+    quotes = lines.select("quote_id", "book", "season", "week", *[
+        normalise_team(F.col(c)).alias(c) for c in ("home_team", "away_team")], *values, "quoted_at")
+    linked = link_quotes(quotes, game_links(games), hot=hot_matchups(lines)).where(
         F.col("game_id").isNotNull() & (F.to_date("quoted_at") < F.col("gameday")))
+    path = scratch_dir(spark, "pre-game-quotes")
+    linked.select("game_id", "gameday", "book", "quoted_at", "quote_id", *values).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def arbitrage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every span of time before a game in which betting both sides could not lose."""
-    return price_windows(pre_game_quotes(spark, data_dir))
+    return price_windows(pre_game_quotes(spark, read_table(spark, data_dir, "lines"), ingest_games(spark, data_dir),
+                                         ["home_moneyline", "away_moneyline"]))
 
 
 def blend_model_with_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,9 @@ def test_outlier_quotes_against_plain_python(spark):
                 want[q["quote_id"]] = (gap, len(others))
     got = outlier_quotes(spark.createDataFrame(quotes, QUOTES)).collect()
     assert want and {r.quote_id: (r.gap, r.n_books) for r in got} == want and len(got) == len(want)
+    # copies change nothing, nor does cutting the matchups into hours
+    again = outlier_quotes(spark.createDataFrame(quotes + quotes[:50], QUOTES), busy=1).collect()
+    assert sorted(again) == sorted(got)
 
 
 def test_price_windows_against_plain_python(spark):
@@ -90,6 +93,35 @@ def test_price_windows_against_plain_python(spark):
         {"game_id": F.col("away_team"), "gameday": F.lit(GAMEDAY)})
     got = [(r.game_id, r.start_at, r.end_at, round(r.min_total, 9)) for r in price_windows(df).collect()]
     assert len(want) > 3 and sorted(got) == sorted(want)
+    assert sorted(price_windows(df.union(df), busy=1).collect()) == sorted(price_windows(df).collect())
+
+
+def shuffled_rows(df, spark):
+    """Rows that cross the network when ``df`` is worked out."""
+    df.write.format("noop").mode("overwrite").save()
+    df.collect()
+    plans, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        if name == "ShuffleExchangeExec":
+            rows += plan.metrics().apply("shuffleRecordsWritten").value()
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return rows
+
+
+def test_quotes_are_not_shuffled_once_per_sportsbook(spark):
+    quotes = spark.range(4000).selectExpr(
+        "id AS quote_id", "concat('b', id % 40) AS book", "2024 AS season", "1 AS week", "'H' AS home_team",
+        "'A' AS away_team", "double(id % 7) AS home_spread", "-110 AS home_moneyline", "-110 AS away_moneyline",
+        "timestamp_ntz'2024-09-01' + make_dt_interval(0, 0, 0, id) AS quoted_at", "'G' AS game_id",
+        "date'2024-09-05' AS gameday")
+    for job in (outlier_quotes, price_windows):
+        assert 4000 <= shuffled_rows(job(quotes), spark) < 3 * 4000
 
 
 def test_form_as_known_against_plain_python(spark, odd_dir):

@@ -60,6 +60,9 @@ def test_lead_lag_equals_a_double_loop(spark):
         got = {(r.leader, r.follower): tuple(r)[2:] for r in
                lead_lag(spark.createDataFrame(quotes, SCHEMA)).collect()}
         assert rounded(got) == rounded(expected_lead_lag(quotes))
+        # copies change nothing, nor does cutting the games into hours
+        again = lead_lag(spark.createDataFrame(quotes + quotes[:99], SCHEMA), busy=1).collect()
+        assert rounded({(r.leader, r.follower): tuple(r)[2:] for r in again}) == rounded(got)
 
 
 def expected_steam(quotes, books=3, minutes=10):
@@ -88,6 +91,9 @@ def test_steam_moves_equal_a_double_loop(spark):
         assert sorted(map(tuple, got.select("game_id", "side", "start_at", "end_at", "hot_moves",
                                             "max_books").collect())) == want
         assert want
+        again = steam_moves(spark.createDataFrame(quotes + quotes[:99], SCHEMA), ["game_id"], busy=1)
+        assert sorted(map(tuple, again.select("game_id", "side", "start_at", "end_at", "hot_moves",
+                                              "max_books").collect())) == want
 
 
 def test_steam_moves_of_a_feed_match_check_sql(spark, odd_dir, duck_odd):
