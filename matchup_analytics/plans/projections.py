@@ -117,12 +117,16 @@ def replay_season(spark: SparkSession, data_dir: str, season: int = PICK_SEASON,
         ", ".join(["week int", "n_train long", "_intercept double", *[f"_{f} double" for f in FORM_DIFFERENCES]]))
     margin = sum((F.col(f) * F.col(f"_{f}") for f in FORM_DIFFERENCES), F.col("_intercept"))
 
-    consensus = consensus_of(closing_of(read_table(spark, data_dir, "lines"), typed))
+    # stored, since both the bets and their results need it and the quotes are many
+    spreads = scratch_dir(spark, "closing-consensus")
+    consensus_of(closing_of(read_table(spark, data_dir, "lines"), typed)).select(
+        "game_id", "median_spread").write.parquet(spreads)
+    consensus = spark.read.parquet(spreads)
     results = ats_of(typed, consensus).select("game_id", "result")
     difference = F.col("predicted_margin") + F.col("median_spread")
     won = F.when(F.col("result") == "push", "push").when(F.col("result") == F.col("bet"), "won").otherwise("lost")
     return (slate.join(F.broadcast(models), "week", "left").withColumn("predicted_margin", margin)
-            .join(consensus.select("game_id", "median_spread"), "game_id", "left").join(results, "game_id", "left")
+            .join(consensus, "game_id", "left").join(results, "game_id", "left")
             .withColumn("bet", F.when(difference > edge, "home").when(difference < -edge, "away").otherwise("none"))
             .select("game_id", "week", F.coalesce("n_train", F.lit(0)).alias("n_train"), "predicted_margin",
                     "median_spread", "bet",
