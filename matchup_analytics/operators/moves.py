@@ -13,82 +13,99 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from ..session import scratch_dir
-from .standing import BUSY, Timeline, follow, hour_of, in_slots, whole_time
+from .standing import BUSY, Timeline, follow, hour_of, in_slots
 
 
 def _seconds(n: float) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n).cast("decimal(18,6)"))
 
 
-def spread_changes(quotes: DataFrame, keys: Sequence[str], busy: int = BUSY) -> DataFrame:
+def spread_changes(quotes: DataFrame, keys: Sequence[str], busy: int = BUSY, games: DataFrame | None = None,
+                   ahead: bool = False) -> DataFrame:
     """Each book's first quote of a matchup and all its moves.
 
     ``rose`` tells the direction of a move and is NULL for the first quote.  A
     book's quotes stand in order of ``quoted_at``, then ``quote_id``.  All
     ``quotes`` have a spread, and rows with the same quote_id are copies; ``keys``
-    name the matchup.  ``slot`` and ``busy`` are those of :func:`in_slots`.
+    name the matchup.  For ``slot``, ``own`` and the other arguments see :func:`in_slots`.
     """
     in_time = Window.partitionBy(*keys, "slot", "book").orderBy("quoted_at", "quote_id")
-    return (in_slots(quotes, keys, ["home_spread"], busy)
+    before, now = F.col("_before"), F.col("home_spread")
+    # a copy stands right after its quote, so it is no move
+    return (in_slots(quotes, keys, ["home_spread"], busy, games, ahead)
             .withColumn("_before", F.lag("home_spread").over(in_time))
-            .where(F.col("own") & (F.col("_before").isNull() | (F.col("_before") != F.col("home_spread"))))
-            .select(*keys, "slot", "book", "quoted_at", "quote_id",
-                    (F.col("home_spread") > F.col("_before")).alias("rose")))
+            .where((before.isNull() & F.col("own")) | (before != now))
+            .select(*keys, "slot", "book", "quoted_at", "quote_id", "own", (now > before).alias("rose")))
 
 
-def lead_lag(quotes: DataFrame, game: str = "game_id", busy: int = BUSY) -> DataFrame:
+def lead_lag(quotes: DataFrame, game: str | Sequence[str] = "game_id", busy: int = BUSY,
+             games: DataFrame | None = None) -> DataFrame:
     """How often each book's moves were followed by each other book within an hour.
 
     One row per ordered pair of books where ``leader`` moved a game that
     ``follower`` quoted too.  A move is followed when the other book moves the
-    same way later, by an hour at most; the first such move counts.
+    same way later, by an hour at most; the first such move counts.  ``game`` names
+    the game's columns; for ``busy`` and ``games`` see :func:`in_slots`.
     """
     spark = quotes.sparkSession
-    path = scratch_dir(spark, "spread-changes")
-    spread_changes(quotes, [game], busy).drop("quote_id").write.parquet(path)
-    changes = spark.read.parquet(path)
-
-    books = changes.groupBy(game, "book").agg(F.count("rose").alias("moves"))
-    per_game = books.groupBy(game).agg(F.collect_list(F.struct("book", "moves")).alias("_books"))
-    pairs = (per_game.select("_books", F.inline("_books").alias("leader", "moves")).where("moves > 0")
-             .select("leader", "moves", F.explode("_books.book").alias("follower")).where("leader <> follower")
-             .groupBy("leader", "follower").agg(F.sum("moves").alias("moves")))
-
-    # a move can follow those of its own hour and of the hour before
-    hour = hour_of("quoted_at")
-    hours = F.when(F.col("slot") == whole_time(), F.array("slot")).otherwise(F.array(hour, hour - _seconds(3600)))
-    placed = (changes.where(F.col("rose").isNotNull())
-              .select(game, "rose", "book", "quoted_at", F.col("slot").alias("_own"), F.explode(hours).alias("slot"))
-              .select(game, "rose", "slot", "book", "quoted_at", (F.col("_own") == F.col("slot")).alias("own"))
-              .repartition(game, "slot"))
-
-    def answers(moves: Timeline) -> pa.Table:
-        own, n = moves.table["own"].to_numpy(), len(moves.rows)
-        found = []
-        for follower in range(len(moves.books)):
-            at = np.where(moves.book == follower, moves.rows, n)
+    keys = [game] if isinstance(game, str) else list(game)
+    # a move can be followed in its own hour and in the next one
+    changes = spread_changes(quotes, keys, busy, games, ahead=True).drop("quote_id")
+
+    def answers(rows: Timeline) -> pa.Table:
+        own, rose, book, n = rows.table["own"].to_numpy(), rows.numbers("rose"), rows.book, len(rows.rows)
+        starts, group = np.unique(rows.start, return_inverse=True)
+        size = (len(rows.books), len(rows.books))
+        moves, quoted = np.zeros((2, len(starts), len(rows.books)), dtype="int64")
+        np.add.at(moves, (group[own], book[own]), ~np.isnan(rose[own]))
+        quoted[group[own], book[own]] = 1
+        whole = rows.table["slot"].cast("int64").to_numpy()[starts] == 0
+        shared, followed, lags = moves[whole].T @ quoted[whole], np.zeros(size, dtype="int64"), np.zeros(size)
+        for follower, up in np.ndindex(len(rows.books), 2):
+            at = np.where((book == follower) & (rose == up), rows.rows, n)
             # the follower's first move after each moment
-            first = np.append(np.minimum.accumulate(at[::-1])[::-1], n)[moves.upto + 1]
-            lag = moves.time[np.minimum(first, n - 1)] - moves.time
-            counts = own & (first < moves.end) & (moves.book != follower) & (lag <= 3_600_000_000)
-            leaders = moves.book[counts]
-            followed = np.bincount(leaders, minlength=len(moves.books))
-            lags = np.bincount(leaders, lag[counts] / 1e6, minlength=len(moves.books))
-            found += [(moves.books[i].as_py(), moves.books[follower].as_py(), int(followed[i]), float(lags[i]))
-                      for i in np.flatnonzero(followed)]
-        leader, follower, followed, lags = zip(*found) if found else ((), (), (), ())
-        return pa.table({"leader": pa.array(leader, pa.string()), "follower": pa.array(follower, pa.string()),
-                         "followed": pa.array(followed, pa.int64()), "lag": pa.array(lags, pa.float64())})
-
-    followed = (follow(placed, [game, "slot", "rose"], answers,
-                       "leader string, follower string, followed long, lag double")
-                .groupBy("leader", "follower").agg(F.sum("followed").alias("followed"),
-                                                   (F.sum("lag") / F.sum("followed")).alias("mean_lag_s")))
-    return pairs.join(followed, ["leader", "follower"], "left").select(
-        "leader", "follower", "moves", F.coalesce("followed", F.lit(0)).alias("followed"),
-        (F.coalesce("followed", F.lit(0)) / F.col("moves")).alias("follow_rate"), "mean_lag_s")
+            first = np.append(np.minimum.accumulate(at[::-1])[::-1], n)[rows.upto + 1]
+            lag = rows.time[np.minimum(first, n - 1)] - rows.time
+            counts = own & (rose == up) & (first < rows.end) & (lag <= 3_600_000_000)
+            followed[:, follower] += np.bincount(book[counts], minlength=size[0])
+            lags[:, follower] += np.bincount(book[counts], lag[counts] / 1e6, minlength=size[0])
+        leader, follower = np.nonzero((shared + followed) * (1 - np.eye(size[0], dtype="int64")))
+        # who else quotes a game that was cut is known only when its hours are put together
+        part, alone = np.nonzero(quoted * ~whole[:, None])
+        none = np.zeros(len(part), dtype="int64")
+        followers = pa.concat_arrays([rows.books.take(pa.array(follower)), pa.nulls(len(part), rows.books.type)])
+        table = rows.table.select(keys).take(np.append(np.zeros(len(leader), dtype="int64"), starts[part]))
+        for name, column in (
+                ("leader", rows.books.take(pa.array(np.append(leader, alone)))), ("follower", followers),
+                ("moves", pa.array(np.append(shared[leader, follower], moves[part, alone]))),
+                ("followed", pa.array(np.append(followed[leader, follower], none))),
+                ("lag", pa.array(np.append(lags[leader, follower], none)))):
+            table = table.append_column(name, column)
+        return table
+
+    schema = StructType([changes.schema[k] for k in keys])
+    for name, kind in (("leader", StringType()), ("follower", StringType()), ("moves", LongType()),
+                       ("followed", LongType()), ("lag", DoubleType())):
+        schema = schema.add(name, kind)
+    path = scratch_dir(spark, "book-moves")
+    follow(changes, [*keys, "slot"], answers, schema).write.parquet(path)
+    found = spark.read.parquet(path)
+
+    books = found.where(F.col("follower").isNull()).groupBy(*keys, "leader").agg(F.sum("moves").alias("moves"))
+    in_cut_games = (books.groupBy(*keys).agg(F.collect_list(F.struct("leader", "moves")).alias("_books"))
+                    .select("_books", F.inline("_books"))
+                    .select("leader", F.explode("_books.leader").alias("follower"), "moves",
+                            F.lit(0).cast("long").alias("followed"), F.lit(0.0).alias("lag"))
+                    .where("leader <> follower"))
+    pairs = found.where(F.col("follower").isNotNull()).select(*in_cut_games.columns).unionByName(in_cut_games)
+    return (pairs.groupBy("leader", "follower").agg(*[F.sum(c).alias(c) for c in ("moves", "followed", "lag")])
+            .where("moves > 0")
+            .select("leader", "follower", "moves", "followed",
+                    (F.col("followed") / F.col("moves")).alias("follow_rate"),
+                    F.when(F.col("followed") > 0, F.col("lag") / F.col("followed")).alias("mean_lag_s")))
 
 
 def _joined(runs: DataFrame, keys: Sequence[str], gap: Column) -> DataFrame:

@@ -20,7 +20,7 @@ def outlier_quotes(quotes: DataFrame, points: float = 3.0, busy: int = BUSY) ->
     count once.  For ``busy`` see :func:`in_slots`.
     """
     kept = ["quote_id", "book", *MATCHUP, "quoted_at", "home_spread"]
-    rows = in_slots(quotes, MATCHUP, ["home_spread"], busy)
+    rows = in_slots(quotes, MATCHUP, ["home_spread"], busy).distinct()
 
     def stray(quotes: Timeline) -> pa.Table:
         spread = quotes.numbers("home_spread")

@@ -28,24 +28,35 @@ def whole_time() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
 
 
-def in_slots(quotes: DataFrame, keys: Sequence[str], values: Sequence[str], busy: int = BUSY) -> DataFrame:
-    """Quotes, each once, with all of a matchup's ``slot`` in one partition.
+def _place(slot: Column, own: bool) -> Column:
+    return F.struct(slot.alias("slot"), F.lit(own).alias("own"))
+
+
+def in_slots(quotes: DataFrame, keys: Sequence[str], values: Sequence[str], busy: int = BUSY,
+             games: DataFrame | None = None, ahead: bool = False) -> DataFrame:
+    """Quotes and their copies, with all of a matchup's ``slot`` in one partition.
 
     A matchup with at least ``busy`` quotes is cut into hours, so that many tasks
-    work on it.  Each of its hours also gets the quotes standing when it begins;
-    ``own`` is false for those.  ``keys`` name the matchup.  ``quotes`` is read
-    three times and should be stored.
+    work on it.  Each of its hours also gets the quotes standing when it begins and,
+    with ``ahead``, those of the hour after it; ``own`` is false for both.  ``keys``
+    name the matchup.  ``quotes`` is read several times and should be stored.
+
+    ``games`` has one row per matchup with its ``gameday``.  If given, its columns are
+    added, and only quotes from before that day are kept.  Games are sent to where the
+    quotes lie, so a quote does not cross the network once more to find its game.
     """
     keys, quote = list(keys), ["quoted_at", "quote_id", *values]
+    hour = hour_of("quoted_at")
     quotes = quotes.select(*keys, "book", *quote)
     # at most one matchup for every `busy` quotes
     marks = F.broadcast(quotes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= busy)
                         .select(*keys, F.lit(True).alias("_busy")))
-    placed = quotes.join(marks, keys, "left").select(
-        *keys, F.when(F.col("_busy"), hour_of("quoted_at")).otherwise(whole_time()).alias("slot"),
-        "book", *quote, F.lit(True).alias("own"))
+    places = [(hour, True), (hour - F.expr("INTERVAL 1 HOUR"), False)][:2 if ahead else 1]
+    at = F.when(F.col("_busy"), F.array(*[_place(*p) for p in places])).otherwise(F.array(_place(whole_time(), True)))
+    placed = quotes.join(marks, keys, "left").select(*keys, "book", *quote, F.inline(at)).select(
+        *keys, "slot", "book", *quote, "own")
 
-    last = (quotes.join(marks, keys).groupBy(*keys, hour_of("quoted_at").alias("slot"), "book")
+    last = (quotes.join(marks, keys).groupBy(*keys, hour.alias("slot"), "book")
             .agg(F.max(F.struct(*quote)).alias("_last")))
     slots, books = last.select(*keys, "slot").distinct(), last.select(*keys, "book").distinct()
     before = Window.partitionBy(*keys, "book").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
@@ -53,7 +64,14 @@ def in_slots(quotes: DataFrame, keys: Sequence[str], values: Sequence[str], busy
                .withColumn("_quote", F.last("_last", ignorenulls=True).over(before))
                .where(F.col("_quote").isNotNull())
                .select(*keys, "slot", "book", "_quote.*", F.lit(False).alias("own")))
-    return placed.unionByName(carried).repartition(*keys, "slot").distinct()
+    rows = placed.unionByName(carried).repartition(*keys, "slot")
+    if games is None:
+        return rows
+    hours = F.broadcast(quotes.join(marks, keys).groupBy(*keys).agg(F.collect_set(hour).alias("_hours")))
+    there = games.join(hours, keys, "left").select(
+        *games.columns, F.explode(F.coalesce("_hours", F.array(whole_time()))).alias("slot"))
+    return rows.join(there.hint("shuffle_hash"), [*keys, "slot"]).where(
+        (F.to_date("quoted_at") < F.col("gameday")) & (F.to_date("slot") < F.col("gameday")))
 
 
 class Timeline:

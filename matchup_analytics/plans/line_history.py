@@ -23,7 +23,8 @@ def _spreads(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sportsbooks move their spread first, and which follow within the hour."""
     lines = read_table(spark, data_dir, "lines").where(F.col("home_spread").isNotNull())
-    return lead_lag(pre_game_quotes(spark, lines, ingest_games(spark, data_dir), ["home_spread"]))
+    quotes, games = pre_game_quotes(lines, ingest_games(spark, data_dir), ["home_spread"])
+    return lead_lag(quotes, MATCHUP, games=games)
 
 
 def line_shift_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,10 +26,10 @@ from ..operators.models import fit_least_squares
 from ..operators.picks import score_games
 from ..operators.standing import BUSY, Timeline, follow, in_slots
 from ..sources.games import ingest_games, latest_games
-from ..sources.lines import (MATCHUP, QUOTE_COLUMNS, before_gameday, distinct_quotes, game_links,
-                             hot_matchups, link_quotes, normalise_team, per_day, validated_quotes, with_lateness)
+from ..sources.lines import (MATCHUP, QUOTE_COLUMNS, before_gameday, distinct_quotes, game_links, matchup_games,
+                             normalise_team, per_day, validated_quotes, with_lateness)
 from ..sources.tables import read_table
-from ..session import scratch_dir
+from ..session import scratch_dir, small_side
 from .backtest import training_rows
 from .features import features_of
 from .picks import score_all_games
@@ -239,10 +239,11 @@ def _runs(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
             .agg(F.min("start_at").alias("start_at"), F.min("min_total").alias("min_total")))
 
 
-def price_windows(quotes: DataFrame, busy: int = BUSY) -> DataFrame:
+def price_windows(quotes: DataFrame, busy: int = BUSY, games: DataFrame | None = None) -> DataFrame:
     """Spans in which the books' best prices guaranteed a profit whichever side won.
 
-    ``quotes`` are linked quotes from before the gameday.  The lowest implied
+    ``quotes`` are linked quotes from before the gameday, or the quotes of matchups if
+    ``games`` are given (see :func:`pre_game_quotes`).  The lowest implied
     probabilities of the two sides are added up after every quote; below 1,
     stakes on both sides return more than they cost.  Runs are joined where a game's
     quotes lie, so few rows of a heavily quoted game meet.  For ``busy`` see
@@ -250,10 +251,12 @@ def price_windows(quotes: DataFrame, busy: int = BUSY) -> DataFrame:
     """
     game = ["game_id", "gameday"]
     priced = F.col("home_moneyline").isNotNull() & F.col("away_moneyline").isNotNull()
+    keys = game if games is None else MATCHUP
     rows = in_slots(quotes.select(
-        *game, "book", "quoted_at", "quote_id",
+        *keys, "book", "quoted_at", "quote_id",
         F.when(priced, implied_probability(F.col("home_moneyline"))).alias("home"),
-        F.when(priced, implied_probability(F.col("away_moneyline"))).alias("away")), game, ["home", "away"], busy)
+        F.when(priced, implied_probability(F.col("away_moneyline"))).alias("away")),
+        keys, ["home", "away"], busy, games)
 
     def runs(quotes: Timeline) -> pa.Table:
         best = {}
@@ -280,24 +283,29 @@ def price_windows(quotes: DataFrame, busy: int = BUSY) -> DataFrame:
         "game_id", "start_at", "end_at", "min_total", (1 / F.col("min_total") - 1).alias("max_return"))
 
 
-def pre_game_quotes(spark: SparkSession, lines: DataFrame, games: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Stored quotes with the ``values``, linked to a game and set before its day.
+def pre_game_quotes(lines: DataFrame, games: DataFrame, values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Quotes with the ``values`` by matchup, and each matchup's game and gameday.
 
-    Copies of a quote are kept; :func:`in_slots` drops them where a game's quotes meet.
+    :func:`in_slots` brings the two together and keeps the quotes set before the
+    gameday.  A game delivered under several matchups goes by the first of them in both.
     """
+    known = matchup_games(games).groupBy("game_id").agg(F.collect_list(F.struct(*MATCHUP)).alias("_all"))
+    # corrections seldom change a game's teams or week
+    renamed = small_side(known.where(F.size("_all") > 1).select(F.array_min("_all").alias("_first"), F.inline("_all")))
     quotes = lines.select("quote_id", "book", "season", "week", *[
         normalise_team(F.col(c)).alias(c) for c in ("home_team", "away_team")], *values, "quoted_at")
-    linked = link_quotes(quotes, game_links(games), hot=hot_matchups(lines)).where(
-        F.col("game_id").isNotNull() & (F.to_date("quoted_at") < F.col("gameday")))
-    path = scratch_dir(spark, "pre-game-quotes")
-    linked.select("game_id", "gameday", "book", "quoted_at", "quote_id", *values).write.parquet(path)
-    return spark.read.parquet(path)
+    quotes = quotes.join(renamed, list(MATCHUP), "left").select("quote_id", "book", *[
+        F.coalesce(f"_first.{c}", c).alias(c) for c in MATCHUP], *values, "quoted_at")
+    links = game_links(games).join(renamed, list(MATCHUP), "left").where(
+        F.col("_first").isNull() | (F.col("_first") == F.struct(*MATCHUP)))
+    return quotes, links.select(*MATCHUP, "game_id", "gameday")
 
 
 def arbitrage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every span of time before a game in which betting both sides could not lose."""
-    return price_windows(pre_game_quotes(spark, read_table(spark, data_dir, "lines"), ingest_games(spark, data_dir),
-                                         ["home_moneyline", "away_moneyline"]))
+    quotes, games = pre_game_quotes(read_table(spark, data_dir, "lines"), ingest_games(spark, data_dir),
+                                    ["home_moneyline", "away_moneyline"])
+    return price_windows(quotes, games=games)
 
 
 def blend_model_with_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,12 @@ def distinct_quotes(lines: DataFrame) -> DataFrame:
                           "away_team": normalise_team(F.col("away_team"))}))
 
 
+def matchup_games(games: DataFrame) -> DataFrame:
+    """Matchup key -> game_id, for every matchup under which a game was delivered."""
+    return (games.where(F.col("season").isNotNull() & F.col("week").isNotNull())
+            .groupBy(*MATCHUP).agg(F.min("game_id").alias("game_id")))
+
+
 def game_links(games: DataFrame) -> DataFrame:
     """Matchup key -> game_id, and the gameday of the game's latest version.
 
@@ -46,10 +52,8 @@ def game_links(games: DataFrame) -> DataFrame:
     the gameday comes from the latest delivery of that game.  One row per
     matchup key.
     """
-    keyed = (games.where(F.col("season").isNotNull() & F.col("week").isNotNull())
-             .groupBy(*MATCHUP).agg(F.min("game_id").alias("game_id")))
     days = latest_games(games).select("game_id", "gameday")
-    return keyed.join(days, "game_id", "left")
+    return matchup_games(games).join(days, "game_id", "left")
 
 
 def hot_matchups(lines: DataFrame, share: float = 0.01) -> DataFrame | None:

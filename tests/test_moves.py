@@ -5,9 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import defaultdict
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from matchup_analytics.operators.moves import lead_lag, steam_moves
+from matchup_analytics.plans.line_history import book_lead_lag
+from matchup_analytics.plans.market import pre_game_quotes
 from matchup_analytics.plans.market_sql import STEAM_MOVES_SQL
+from matchup_analytics.session import checkpoint_root
+from matchup_analytics.sources.games import ingest_games
 from matchup_analytics.sources.lines import MATCHUP, distinct_quotes
 from matchup_analytics.sources.tables import read_table
 
@@ -65,6 +72,36 @@ def test_lead_lag_equals_a_double_loop(spark):
         assert rounded({(r.leader, r.follower): tuple(r)[2:] for r in again}) == rounded(got)
 
 
+def test_lead_lag_of_a_feed_stores_no_quotes(spark, tmp_path):
+    quotes = made_up(4, n=3000, minutes=2000)
+    day = dt.date(2024, 9, 3)
+    # G1 was moved to another week, and is quoted under both
+    lines = [(i, book, 2024, 3 if game == "G2" else 1 + i % 2, game.lower() + " ", "AWAY", spread, at)
+             for i, book, game, spread, at in quotes]
+    games = [("G1", 2024, 1, "G1", "AWAY", "2024-09-02", START), ("G2", 2024, 3, "G2", "AWAY", str(day), START),
+             ("G1", 2024, 2, "G1", "AWAY", str(day), START + dt.timedelta(hours=1))]
+    spark.createDataFrame(lines + lines[:99], "quote_id long, book string, season int, week int, home_team string, "
+                          "away_team string, home_spread double, quoted_at timestamp_ntz"
+                          ).write.parquet(f"{tmp_path}/lines.parquet")
+    spark.createDataFrame(games, "game_id string, season int, week int, home_team string, away_team string, "
+                          "gameday string, ingested_at timestamp_ntz").write.parquet(f"{tmp_path}/games.parquet")
+    before = [q for q in quotes if q[4].date() < day]
+    assert 0 < len(before) < len(quotes)
+    want = rounded(expected_lead_lag(before))
+
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    known = set(folder.rglob("*.parquet"))
+    got = book_lead_lag(spark, str(tmp_path)).collect()
+    assert rounded({(r.leader, r.follower): tuple(r)[2:] for r in got}) == want
+    assert sum(pq.read_metadata(f).num_rows for f in set(folder.rglob("*.parquet")) - known) < len(quotes) / 10
+
+    # the same with both games cut into hours
+    feed, days = pre_game_quotes(read_table(spark, str(tmp_path), "lines"), ingest_games(spark, str(tmp_path)),
+                                 ["home_spread"])
+    cut = lead_lag(feed, MATCHUP, busy=1, games=days).collect()
+    assert rounded({(r.leader, r.follower): tuple(r)[2:] for r in cut}) == want
+
+
 def expected_steam(quotes, books=3, minutes=10):
     moves, _ = moves_of(quotes)
     span = dt.timedelta(minutes=minutes)
